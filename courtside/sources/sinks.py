@@ -8,6 +8,7 @@ a small commit log; readers only ever see committed versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -57,65 +58,90 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("tag", T.StringType(), True),
+    T.StructField("folder", T.StringType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
 ])
 
 
+def attempt_folder(version: int) -> str:
+    """A folder name unique to one write attempt of ``version``."""
+    return f"{version:08d}-{uuid.uuid4().hex[:12]}"
+
+
+class CommitLog:
+    """An append-only log of committed versions at ``<path>``, one tiny Parquet
+    file per commit.  The process holding the log is its single writer, so the
+    log is read once and then tracked in memory."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self._entries: list[tuple[int, str | None, str]] | None = None
+
+    def entries(self) -> list[tuple[int, str | None, str]]:
+        """(version, tag, folder) of every commit, oldest first."""
+        if self._entries is None:
+            if path_exists(self.spark, self.path):
+                rows = (self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+                        .select("version", "tag", "folder").collect())
+                self._entries = sorted((r.version, r.tag, r.folder) for r in rows)
+            else:
+                self._entries = []
+        return self._entries
+
+    def folders(self) -> list[str]:
+        return [folder for _, _, folder in self.entries()]
+
+    def last(self) -> tuple[int, str | None, str] | None:
+        entries = self.entries()
+        return entries[-1] if entries else None
+
+    def next_version(self) -> int:
+        last = self.last()
+        return 1 if last is None else last[0] + 1
+
+    def append(self, version: int, tag: str | None, folder: str) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        (self.spark.createDataFrame([(version, tag, folder, now)], _LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.path))
+        self.entries().append((version, tag, folder))
+
+
 class VersionedTable:
-    """A table replaced by whole versions: ``<root>/v=<n>/`` plus ``<root>/_commits``.
+    """A table replaced by whole versions: ``<root>/<attempt>/`` plus ``<root>/commits``.
 
-    ``write`` puts a DataFrame in the next version folder and then appends a
-    commit row; a run that dies before the commit leaves the previous version as
-    the current one, and its partial folder is overwritten by the next attempt.
-    ``tag`` records what a version holds (for example the run it applied), so a
-    restarted job can skip work that was already committed.
+    ``write`` puts a DataFrame in a folder of its own and then appends a commit
+    row naming it; a run that dies before the commit leaves the previous version
+    as the current one, and its folder is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/_commits")
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
-
-    def last_commit(self) -> tuple[int, str | None] | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.desc("version")).select("version", "tag").first()
-        return None if row is None else (row.version, row.tag)
-
-    def committed_tags(self) -> list[str]:
-        commits = self._commits()
-        if commits is None:
-            return []
-        return [r.tag for r in commits.select("tag").collect()]
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
+        self.log = CommitLog(spark, f"{self.root}/commits")
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        last = self.last_commit()
+        last = self.log.last()
         if last is None:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.version_path(last[0]))
-
-    def write(self, df: DataFrame, tag: str | None = None) -> DataFrame:
-        last = self.last_commit()
-        version = 1 if last is None else last[0] + 1
-        path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
-        now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(version, tag, now)], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
-        return self.spark.read.parquet(path)
+        return reader.parquet(f"{self.root}/{last[2]}")
+
+    def write(self, df: DataFrame, tag: str | None = None, commit: bool = True) -> DataFrame:
+        version = self.log.next_version()
+        folder = attempt_folder(version)
+        df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        if commit:
+            self.log.append(version, tag, folder)
+        return self.spark.read.parquet(f"{self.root}/{folder}")
