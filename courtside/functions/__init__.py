@@ -3,10 +3,10 @@
 from courtside.functions.dates import midnight_utc, utc_date, yyyymmdd_to_date, year_of
 from courtside.functions.numbers import parse_grouped_int, parse_strict_int, safe_ratio
 from courtside.functions.text import full_name, name_key, strip_unicode_space
-from courtside.functions.score import decompose_score
+from courtside.functions.score import with_score_parts
 
 __all__ = [
-    "decompose_score", "full_name", "midnight_utc", "name_key", "parse_grouped_int",
+    "full_name", "midnight_utc", "name_key", "parse_grouped_int",
     "parse_strict_int", "safe_ratio", "strip_unicode_space", "utc_date", "year_of",
     "yyyymmdd_to_date",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from courtside.jobs.context import JobContext
 from courtside.plans import live
 from courtside.schemas import LIVE_RANKINGS
-from courtside.session import new_work_dir
+from courtside.session import checkpoint_root, new_work_dir
 from courtside.sources.pages import extract_table_rows
 from courtside.sources.sinks import (VersionedTable, append_rows, ensure_table,
                                      replace_partitions)
@@ -38,9 +38,14 @@ def parse_live_ranking_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _batches(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed rows of every page with their fetch time and load date.  Parsing
+    runs in Python, so the result is checkpointed once (the session's reliable
+    checkpoint folder) before the batch selection, emptiness check and write
+    read it again."""
+    checkpoint_root(spark)
     pages = _pages(spark, root)
     parsed = live.parse_ranking_rows(extract_table_rows(pages))
-    return live.stamped_batches(parsed, pages)
+    return live.stamped_batches(parsed, pages).checkpoint(eager=True)
 
 
 class LiveTable:

@@ -46,11 +46,10 @@ def mart_plans(ctx: JobContext, overview: DataFrame | None = None) -> dict[str,
 
 def build_mart(ctx: JobContext, name: str) -> DataFrame:
     """Overwrite one mart table and return it as stored."""
+    stored = publish_table(mart_plans(ctx)[name], ctx.path("marts", name))
     if name == "matches_over_years":
-        overview = build_mart(ctx, "dashboard_overview")
-        stored = publish_table(marts.matches_over_years(overview), ctx.path("marts", name))
         return stored.orderBy(F.asc_nulls_last("match_year"))
-    return publish_table(mart_plans(ctx)[name], ctx.path("marts", name))
+    return stored
 
 
 def build_marts_and_checks(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,

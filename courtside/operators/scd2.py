@@ -15,9 +15,8 @@ One run compares a full source extract with the current history:
 Intervals are half-open ``[valid_from, valid_to)``; ``valid_to`` is NULL while a
 version is open.  Applying the same run twice changes nothing.
 
-Everything is per key: the decision table is one row per key (a full outer join
-of the source's keys with the open keys), so no step gathers a key's history or
-the whole table in one task.  Closed versions never change again, which lets the
+Everything is decided per key from a one-row-per-key decision table, so no
+step gathers a key's rows or the whole table in one task.  Closed versions never change again, which lets the
 store below keep them append-only.
 """
 
@@ -53,40 +52,52 @@ def apply_run(history: DataFrame, source: DataFrame, key: list[str], updated_at:
     Returns ``(newly_closed, open_rows)``: the versions this run closes, and every
     version open after it.  Versions closed by earlier runs are untouched and not
     returned, so callers can store closed rows append-only.
+
+    All per-key figures come from one grouped aggregate over a narrow union of
+    source keys and history keys, combined map-side, so a key holding a large
+    share of the rows is reduced inside each task before the shuffle.  The
+    resulting one-row-per-key decision table is then joined back to the source
+    rows and the open rows; adaptive execution broadcasts it when small and
+    splits skewed partitions otherwise.
     """
     run = F.lit(run_ts).cast("timestamp")
+    null_ts = F.lit(None).cast("timestamp")
     src = (source.select(*columns).withColumn("__upd", updated_at)
-           .where(F.col("__upd").isNotNull()).distinct())
-    key_upd = src.groupBy(*key).agg(F.max("__upd").alias("__new_upd"))
-
-    open_rows = history.where(F.col("valid_to").isNull())
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_keys = open_rows.groupBy(*key).agg(F.max("updated_at").alias("__cur_upd"),
-                                           F.max("valid_from").alias("__cur_from"))
-    gone_keys = closed.groupBy(*key).agg(F.max("valid_to").alias("__last_to"))
-
-    decisions = (key_upd.join(open_keys, key, "full_outer")
-                 .join(gone_keys, key, "left")
+           .where(F.col("__upd").isNotNull()))
+    is_open = F.col("valid_to").isNull()
+    figures = src.select(*key, F.col("__upd").alias("__new_upd"),
+                         null_ts.alias("__cur_upd"), null_ts.alias("__cur_from"),
+                         null_ts.alias("__last_to")).unionByName(
+        history.select(*key, null_ts.alias("__new_upd"),
+                       F.when(is_open, F.col("updated_at")).alias("__cur_upd"),
+                       F.when(is_open, F.col("valid_from")).alias("__cur_from"),
+                       F.when(~is_open, F.col("valid_to")).alias("__last_to")))
+    decisions = (figures.groupBy(*key)
+                 .agg(*[F.max(c).alias(c) for c in ["__new_upd", "__cur_upd", "__cur_from", "__last_to"]])
                  .withColumn("__action",
-                             F.when(F.col("__cur_upd").isNull(), F.lit("open"))
+                             F.when(F.col("__cur_upd").isNull() & F.col("__new_upd").isNotNull(), F.lit("open"))
+                              .when(F.col("__cur_upd").isNull(), F.lit("none"))
                               .when(F.col("__new_upd").isNull(), F.lit("close"))
                               .when(F.col("__new_upd") > F.col("__cur_upd"), F.lit("replace"))
-                              .otherwise(F.lit("keep"))))
+                              .otherwise(F.lit("keep")))
+                 .where(F.col("__action") != "none"))
 
-    opened_from = (F.when(F.col("__action") == "replace",
-                          F.greatest("__new_upd", "__cur_from"))
+    opened_from = (F.when(F.col("__action") == "replace", F.greatest("__new_upd", "__cur_from"))
                    .when(F.col("__last_to").isNotNull(), F.greatest(run, "__last_to"))
                    .otherwise(F.col("__new_upd")))
-    new_rows = (src.join(decisions.where(F.col("__action").isin("open", "replace")), key)
+    starting = decisions.where(F.col("__action").isin("open", "replace"))
+    new_rows = (src.drop("__upd").distinct().join(starting, key)
                 .select(*columns, F.col("__new_upd").alias("updated_at"),
-                        opened_from.alias("valid_from"),
-                        F.lit(None).cast("timestamp").alias("valid_to"))
+                        opened_from.alias("valid_from"), null_ts.alias("valid_to"))
                 .withColumn("scd_id", _scd_id(columns)))
 
-    acted = open_rows.join(decisions.select(*key, "__action", "__new_upd"), key, "left")
-    ends = (F.when(F.col("__action") == "replace", F.greatest("__new_upd", "valid_from"))
-            .when(F.col("__action") == "close", F.greatest(run, "valid_from")))
-    acted = acted.withColumn("valid_to", ends).select(*columns, *VALIDITY)
+    closes = (F.when(F.col("__action") == "replace", F.greatest("__new_upd", "valid_from"))
+              .when(F.col("__action") == "close", F.greatest(run, "valid_from")))
+    acted = (history.where(is_open)
+             .join(decisions.where(F.col("__action").isin("replace", "close"))
+                   .select(*key, "__action", "__new_upd"), key, "left")
+             .withColumn("valid_to", closes)
+             .select(*columns, *VALIDITY))
     newly_closed = acted.where(F.col("valid_to").isNotNull())
     still_open = acted.where(F.col("valid_to").isNull())
     return newly_closed, still_open.unionByName(new_rows)

@@ -127,15 +127,20 @@ def top_ace_leaders(raw_matches: DataFrame, top: int = 10) -> DataFrame:
             .select("match_year", "position", "player_id", "aces"))
 
 
-def distinct_opponents_approx(overview: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct opponents per player (HyperLogLog++; with
-    ``rsd=0.01`` the estimate is far inside 5% relative error).  The sketch is
-    merged map-side, so no (player, opponent) pair list is ever shuffled."""
+def distinct_opponents_approx(overview: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Number of distinct opponents per player.
+
+    By default the count is exact: distinct (player, opponent) pairs are far
+    fewer than matches (a rivalry repeats), and Spark's distinct aggregation
+    de-duplicates them map-side before the shuffle.  With ``rsd`` set, a
+    HyperLogLog++ sketch per player is merged instead - fixed memory per player
+    whatever the number of opponents, for graphs whose pair count explodes."""
     m = overview.where(F.col("winner_id") != F.col("loser_id"))
     pairs = _sides(m, {"player_id": "winner_id", "opponent": "loser_id"},
                    {"player_id": "loser_id", "opponent": "winner_id"}, [])
-    return (pairs.groupBy("player_id")
-            .agg(F.approx_count_distinct("opponent", rsd).alias("opponents")))
+    count = (F.count_distinct("opponent") if rsd is None
+             else F.approx_count_distinct("opponent", rsd))
+    return pairs.groupBy("player_id").agg(count.alias("opponents"))
 
 
 def frequent_winners(overview: DataFrame, share: float = 0.01) -> DataFrame:

@@ -147,12 +147,16 @@ def invalid_dates_report(raw_matches: DataFrame, raw_rankings: DataFrame) -> Dat
 def _duplicates(df: DataFrame, key: list[str], n_name: str, distinct_name: str) -> DataFrame:
     """Keys held by more than one row, with how many rows differ.
 
-    Grouping on every column first (NULLs group together) collapses exact
-    repeats; a second aggregate on the key counts rows and distinct versions."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return (per_row.groupBy(*key)
-            .agg(F.sum("__n").alias(n_name), F.count(F.lit(1)).alias(distinct_name))
-            .where(F.col(n_name) > 1))
+    First the keys held more than once are found with an aggregate on the key
+    columns alone; only rows of those keys (a semi-join, usually a tiny share)
+    are then grouped on every column (NULLs group together) to count distinct
+    versions, so the wide grouping never sees the bulk of the table."""
+    repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias(n_name))
+                .where(F.col(n_name) > 1))
+    rows = df.join(repeated.select(*key), key, "left_semi")
+    versions = (rows.groupBy(*df.columns).agg(F.lit(1).alias("__v"))
+                .groupBy(*key).agg(F.count(F.lit(1)).alias(distinct_name)))
+    return repeated.join(versions, key).select(*key, n_name, distinct_name)
 
 
 def duplicate_match_keys(raw_matches: DataFrame) -> DataFrame:
