@@ -34,3 +34,9 @@ def midnight_utc(d: Column | str) -> Column:
     d = F.col(d) if isinstance(d, str) else d
     return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d),
                             F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+
+
+def load_date(run_date=None) -> Column:
+    """The date a batch is stamped with: ``run_date`` when given (a
+    ``datetime.date``), else today's date, taken once per query."""
+    return F.lit(run_date).cast("date") if run_date is not None else F.current_date()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
-from courtside.plans import dashboards, marts, players, quality, rankings, staging, tournaments
+from courtside.plans import careers, dashboards, marts, players, quality, rankings, staging, tournaments
 
 
 def _overview(spark: SparkSession, root: str) -> DataFrame:
@@ -149,3 +149,13 @@ def player_record_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def duplicate_ranking_keys(spark: SparkSession, root: str) -> DataFrame:
     raw = JobContext(spark, root).raw
     return quality.duplicate_ranking_keys(raw.rankings, raw.players)
+
+
+# Careers
+def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
+    raw = JobContext(spark, root).raw
+    return careers.player_career_summary(staging.overview_rows(raw.matches), raw.matches, raw.rankings)
+
+
+def surface_specialists(spark: SparkSession, root: str) -> DataFrame:
+    return careers.surface_specialists(_overview(spark, root))

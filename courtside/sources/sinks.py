@@ -39,6 +39,12 @@ def reset_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
 
 
+def clear_table(spark: SparkSession, path: str) -> None:
+    """Delete every row of the table at ``path`` and keep its schema."""
+    schema = spark.read.parquet(path).schema
+    reset_table(spark, path, schema)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Replace exactly the ``column`` partitions present in ``df``; others stay.
 
