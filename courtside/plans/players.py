@@ -251,3 +251,10 @@ WITH {_OV}
 SELECT winner_id AS player_id, count(*) AS wins FROM ov GROUP BY winner_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM ov)
 """
+
+DISTINCT_OPPONENTS_SQL = f"""
+WITH {_OV},
+p AS (SELECT winner_id AS player_id, loser_id AS opponent FROM ov WHERE winner_id <> loser_id
+      UNION ALL SELECT loser_id, winner_id FROM ov WHERE winner_id <> loser_id)
+SELECT player_id, count(DISTINCT opponent) AS opponents FROM p GROUP BY player_id
+"""

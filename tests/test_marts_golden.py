@@ -112,3 +112,25 @@ def test_build_job_is_repeatable(spark, golden_root):
     assert dict(first) == {"dashboard_overview": 7, "matches_over_years": 4, "player_ranking_history": 4,
                            "player_serve_stats": 3, "player_wins_by_surface": 5}
     assert _rows(transform.build_marts_and_checks(spark, golden_root)) == first
+
+
+def test_build_job_snapshots_when_checks_pass(spark, tmp_path):
+    # Made-up clean tables: every date real, every check passes.
+    root = str(tmp_path)
+    clean = [m for m in MATCHES if m[3] in (20230116, 20240527) and None not in m[:8]]
+    spark.createDataFrame(_full(RAW_MATCHES, MATCH_COLS, clean), RAW_MATCHES) \
+        .write.parquet(f"{root}/raw_matches.parquet")
+    spark.createDataFrame(_full(RAW_PLAYERS, ["player_id", "name_first", "name_last"], PLAYERS[:2]),
+                          RAW_PLAYERS).write.parquet(f"{root}/raw_players.parquet")
+    spark.createDataFrame(RANKINGS[:3], RAW_RANKINGS).write.parquet(f"{root}/raw_rankings.parquet")
+    spark.createDataFrame([(1, "Ada Stone", 100, 30, dt.date(2024, 1, 1))], LIVE_RANKINGS) \
+        .write.parquet(f"{root}/live_rankings.parquet")
+    warehouse = f"{root}/warehouse"
+    run_ts = dt.datetime(2025, 1, 6, tzinfo=dt.timezone.utc)
+    transform.build_marts_and_checks(spark, root, run_ts=run_ts, warehouse=warehouse)
+    from courtside.jobs.history import overview_store
+    from courtside.schemas import OVERVIEW_COLUMNS
+    overview = spark.read.parquet(f"{warehouse}/marts/dashboard_overview").select(*OVERVIEW_COLUMNS)
+    hist = overview_store(spark, f"{warehouse}/history/dashboard_overview", overview.schema).history()
+    assert hist.count() == overview.count() == 4
+    assert hist.where("valid_to is null").count() == 4
