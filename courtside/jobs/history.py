@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from courtside.functions import midnight_utc
 from courtside.jobs.context import JobContext
-from courtside.operators.scd2 import (SnapshotStore, as_of, current_versions, duplicate_keys,
-                                      history_schema)
+from courtside.operators.scd2 import (DuplicateKeyError, SnapshotStore, as_of, current_versions,
+                                      duplicate_keys, history_schema)
 from courtside.plans import marts
 from courtside.schemas import OVERVIEW_COLUMNS
 from courtside.session import new_work_dir
@@ -93,10 +93,6 @@ def history_as_of_date(spark: SparkSession, root: str,
         *OVERVIEW_COLUMNS, "updated_at", "valid_from", "valid_to")
 
 
-class DuplicateKeyError(RuntimeError):
-    """A history merge key repeats; the write is refused."""
-
-
 def ranking_history_versions(ranking_history: DataFrame) -> DataFrame:
     """One version per (player, ranking_date), valid until the player's next
     ranking date.  Among rows of one key the best rank wins, then most points,

@@ -23,6 +23,7 @@ store below keep them append-only.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
@@ -45,62 +46,83 @@ def _scd_id(columns: list[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*columns, "updated_at", "valid_from")), 256)
 
 
-def apply_run(history: DataFrame, source: DataFrame, key: list[str], updated_at: Column,
-              run_ts: dt.datetime, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply one source extract to ``history``.
+KEY_STATE = ["cur_updated_at", "cur_valid_from", "last_valid_to"]
 
-    Returns ``(newly_closed, open_rows)``: the versions this run closes, and every
-    version open after it.  Versions closed by earlier runs are untouched and not
-    returned, so callers can store closed rows append-only.
 
-    All per-key figures come from one grouped aggregate over a narrow union of
-    source keys and history keys, combined map-side, so a key holding a large
-    share of the rows is reduced inside each task before the shuffle.  The
-    resulting one-row-per-key decision table is then joined back to the source
-    rows and the open rows; adaptive execution broadcasts it when small and
-    splits skewed partitions otherwise.
+def key_state_schema(history_schema: T.StructType, key: list[str]) -> T.StructType:
+    """One row per key ever opened: the open version's update time and start
+    (NULL when the key has no open rows) and the end of its last closed version."""
+    fields = [history_schema[k] for k in key]
+    return T.StructType(fields + [T.StructField(c, T.TimestampType()) for c in KEY_STATE])
+
+
+def apply_run(open_rows: DataFrame, key_state: DataFrame, source: DataFrame, key: list[str],
+              updated_at: Column, run_ts: dt.datetime,
+              columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one source extract, given the open history rows and the key state.
+
+    Returns ``(newly_closed, open_after, key_state_after)``.  Versions closed by
+    earlier runs are neither read nor returned, so the work of a run depends on
+    the extract, the open rows and the number of keys, not on how long the
+    history is.
+
+    The source is reduced to one update time per key with a map-side combined
+    aggregate (a key holding a large share of the rows is reduced inside each
+    task), full-outer-joined with the key state into a one-row-per-key decision
+    table, and that table is joined back to the source rows and the open rows;
+    adaptive execution broadcasts it when small and splits skewed partitions
+    otherwise.
     """
     run = F.lit(run_ts).cast("timestamp")
     null_ts = F.lit(None).cast("timestamp")
     src = (source.select(*columns).withColumn("__upd", updated_at)
            .where(F.col("__upd").isNotNull()))
-    is_open = F.col("valid_to").isNull()
-    figures = src.select(*key, F.col("__upd").alias("__new_upd"),
-                         null_ts.alias("__cur_upd"), null_ts.alias("__cur_from"),
-                         null_ts.alias("__last_to")).unionByName(
-        history.select(*key, null_ts.alias("__new_upd"),
-                       F.when(is_open, F.col("updated_at")).alias("__cur_upd"),
-                       F.when(is_open, F.col("valid_from")).alias("__cur_from"),
-                       F.when(~is_open, F.col("valid_to")).alias("__last_to")))
-    decisions = (figures.groupBy(*key)
-                 .agg(*[F.max(c).alias(c) for c in ["__new_upd", "__cur_upd", "__cur_from", "__last_to"]])
-                 .withColumn("__action",
-                             F.when(F.col("__cur_upd").isNull() & F.col("__new_upd").isNotNull(), F.lit("open"))
-                              .when(F.col("__cur_upd").isNull(), F.lit("none"))
-                              .when(F.col("__new_upd").isNull(), F.lit("close"))
-                              .when(F.col("__new_upd") > F.col("__cur_upd"), F.lit("replace"))
-                              .otherwise(F.lit("keep")))
-                 .where(F.col("__action") != "none"))
-
-    opened_from = (F.when(F.col("__action") == "replace", F.greatest("__new_upd", "__cur_from"))
-                   .when(F.col("__last_to").isNotNull(), F.greatest(run, "__last_to"))
-                   .otherwise(F.col("__new_upd")))
-    starting = decisions.where(F.col("__action").isin("open", "replace"))
-    new_rows = (src.drop("__upd").distinct().join(starting, key)
+    new_upd = src.groupBy(*key).agg(F.max("__upd").alias("__new_upd"))
+    new, cur, cur_from, last_to = (F.col("__new_upd"), F.col("cur_updated_at"),
+                                   F.col("cur_valid_from"), F.col("last_valid_to"))
+    action = (F.when(cur.isNull() & new.isNotNull(), F.lit("open"))
+              .when(cur.isNull(), F.lit("none"))
+              .when(new.isNull(), F.lit("close"))
+              .when(new > cur, F.lit("replace"))
+              .otherwise(F.lit("keep")))
+    decisions = new_upd.join(key_state, key, "full_outer").withColumn("__action", action)
+    act = F.col("__action")
+    opened_from = (F.when(act == "replace", F.greatest(new, cur_from))
+                   .when(last_to.isNotNull(), F.greatest(run, last_to))
+                   .otherwise(new))
+    closes_at = (F.when(act == "replace", F.greatest(new, cur_from))
+                 .when(act == "close", F.greatest(run, cur_from)))
+    decisions = (decisions.withColumn("__opened_from", F.when(act.isin("open", "replace"), opened_from))
+                 .withColumn("__closes_at", closes_at))
+
+    starting = decisions.where(act.isin("open", "replace"))
+    new_rows = (src.drop("__upd").distinct().join(starting.select(*key, "__new_upd", "__opened_from"), key)
                 .select(*columns, F.col("__new_upd").alias("updated_at"),
-                        opened_from.alias("valid_from"), null_ts.alias("valid_to"))
+                        F.col("__opened_from").alias("valid_from"), null_ts.alias("valid_to"))
                 .withColumn("scd_id", _scd_id(columns)))
 
-    closes = (F.when(F.col("__action") == "replace", F.greatest("__new_upd", "valid_from"))
-              .when(F.col("__action") == "close", F.greatest(run, "valid_from")))
-    acted = (history.where(is_open)
-             .join(decisions.where(F.col("__action").isin("replace", "close"))
-                   .select(*key, "__action", "__new_upd"), key, "left")
-             .withColumn("valid_to", closes)
+    ending = decisions.where(act.isin("replace", "close")).select(*key, "__action", "__new_upd")
+    closes_row = (F.when(act == "replace", F.greatest("__new_upd", "valid_from"))
+                  .when(act == "close", F.greatest(run, "valid_from")))
+    acted = (open_rows.join(ending, key, "left")
+             .withColumn("valid_to", closes_row)
              .select(*columns, *VALIDITY))
     newly_closed = acted.where(F.col("valid_to").isNotNull())
-    still_open = acted.where(F.col("valid_to").isNull())
-    return newly_closed, still_open.unionByName(new_rows)
+    open_after = acted.where(F.col("valid_to").isNull()).unionByName(new_rows)
+
+    state_after = decisions.where(act != "none").select(
+        *key,
+        F.when(act.isin("open", "replace"), new).when(act == "close", null_ts).otherwise(cur)
+         .alias("cur_updated_at"),
+        F.when(act.isin("open", "replace"), F.col("__opened_from")).when(act == "close", null_ts)
+         .otherwise(cur_from).alias("cur_valid_from"),
+        F.greatest(last_to, F.col("__closes_at")).alias("last_valid_to"))
+    untouched = decisions.where(act == "none").select(*key, *KEY_STATE)
+    return newly_closed, open_after, state_after.unionByName(untouched)
+
+
+class DuplicateKeyError(RuntimeError):
+    """A merge key repeats (or is NULL); the write is refused."""
 
 
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
@@ -109,46 +131,82 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 class SnapshotStore:
-    """History kept as append-only closed versions plus the current open rows.
-
-    Each run attempt writes once, to ``<root>/data/commit=<attempt>/part=closed``
-    (the rows it closed) and ``.../part=open`` (every row open after it), then
-    appends the attempt to the commit log at ``<root>/commits``.  The history is
-    the closed parts of all committed attempts plus the open part of the last,
-    read with partition pruning.  An attempt that dies before its commit leaves a
-    folder no reader looks at.  Each commit records the run time it applied.
+    """History kept as append-only closed versions, the current open rows and a
+    one-row-per-key state.
+
+    Each run attempt writes its rows once, to
+    ``<root>/data/commit=<attempt>/part=closed`` (the rows it closed) and
+    ``.../part=open`` (every row open after it), and its key state to
+    ``<root>/keys/<attempt>``; then it appends the attempt to the commit log at
+    ``<root>/commits``.  The history is the closed parts of all committed
+    attempts plus the open part of the last, read with partition pruning.  An
+    attempt that dies before its commit leaves folders no reader looks at.  Each
+    commit records the run time it applied.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 key: list[str] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self.key = key or [schema.fieldNames()[0]]
         self.log = CommitLog(spark, f"{self.root}/commits")
         self._stored = T.StructType(list(schema.fields) + [
             T.StructField("commit", T.StringType()), T.StructField("part", T.StringType())])
+        self._state_schema = key_state_schema(schema, self.key)
 
     def applied_runs(self) -> list[str]:
         return [tag for _, tag, _ in self.log.entries() if tag]
 
+    def _data(self) -> DataFrame:
+        return self.spark.read.schema(self._stored).parquet(f"{self.root}/data")
+
     def history(self) -> DataFrame:
         last = self.log.last()
         if last is None:
             return self.spark.createDataFrame([], self.schema)
         c, part = F.col("commit"), F.col("part")
-        data = self.spark.read.schema(self._stored).parquet(f"{self.root}/data")
         keep = ((part == "closed") & c.isin(self.log.folders())) | ((part == "open") & (c == last[2]))
-        return data.where(keep).drop("commit", "part")
+        return self._data().where(keep).drop("commit", "part")
+
+    def open_rows(self) -> DataFrame:
+        last = self.log.last()
+        if last is None:
+            return self.spark.createDataFrame([], self.schema)
+        return (self._data().where((F.col("part") == "open") & (F.col("commit") == last[2]))
+                .drop("commit", "part"))
+
+    def key_state(self) -> DataFrame:
+        last = self.log.last()
+        if last is None:
+            return self.spark.createDataFrame([], self._state_schema)
+        return self.spark.read.schema(self._state_schema).parquet(f"{self.root}/keys/{last[2]}")
 
     def apply(self, source: DataFrame, key: list[str], updated_at: Column,
-              run_ts: dt.datetime, columns: list[str], commit: bool = True) -> DataFrame:
-        """Apply one run and commit it.  ``commit=False`` stops after writing
-        the data, as a job killed before its commit would."""
+              run_ts: dt.datetime, columns: list[str], commit: bool = True,
+              unique_keys: bool = False) -> DataFrame:
+        """Apply one run and commit it.
+
+        A NULL key cannot be versioned and refuses the run.  By default all rows
+        of a key form one version (a key may hold many rows); ``unique_keys``
+        refuses a run whose source repeats a key instead.  Either way a refused
+        run writes nothing.  ``commit=False`` stops after writing the data, as a
+        job killed before its commit would."""
+        if list(key) != self.key:
+            raise ValueError(f"store is keyed by {self.key}, not {key}")
+        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+        if not source.where(null_key).isEmpty():
+            raise DuplicateKeyError(f"run {run_ts.isoformat()}: NULL {key} in the source")
+        if unique_keys and not duplicate_keys(source.select(*key), key).isEmpty():
+            raise DuplicateKeyError(f"run {run_ts.isoformat()}: {key} repeats in the source")
         version = self.log.next_version()
         folder = attempt_folder(version)
-        newly_closed, open_rows = apply_run(self.history(), source, key, updated_at, run_ts, columns)
+        newly_closed, open_after, state_after = apply_run(
+            self.open_rows(), self.key_state(), source, key, updated_at, run_ts, columns)
         out = (newly_closed.withColumn("part", F.lit("closed"))
-               .unionByName(open_rows.withColumn("part", F.lit("open")))
+               .unionByName(open_after.withColumn("part", F.lit("open")))
                .withColumn("commit", F.lit(folder)))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("commit", "part").parquet(f"{self.root}/data"))
+        state_after.write.mode("overwrite").parquet(f"{self.root}/keys/{folder}")
         if commit:
             self.log.append(version, run_ts.isoformat(), folder)
         return self.history()

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtside.jobs import history
-from courtside.operators.scd2 import SnapshotStore, as_of, history_schema
+from courtside.operators.scd2 import DuplicateKeyError, SnapshotStore, as_of, history_schema
 from courtside.schemas import OVERVIEW_COLUMNS
 
 UTC = dt.timezone.utc
@@ -142,3 +142,9 @@ def test_documented_run_sequence(spark, scratch):
     assert [r.valid_from for r in reopened] == [dt.datetime(2025, 1, 30)]
     at = as_of(h, dt.datetime(2025, 1, 16, tzinfo=UTC)).select("tourney_id", "tourney_name").collect()
     assert sorted(map(tuple, at)) == [("A", "x2"), ("B", "y"), ("C", "z")]
+    before = Counter(map(tuple, h.collect()))
+    doubled = spark.createDataFrame(_rows(run2 + [("A", 31, "x3"), ("A", 31, "x4")]), schema)
+    with pytest.raises(DuplicateKeyError):
+        store.apply(doubled, ["tourney_id"], F.col("tourney_date").cast("timestamp"), _day(31),
+                    OVERVIEW_COLUMNS, unique_keys=True)
+    assert Counter(map(tuple, store.history().collect())) == before
