@@ -24,9 +24,9 @@ def year_of(d: Column | str) -> Column:
 
 
 def utc_date(ts: Column | str) -> Column:
-    """The UTC calendar date of a timestamp (the session time zone is UTC)."""
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.to_date(F.from_utc_timestamp(ts, "UTC"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
 def midnight_utc(d: Column | str) -> Column:
