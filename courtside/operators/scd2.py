@@ -56,28 +56,27 @@ def key_state_schema(history_schema: T.StructType, key: list[str]) -> T.StructTy
     return T.StructType(fields + [T.StructField(c, T.TimestampType()) for c in KEY_STATE])
 
 
-def apply_run(open_rows: DataFrame, key_state: DataFrame, source: DataFrame, key: list[str],
-              updated_at: Column, run_ts: dt.datetime,
-              columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one source extract, given the open history rows and the key state.
+_NULL_KEY = "snapshot source has a NULL key"
+_REPEATED_KEY = "snapshot source repeats a key"
 
-    Returns ``(newly_closed, open_after, key_state_after)``.  Versions closed by
-    earlier runs are neither read nor returned, so the work of a run depends on
-    the extract, the open rows and the number of keys, not on how long the
-    history is.
+
+def decide(key_state: DataFrame, source: DataFrame, key: list[str], updated_at: Column,
+           run_ts: dt.datetime, unique_keys: bool = False) -> DataFrame:
+    """One row per key of the source or the state: the key state after the run
+    plus the run's decision for the key (``__action``, ``__new_upd``,
+    ``__opened_from``).
 
     The source is reduced to one update time per key with a map-side combined
     aggregate (a key holding a large share of the rows is reduced inside each
-    task), full-outer-joined with the key state into a one-row-per-key decision
-    table, and that table is joined back to the source rows and the open rows;
-    adaptive execution broadcasts it when small and splits skewed partitions
-    otherwise.
+    task) and full-outer-joined with the key state.  A NULL key, or a repeated
+    key when ``unique_keys`` is set, fails the job that materialises this table.
     """
     run = F.lit(run_ts).cast("timestamp")
     null_ts = F.lit(None).cast("timestamp")
-    src = (source.select(*columns).withColumn("__upd", updated_at)
-           .where(F.col("__upd").isNotNull()))
-    new_upd = src.groupBy(*key).agg(F.max("__upd").alias("__new_upd"))
+    upd = updated_at.alias("__upd")
+    new_upd = (source.select(*key, upd).where(F.col("__upd").isNotNull())
+               .groupBy(*key).agg(F.max("__upd").alias("__new_upd"),
+                                  F.count(F.lit(1)).alias("__rows")))
     new, cur, cur_from, last_to = (F.col("__new_upd"), F.col("cur_updated_at"),
                                    F.col("cur_valid_from"), F.col("last_valid_to"))
     action = (F.when(cur.isNull() & new.isNotNull(), F.lit("open"))
@@ -85,40 +84,66 @@ def apply_run(open_rows: DataFrame, key_state: DataFrame, source: DataFrame, key
               .when(new.isNull(), F.lit("close"))
               .when(new > cur, F.lit("replace"))
               .otherwise(F.lit("keep")))
-    decisions = new_upd.join(key_state, key, "full_outer").withColumn("__action", action)
+    null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
+    action = F.when(null_key & new.isNotNull(), F.raise_error(F.lit(_NULL_KEY)).cast("string")).otherwise(action)
+    if unique_keys:
+        action = F.when(F.col("__rows") > 1, F.raise_error(F.lit(_REPEATED_KEY)).cast("string")).otherwise(action)
+    d = new_upd.join(key_state, key, "full_outer").withColumn("__action", action)
     act = F.col("__action")
     opened_from = (F.when(act == "replace", F.greatest(new, cur_from))
-                   .when(last_to.isNotNull(), F.greatest(run, last_to))
-                   .otherwise(new))
+                   .when(act == "open", F.when(last_to.isNotNull(), F.greatest(run, last_to)).otherwise(new)))
     closes_at = (F.when(act == "replace", F.greatest(new, cur_from))
                  .when(act == "close", F.greatest(run, cur_from)))
-    decisions = (decisions.withColumn("__opened_from", F.when(act.isin("open", "replace"), opened_from))
-                 .withColumn("__closes_at", closes_at))
-
-    starting = decisions.where(act.isin("open", "replace"))
-    new_rows = (src.drop("__upd").distinct().join(starting.select(*key, "__new_upd", "__opened_from"), key)
+    d = d.withColumn("__opened_from", opened_from).withColumn("__closes_at", closes_at)
+    return d.select(
+        *key,
+        F.when(act.isin("open", "replace"), new).when(act == "close", null_ts).otherwise(cur)
+         .alias("cur_updated_at"),
+        F.when(act.isin("open", "replace"), F.col("__opened_from")).when(act == "close", null_ts)
+         .otherwise(cur_from).alias("cur_valid_from"),
+        F.greatest(last_to, F.col("__closes_at")).alias("last_valid_to"),
+        "__action", "__new_upd", "__opened_from")
+
+
+def versions(decisions: DataFrame, open_rows: DataFrame, source: DataFrame, key: list[str],
+             updated_at: Column, run_ts: dt.datetime,
+             columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(newly_closed, open_after)`` from the run's decisions: open rows of
+    replaced or vanished keys close, source rows of opened or replaced keys open
+    (repeated source rows once).  The decision table has one row per key and is
+    joined back to the rows; adaptive execution broadcasts it when small and
+    splits skewed partitions otherwise."""
+    run = F.lit(run_ts).cast("timestamp")
+    act = F.col("__action")
+    src = source.select(*columns).where(updated_at.isNotNull())
+    starting = decisions.where(act.isin("open", "replace")).select(*key, "__new_upd", "__opened_from")
+    new_rows = (src.distinct().join(starting, key)
                 .select(*columns, F.col("__new_upd").alias("updated_at"),
-                        F.col("__opened_from").alias("valid_from"), null_ts.alias("valid_to"))
+                        F.col("__opened_from").alias("valid_from"),
+                        F.lit(None).cast("timestamp").alias("valid_to"))
                 .withColumn("scd_id", _scd_id(columns)))
-
     ending = decisions.where(act.isin("replace", "close")).select(*key, "__action", "__new_upd")
     closes_row = (F.when(act == "replace", F.greatest("__new_upd", "valid_from"))
                   .when(act == "close", F.greatest(run, "valid_from")))
-    acted = (open_rows.join(ending, key, "left")
-             .withColumn("valid_to", closes_row)
+    acted = (open_rows.join(ending, key, "left").withColumn("valid_to", closes_row)
              .select(*columns, *VALIDITY))
     newly_closed = acted.where(F.col("valid_to").isNotNull())
     open_after = acted.where(F.col("valid_to").isNull()).unionByName(new_rows)
+    return newly_closed, open_after
 
-    state_after = decisions.where(act != "none").select(
-        *key,
-        F.when(act.isin("open", "replace"), new).when(act == "close", null_ts).otherwise(cur)
-         .alias("cur_updated_at"),
-        F.when(act.isin("open", "replace"), F.col("__opened_from")).when(act == "close", null_ts)
-         .otherwise(cur_from).alias("cur_valid_from"),
-        F.greatest(last_to, F.col("__closes_at")).alias("last_valid_to"))
-    untouched = decisions.where(act == "none").select(*key, *KEY_STATE)
-    return newly_closed, open_after, state_after.unionByName(untouched)
+
+def apply_run(open_rows: DataFrame, key_state: DataFrame, source: DataFrame, key: list[str],
+              updated_at: Column, run_ts: dt.datetime,
+              columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply one source extract, given the open history rows and the key state.
+
+    Returns ``(newly_closed, open_after, key_state_after)``.  Versions closed by
+    earlier runs are neither read nor returned, so the work of a run depends on
+    the extract, the open rows and the number of keys, not on how long the
+    history is."""
+    decisions = decide(key_state, source, key, updated_at, run_ts)
+    newly_closed, open_after = versions(decisions, open_rows, source, key, updated_at, run_ts, columns)
+    return newly_closed, open_after, decisions.select(*key, *KEY_STATE)
 
 
 class DuplicateKeyError(RuntimeError):
@@ -192,21 +217,26 @@ class SnapshotStore:
         job killed before its commit would."""
         if list(key) != self.key:
             raise ValueError(f"store is keyed by {self.key}, not {key}")
-        null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-        if not source.where(null_key).isEmpty():
-            raise DuplicateKeyError(f"run {run_ts.isoformat()}: NULL {key} in the source")
-        if unique_keys and not duplicate_keys(source.select(*key), key).isEmpty():
-            raise DuplicateKeyError(f"run {run_ts.isoformat()}: {key} repeats in the source")
         version = self.log.next_version()
         folder = attempt_folder(version)
-        newly_closed, open_after, state_after = apply_run(
-            self.open_rows(), self.key_state(), source, key, updated_at, run_ts, columns)
+        # The decision table doubles as the next key state: written once, then
+        # read back for the row write, so the source is aggregated only once.
+        decisions = decide(self.key_state(), source, key, updated_at, run_ts, unique_keys)
+        try:
+            decisions.write.mode("overwrite").parquet(f"{self.root}/keys/{folder}")
+        except Exception as exc:
+            for marker in (_NULL_KEY, _REPEATED_KEY):
+                if marker in str(exc):
+                    raise DuplicateKeyError(f"run {run_ts.isoformat()}: {marker}") from None
+            raise
+        decided = self.spark.read.parquet(f"{self.root}/keys/{folder}")
+        newly_closed, open_after = versions(decided, self.open_rows(), source, key, updated_at,
+                                            run_ts, columns)
         out = (newly_closed.withColumn("part", F.lit("closed"))
                .unionByName(open_after.withColumn("part", F.lit("open")))
                .withColumn("commit", F.lit(folder)))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("commit", "part").parquet(f"{self.root}/data"))
-        state_after.write.mode("overwrite").parquet(f"{self.root}/keys/{folder}")
         if commit:
             self.log.append(version, run_ts.isoformat(), folder)
         return self.history()
