@@ -22,7 +22,8 @@ AS_OF_INSTANT = dt.datetime(2025, 1, 20, tzinfo=dt.timezone.utc)
 
 
 def overview_store(spark: SparkSession, root: str, source_schema) -> SnapshotStore:
-    return SnapshotStore(spark, root, history_schema(source_schema))
+    """The overview history stored at ``root``, keyed by tournament."""
+    return SnapshotStore(spark, root, history_schema(source_schema), OVERVIEW_KEY)
 
 
 def snapshot_overview(spark: SparkSession, overview: DataFrame, store_root: str,
