@@ -53,35 +53,43 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, max_iterations: int = 500) -> DataFrame:
+             tolerance: float = 1e-10, max_iterations: int = 1000) -> DataFrame:
     """``(node, score)``: PageRank on weighted directed edges ``src, dst, weight``.
 
     p(v) = (1-d)/N + d * (sum_u p(u) w(u,v) / W(u) + sum over nodes without
     out-edges of p(u) / N), iterated from the uniform vector until the L1 change
-    is below ``tolerance``.  Scores sum to one.  The out-weight normalisation
-    is folded into the edge table once; each round is one join of the edge
-    table with the current scores and one grouped sum."""
+    of one step is below ``tolerance``.  Scores sum to one.  The out-weight
+    normalisation is folded into the edge table once; each step is one join of
+    the edge table with the scores and one grouped sum.  Each step reads the
+    previous scores several times, so every step is checkpointed (chaining
+    steps lazily would re-evaluate them); the step keeps the previous score
+    beside the new one, and every ``CHECKPOINT_EVERY`` steps the convergence
+    test reads that materialised table."""
     node_ids = nodes.select("node").distinct().checkpoint(eager=True)
     n = node_ids.count()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
             .checkpoint(eager=True))
-    sinks = node_ids.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
-    sinks = sinks.withColumn("is_sink", F.lit(True)).checkpoint(eager=True)
+    sinks = (node_ids.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
+             .checkpoint(eager=True))
     ranks = node_ids.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
     base = (1.0 - damping) / n
-    for i in range(1, max_iterations + 1):
-        flow = (norm.join(ranks.select(F.col("node").alias("src"), "score"), "src")
+
+    def step(current: DataFrame) -> DataFrame:
+        flow = (norm.join(current.select(F.col("node").alias("src"), "score"), "src")
                 .groupBy("dst").agg(F.sum(F.col("share") * F.col("score")).alias("inflow")))
-        sink_mass = ranks.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0)))
-        new = (node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-               .select("node", (F.lit(base) + F.lit(damping) * (
-                   F.coalesce("inflow", F.lit(0.0)) + sink_mass.scalar() / F.lit(n))).alias("score")))
-        new = new.checkpoint(eager=True)
-        delta = (new.join(ranks.withColumnRenamed("score", "old"), "node")
-                 .agg(F.sum(F.abs(F.col("score") - F.col("old")))).first()[0])
-        ranks = new
-        if delta is not None and delta < tolerance:
-            break
-    return ranks
+        sink_mass = current.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
+        return (node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left")
+                .join(current.select("node", F.col("score").alias("previous")), "node")
+                .select("node", (F.lit(base) + F.lit(damping) * (
+                    F.coalesce("inflow", F.lit(0.0)) + sink_mass / F.lit(n))).alias("score"),
+                        "previous"))
+
+    for i in range(1, max_iterations + 1):
+        ranks = step(ranks.select("node", "score")).checkpoint(eager=True)
+        if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
+            delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
+            if delta is not None and delta < tolerance:
+                break
+    return ranks.select("node", "score")
