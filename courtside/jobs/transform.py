@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from courtside.jobs.context import JobContext
+from courtside.jobs.history import snapshot_overview
 from courtside.plans import marts, quality, staging
 from courtside.sources.sinks import publish_table, publish_view
 
@@ -54,9 +55,12 @@ def build_mart(ctx: JobContext, name: str) -> DataFrame:
 
 def build_marts_and_checks(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
                            warehouse: str | None = None) -> DataFrame:
-    """Run the whole transform job and return one row per mart with its row count."""
-    from courtside.jobs.history import snapshot_overview
+    """Run the whole transform job and return one row per mart with its row count.
 
+    The quality report is written next to the marts; its ``passed`` column is
+    the signal, and ``plans.quality.require_passed`` turns a failure into an
+    exception for callers that want one.  The history step runs only when all
+    ten assertions pass."""
     ctx = JobContext(spark, root, warehouse)
     views = publish_staging_views(ctx)
     stored: dict[str, DataFrame] = {}
