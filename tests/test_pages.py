@@ -50,3 +50,45 @@ def test_parse_rules(spark, cells, expected):
     rows = spark.createDataFrame([(1, 1, cells)], "page_id bigint, row_no int, cells array<string>")
     got = [(r.rk, r.name, r.points, r.age) for r in parse_ranking_rows(rows).collect()]
     assert got == ([] if expected is None else [expected])
+
+
+def _py_rows(html):
+    import re
+    out = []
+    for cells in table_rows(html)[1:]:
+        cells = [re.sub(r"^\s+|\s+$", "", c) for c in cells]
+        if len(cells) < 5:
+            continue
+        rk, name, pts, age = cells[0], cells[2], cells[3].replace(",", ""), cells[4]
+        if not all(re.fullmatch(r"[+-]?[0-9]+", x) for x in (rk, pts, age)):
+            continue
+        out.append((int(rk), name, int(pts), int(age)))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_live_tables_equal_replay_in_fetch_order(spark, data_dir, scale):
+    import datetime as dt
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
+    from courtside.jobs import live
+
+    root = f"{data_dir}/{scale}"
+    pages = sorted(pq.read_table(f"{root}/ranking_pages.parquet").to_pylist(),
+                   key=lambda p: (p["fetched_at"], p["page_id"]))
+    latest, by_day, appended = [], {}, []
+    for p in pages:
+        day = p["fetched_at"].astimezone(dt.timezone.utc).date()
+        batch = [r + (day,) for r in _py_rows(p["html"])]
+        appended += batch
+        if batch:
+            latest = batch
+            by_day[day] = batch
+    def rows(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert rows(live.live_rankings_daily_scrape(spark, root)) == Counter(latest)
+    assert rows(live.live_rankings_keep_history(spark, root)) == Counter(r for b in by_day.values() for r in b)
+    assert rows(live.live_rankings_append_history(spark, root)) == Counter(appended)
