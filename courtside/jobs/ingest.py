@@ -1,7 +1,7 @@
 """The bulk load: archived CSV files of a landing folder into typed raw tables.
 
 Each dataset is parsed once into a staged table that keeps every line's fields,
-position and verdict; the typed table and the rejected lines are both written
+position and whether it was rejected; the typed table and the rejected lines are both written
 from it, so the files are read once and a lost executor only recomputes its
 own splits.  Rerunning on the same files yields identical tables.
 """

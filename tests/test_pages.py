@@ -1,4 +1,5 @@
-"""Ranking-page extraction and parsing."""
+"""Ranking-page extraction and parsing.  The pages and names built here are
+made up for the tests."""
 
 import pandas as pd
 import pytest
