@@ -159,3 +159,11 @@ def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def surface_specialists(spark: SparkSession, root: str) -> DataFrame:
     return careers.surface_specialists(_overview(spark, root))
+
+
+def head_to_head_by_surface(spark: SparkSession, root: str) -> DataFrame:
+    return careers.head_to_head_by_surface(_overview(spark, root))
+
+
+def ranking_points_race(spark: SparkSession, root: str) -> DataFrame:
+    return careers.ranking_points_race(JobContext(spark, root).raw.rankings)

@@ -7,12 +7,12 @@ row per player and carry no skew, however many matches one player has.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.functions import safe_ratio
 from courtside.plans.players import _sides
 from courtside.plans.rankings import career_high_ranking, weeks_at_number_one
-from courtside.plans.staging import OVERVIEW_CTE_SQL, RANKING_CTE_SQL
+from courtside.plans.staging import OVERVIEW_CTE_SQL, RANKING_CTE_SQL, ranking_rows
 from courtside.plans.tournaments import tournament_champions
 
 
@@ -84,3 +84,52 @@ SELECT ps.player_id, ps.surface, ps.matches, ps.wins / ps.matches AS win_rate, a
 FROM ps JOIN al USING (player_id)
 WHERE ps.matches >= 10 AND ps.wins / ps.matches - al.overall_win_rate >= 0.1
 """
+
+
+def head_to_head_by_surface(overview: DataFrame) -> DataFrame:
+    """Head-to-head records split by surface: per unordered pair and surface
+    (NULL surface its own group), matches and wins of each side."""
+    m = overview.where(F.col("winner_id") != F.col("loser_id"))
+    a = F.least("winner_id", "loser_id")
+    b = F.greatest("winner_id", "loser_id")
+    return (m.groupBy(a.alias("player_a"), b.alias("player_b"), "surface")
+            .agg(F.count(F.lit(1)).alias("matches"),
+                 F.count_if(F.col("winner_id") == a).alias("a_wins"),
+                 F.count_if(F.col("winner_id") == b).alias("b_wins")))
+
+
+def ranking_points_race(raw_rankings: DataFrame) -> DataFrame:
+    """Each player's points on each ranking date of a year with the change from
+    the player's previous list that year, for season race charts.  A player's
+    points on a date are the largest among their rows of the best rank."""
+    rows = ranking_rows(raw_rankings).withColumn("year", F.year("day").cast("int"))
+    # Best rank first, then rows with points before rows without, then most points.
+    best = F.min(F.struct("rank", F.col("points").isNull().alias("no_points"),
+                          F.negative("points").alias("neg_points")))
+    daily = (rows.groupBy("player", "year", "day").agg(best.alias("b"))
+             .select("player", "year", F.col("day").alias("ranking_date"),
+                     F.col("b.rank").alias("rank"), (-F.col("b.neg_points")).alias("points")))
+    w = Window.partitionBy("player", "year").orderBy("ranking_date")
+    return daily.withColumn("points_change", F.col("points") - F.lag("points").over(w))
+
+
+HEAD_TO_HEAD_BY_SURFACE_SQL = f"""
+WITH {OVERVIEW_CTE_SQL}
+SELECT least(winner_id, loser_id) AS player_a, greatest(winner_id, loser_id) AS player_b, surface,
+       count(*) AS matches,
+       count(*) FILTER (WHERE winner_id = least(winner_id, loser_id)) AS a_wins,
+       count(*) FILTER (WHERE winner_id = greatest(winner_id, loser_id)) AS b_wins
+FROM ov WHERE winner_id <> loser_id GROUP BY 1, 2, 3
+"""
+
+RANKING_POINTS_RACE_SQL = f"""
+WITH {RANKING_CTE_SQL},
+best AS (SELECT player, day, min(rank) AS rank FROM rr GROUP BY player, day),
+d AS (SELECT b.player, CAST(year(b.day) AS INTEGER) AS year, b.day AS ranking_date, b.rank,
+             max(rr.points) AS points
+      FROM best b JOIN rr ON rr.player = b.player AND rr.day = b.day AND rr.rank = b.rank
+      GROUP BY b.player, b.day, b.rank)
+SELECT player, year, ranking_date, rank, points,
+       points - lag(points) OVER (PARTITION BY player, year ORDER BY ranking_date) AS points_change
+FROM d
+"""
