@@ -14,7 +14,7 @@ from courtside.operators.scd2 import (DuplicateKeyError, SnapshotStore, as_of, c
 from courtside.plans import marts
 from courtside.schemas import OVERVIEW_COLUMNS
 from courtside.session import new_work_dir
-from courtside.sources.sinks import publish_table
+from courtside.sources.sinks import VersionedTable
 from courtside.sources.tables import read_table
 
 OVERVIEW_KEY = ["tourney_id"]
@@ -113,14 +113,17 @@ def ranking_history_versions(ranking_history: DataFrame) -> DataFrame:
 
 
 def player_ranking_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Write the ranking history versions, refusing repeated keys."""
+    """Write the ranking history versions as a new version of the table, and
+    commit it only if no (player, ranking_date) key repeats; a refused version
+    is never seen by readers."""
     ctx = JobContext(spark, root)
     versions = ranking_history_versions(
         marts.player_ranking_history(ctx.raw.rankings, ctx.raw.players))
-    stored = publish_table(versions, new_work_dir(spark, "ranking_history_staging"))
-    if not duplicate_keys(stored, ["player", "ranking_date"]).isEmpty():
+    table = VersionedTable(spark, ctx.path("history", "player_ranking_history_snapshot"))
+    folder, staged = table.stage(versions)
+    if not duplicate_keys(staged, ["player", "ranking_date"]).isEmpty():
         raise DuplicateKeyError("player_ranking_history_snapshot: (player, ranking_date) repeats")
-    return publish_table(stored, ctx.path("history", "player_ranking_history_snapshot"))
+    return table.commit(folder, tag="ranking_history")
 
 
 # Reference SQL (DuckDB dialect) for the ranking history versions.

@@ -144,10 +144,17 @@ class VersionedTable:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root}/{last[2]}")
 
-    def write(self, df: DataFrame, tag: str | None = None, commit: bool = True) -> DataFrame:
-        version = self.log.next_version()
-        folder = attempt_folder(version)
+    def stage(self, df: DataFrame) -> tuple[str, DataFrame]:
+        """Write ``df`` as the next version without committing it; returns the
+        attempt folder and the staged rows, for checks before ``commit``."""
+        folder = attempt_folder(self.log.next_version())
         df.write.mode("overwrite").parquet(f"{self.root}/{folder}")
-        if commit:
-            self.log.append(version, tag, folder)
+        return folder, self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def commit(self, folder: str, tag: str | None = None) -> DataFrame:
+        self.log.append(self.log.next_version(), tag, folder)
         return self.spark.read.parquet(f"{self.root}/{folder}")
+
+    def write(self, df: DataFrame, tag: str | None = None, commit: bool = True) -> DataFrame:
+        folder, staged = self.stage(df)
+        return self.commit(folder, tag) if commit else staged
