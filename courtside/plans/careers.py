@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.functions import safe_ratio
-from courtside.plans.players import _sides
+from courtside.plans.players import match_sides
 from courtside.plans.rankings import career_high_ranking, weeks_at_number_one
 from courtside.plans.staging import OVERVIEW_CTE_SQL, RANKING_CTE_SQL, ranking_rows
 from courtside.plans.tournaments import tournament_champions
@@ -21,7 +21,7 @@ def player_career_summary(overview: DataFrame, raw_matches: DataFrame,
     """One row per player in the overview: matches, wins, losses, first and last
     season, titles (tournaments whose final they alone won), best rank and
     weeks at number one (0 when never ranked first, NULL rank when unranked)."""
-    sides = _sides(overview, {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["match_year"])
+    sides = match_sides(overview, {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["match_year"])
     record = (sides.groupBy("player_id")
               .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("won")).alias("wins"),
                    F.count_if(~F.col("won")).alias("losses"),
@@ -40,7 +40,7 @@ def player_career_summary(overview: DataFrame, raw_matches: DataFrame,
 def surface_specialists(overview: DataFrame, min_matches: int = 10, margin: float = 0.1) -> DataFrame:
     """Players whose win rate on a surface beats their overall win rate by at
     least ``margin``, counting surfaces with at least ``min_matches`` matches."""
-    sides = _sides(overview, {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["surface"])
+    sides = match_sides(overview, {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["surface"])
     per_surface = (sides.where(F.col("surface").isNotNull()).groupBy("player_id", "surface")
                    .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("won")).alias("wins")))
     overall = (sides.groupBy("player_id")

@@ -13,7 +13,7 @@ from courtside.functions import safe_ratio, yyyymmdd_to_date
 from courtside.plans.staging import OVERVIEW_CTE_SQL as _OV, STAGED_CTE_SQL as _ST, stg_raw_matches
 
 
-def _sides(df: DataFrame, winner: dict[str, str], loser: dict[str, str], keep: list[str]) -> DataFrame:
+def match_sides(df: DataFrame, winner: dict[str, str], loser: dict[str, str], keep: list[str]) -> DataFrame:
     """One row per side of each match: ``won`` plus the given per-side columns."""
     names = list(winner)
 
@@ -27,7 +27,7 @@ def _sides(df: DataFrame, winner: dict[str, str], loser: dict[str, str], keep: l
 
 def player_win_loss_by_year(overview: DataFrame) -> DataFrame:
     """Wins and losses per player and season (rows with an unknown year left out)."""
-    sides = _sides(overview.where(F.col("match_year").isNotNull()),
+    sides = match_sides(overview.where(F.col("match_year").isNotNull()),
                    {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["match_year"])
     return (sides.groupBy("player_id", "match_year")
             .agg(F.count_if(F.col("won")).alias("wins"),
@@ -49,7 +49,7 @@ def head_to_head(overview: DataFrame) -> DataFrame:
 
 
 def surface_win_rate(overview: DataFrame) -> DataFrame:
-    sides = _sides(overview.where(F.col("surface").isNotNull()),
+    sides = match_sides(overview.where(F.col("surface").isNotNull()),
                    {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["surface"])
     return (sides.groupBy("player_id", "surface")
             .agg(F.count_if(F.col("won")).alias("wins"),
@@ -70,7 +70,7 @@ def player_serve_totals_by_year(raw_matches: DataFrame) -> DataFrame:
     ratio-of-sums percentages."""
     m = _staged_with_year(raw_matches).where(F.col("match_year").isNotNull())
     cols = ["ace", "df"] + _SERVE
-    sides = _sides(m, {"player_id": "winner_id", **{c: f"w_{c}" for c in cols}},
+    sides = match_sides(m, {"player_id": "winner_id", **{c: f"w_{c}" for c in cols}},
                    {"player_id": "loser_id", **{c: f"l_{c}" for c in cols}}, ["match_year"])
     counted = F.col("player_id").isNotNull()
     for c in _SERVE:
@@ -89,7 +89,7 @@ def player_serve_totals_by_year(raw_matches: DataFrame) -> DataFrame:
 def break_point_stats(raw_matches: DataFrame) -> DataFrame:
     """Career break points faced and saved per player, as winner or loser."""
     m = stg_raw_matches(raw_matches)
-    sides = _sides(m, {"player_id": "winner_id", "faced": "w_bpFaced", "saved": "w_bpSaved"},
+    sides = match_sides(m, {"player_id": "winner_id", "faced": "w_bpFaced", "saved": "w_bpSaved"},
                    {"player_id": "loser_id", "faced": "l_bpFaced", "saved": "l_bpSaved"}, [])
     counted = (F.col("player_id").isNotNull() & F.col("faced").isNotNull()
                & F.col("saved").isNotNull())
@@ -117,7 +117,7 @@ def top_ace_leaders(raw_matches: DataFrame, top: int = 10) -> DataFrame:
     Aces are first summed per (season, player) - a shuffle on that pair - and the
     ranking window then runs per season over one row per player."""
     m = _staged_with_year(raw_matches).where(F.col("match_year").isNotNull())
-    sides = _sides(m, {"player_id": "winner_id", "aces": "w_ace"},
+    sides = match_sides(m, {"player_id": "winner_id", "aces": "w_ace"},
                    {"player_id": "loser_id", "aces": "l_ace"}, ["match_year"])
     totals = (sides.where(F.col("player_id").isNotNull() & F.col("aces").isNotNull())
               .groupBy("match_year", "player_id").agg(F.sum("aces").alias("aces")))
@@ -136,7 +136,7 @@ def distinct_opponents_approx(overview: DataFrame, rsd: float | None = None) ->
     HyperLogLog++ sketch per player is merged instead - fixed memory per player
     whatever the number of opponents, for graphs whose pair count explodes."""
     m = overview.where(F.col("winner_id") != F.col("loser_id"))
-    pairs = _sides(m, {"player_id": "winner_id", "opponent": "loser_id"},
+    pairs = match_sides(m, {"player_id": "winner_id", "opponent": "loser_id"},
                    {"player_id": "loser_id", "opponent": "winner_id"}, [])
     count = (F.count_distinct("opponent") if rsd is None
              else F.approx_count_distinct("opponent", rsd))
