@@ -49,7 +49,7 @@ def build_mart(ctx: JobContext, name: str) -> DataFrame:
     """Overwrite one mart table and return it as stored."""
     stored = publish_table(mart_plans(ctx)[name], ctx.path("marts", name))
     if name == "matches_over_years":
-        return stored.orderBy(F.asc_nulls_last("match_year"))
+        return stored.orderBy(F.asc_nulls_last("match_year"), F.asc_nulls_last("surface"))
     return stored
 
 

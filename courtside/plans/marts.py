@@ -31,11 +31,11 @@ def dashboard_overview(raw_matches: DataFrame) -> DataFrame:
 
 def matches_over_years(overview: DataFrame) -> DataFrame:
     """Matches per start year and surface, NULL groups kept, years ascending
-    with the NULL year last."""
+    with the NULL year last (then surfaces, NULL last, so the order is stable)."""
     return (overview
             .groupBy(F.year("tourney_date").cast("int").alias("match_year"), "surface")
             .agg(F.count(F.lit(1)).alias("matches"))
-            .orderBy(F.asc_nulls_last("match_year")))
+            .orderBy(F.asc_nulls_last("match_year"), F.asc_nulls_last("surface")))
 
 
 def player_ranking_history(raw_rankings: DataFrame, raw_players: DataFrame) -> DataFrame:
@@ -129,7 +129,7 @@ FROM (SELECT {_DATE.format(c='tourney_date')} AS d, surface FROM raw_matches
       WHERE tourney_id IS NOT NULL AND match_num IS NOT NULL
         AND winner_id IS NOT NULL AND loser_id IS NOT NULL)
 GROUP BY 1, 2
-ORDER BY 1 NULLS LAST
+ORDER BY 1 NULLS LAST, 2 NULLS LAST
 """
 
 PLAYER_RANKING_HISTORY_SQL = f"""

@@ -265,7 +265,7 @@ def _quality_report_sql() -> str:
         "player_ranking_history": marts.PLAYER_RANKING_HISTORY_SQL,
         "player_serve_stats": marts.PLAYER_SERVE_STATS_SQL,
         "dashboard_overview": marts.DASHBOARD_OVERVIEW_SQL,
-        "matches_over_years": marts.MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST", ""),
+        "matches_over_years": marts.MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST, 2 NULLS LAST", ""),
         "player_wins_by_surface": marts.PLAYER_WINS_BY_SURFACE_SQL,
         "stg_live_rankings": STG_LIVE_RANKINGS_SQL,
     }

@@ -214,7 +214,7 @@ def weekly_counts_with_watermark(spark: SparkSession, source_dir: str, work_dir:
 
 
 # Reference SQL (DuckDB dialect) for the final state of two streams.
-MATCHES_BY_YEAR_SURFACE_SQL = MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST", "")
+MATCHES_BY_YEAR_SURFACE_SQL = MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST, 2 NULLS LAST", "")
 
 LATEST_RANK_PER_PLAYER_SQL = f"""
 WITH {RANKING_CTE_SQL},
