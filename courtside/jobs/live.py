@@ -37,13 +37,12 @@ def parse_live_ranking_rows(spark: SparkSession, root: str) -> DataFrame:
     return live.parse_ranking_rows(extract_table_rows(_pages(spark, root)))
 
 
-def _batches(spark: SparkSession, root: str) -> DataFrame:
+def parsed_batches(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """Parsed rows of every page with their fetch time and load date.  Parsing
     runs in Python, so the result is checkpointed once (the session's reliable
     checkpoint folder) before the batch selection, emptiness check and write
     read it again."""
     checkpoint_root(spark)
-    pages = _pages(spark, root)
     parsed = live.parse_ranking_rows(extract_table_rows(pages))
     return live.stamped_batches(parsed, pages).checkpoint(eager=True)
 
@@ -79,25 +78,42 @@ class LiveTable:
         return self.spark.read.schema(LIVE_RANKINGS).parquet(self.path)
 
 
-def live_rankings_daily_scrape(spark: SparkSession, root: str) -> DataFrame:
-    batches = _batches(spark, root)
-    last = live.latest_nonempty_page(batches)
-    final = batches.join(last, "page_id", "left_semi")
-    table = LiveTable(spark, JobContext(spark, root).path("live", "latest"))
-    return table.replace_with(final).select(*live.LIVE_COLUMNS)
+MODES = ("latest", "by_day", "append")
 
 
-def live_rankings_keep_history(spark: SparkSession, root: str) -> DataFrame:
-    batches = _batches(spark, root)
-    last = live.latest_nonempty_page(batches, per_date=True)
+def apply_fetch(spark: SparkSession, pages: DataFrame, table_path: str, mode: str = "latest") -> DataFrame:
+    """Apply fetched pages to the live table at ``table_path`` as if each page's
+    batch were applied in (fetched_at, page_id) order, and return the table.
+
+    ``latest``: a non-empty batch replaces the whole table (the last non-empty
+    page wins); ``by_day``: a non-empty batch replaces its load date (per date
+    the last non-empty page wins); ``append``: every batch is added.  Empty
+    batches change nothing.  The winners are found from one row per page, so the
+    whole fetch is applied in one pass whatever its size.
+    """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
+    batches = parsed_batches(spark, pages)
+    table = LiveTable(spark, table_path)
+    if mode == "append":
+        return table.append(batches).select(*live.LIVE_COLUMNS)
+    last = live.latest_nonempty_page(batches, per_date=(mode == "by_day"))
     final = batches.join(last, "page_id", "left_semi")
-    table = LiveTable(spark, JobContext(spark, root).path("live", "by_day"))
+    if mode == "latest":
+        return table.replace_with(final).select(*live.LIVE_COLUMNS)
     return table.replace_days(final).select(*live.LIVE_COLUMNS)
 
 
+def live_rankings_daily_scrape(spark: SparkSession, root: str) -> DataFrame:
+    return apply_fetch(spark, _pages(spark, root), JobContext(spark, root).path("live", "latest"), "latest")
+
+
+def live_rankings_keep_history(spark: SparkSession, root: str) -> DataFrame:
+    return apply_fetch(spark, _pages(spark, root), JobContext(spark, root).path("live", "by_day"), "by_day")
+
+
 def live_rankings_append_history(spark: SparkSession, root: str) -> DataFrame:
-    table = LiveTable(spark, new_work_dir(spark, "live_append"))
-    return table.append(_batches(spark, root)).select(*live.LIVE_COLUMNS)
+    return apply_fetch(spark, _pages(spark, root), new_work_dir(spark, "live_append"), "append")
 
 
 def live_name_to_player(spark: SparkSession, root: str) -> DataFrame:

@@ -93,3 +93,19 @@ def test_live_tables_equal_replay_in_fetch_order(spark, data_dir, scale):
     assert rows(live.live_rankings_daily_scrape(spark, root)) == Counter(latest)
     assert rows(live.live_rankings_keep_history(spark, root)) == Counter(r for b in by_day.values() for r in b)
     assert rows(live.live_rankings_append_history(spark, root)) == Counter(appended)
+
+
+@pytest.mark.parametrize("mode", ["latest", "by_day", "append"])
+def test_two_fetches_equal_one_pass(spark, data_dir, scratch, mode):
+    from collections import Counter
+
+    from courtside.jobs.live import apply_fetch
+    from courtside.sources.tables import read_table
+
+    pages = read_table(spark, f"{data_dir}/odd", "ranking_pages")
+    ordered = [r.page_id for r in pages.orderBy("fetched_at", "page_id").select("page_id").collect()]
+    first, rest = ordered[: len(ordered) // 2], ordered[len(ordered) // 2:]
+    apply_fetch(spark, pages.where(pages.page_id.isin(first)), f"{scratch}/two", mode)
+    two = apply_fetch(spark, pages.where(pages.page_id.isin(rest)), f"{scratch}/two", mode)
+    one = apply_fetch(spark, pages, f"{scratch}/one", mode)
+    assert Counter(map(tuple, two.collect())) == Counter(map(tuple, one.collect()))
