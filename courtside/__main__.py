@@ -2,6 +2,7 @@
 
     python -m courtside build  ROOT                  # stage, marts, checks, history
     python -m courtside load   LANDING OUT           # CSV landing folder -> raw tables
+    python -m courtside scrape PAGES TABLE [--mode M] # saved pages -> live table
     python -m courtside query  NAME ROOT OUT         # any query of (spark, root)
     python -m courtside list                         # the available query names
 
@@ -49,6 +50,10 @@ def main(argv: list[str] | None = None) -> int:
     ld = sub.add_parser("load")
     ld.add_argument("landing")
     ld.add_argument("out")
+    sc = sub.add_parser("scrape")
+    sc.add_argument("pages")
+    sc.add_argument("table")
+    sc.add_argument("--mode", default="latest", choices=["latest", "by_day", "append"])
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("root")
@@ -65,6 +70,9 @@ def main(argv: list[str] | None = None) -> int:
         transform.build_marts_and_checks(spark, args.root).show(truncate=False)
     elif args.command == "load":
         bulk_load(spark, args.landing, args.out).show(truncate=False)
+    elif args.command == "scrape":
+        pages = spark.read.parquet(args.pages)
+        print(live.apply_fetch(spark, pages, args.table, args.mode).count(), "rows in the live table")
     else:
         _query(args.name)(spark, args.root).write.mode("overwrite").parquet(args.out)
     return 0
