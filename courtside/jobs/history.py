@@ -97,19 +97,22 @@ def history_as_of_date(spark: SparkSession, root: str,
 def ranking_history_versions(ranking_history: DataFrame) -> DataFrame:
     """One version per (player, ranking_date), valid until the player's next
     ranking date.  Among rows of one key the best rank wins, then most points,
-    then the name; NULLs last.  Both windows partition by player only, so the
-    plan shuffles once."""
+    then the name; NULLs last.
+
+    The pick is a grouped minimum of a struct that encodes that order (NULL
+    flags first), so repeated rows are combined map-side however many there
+    are; the window that finds the next date then sees one row per date."""
     h = ranking_history.where(F.col("ranking_date").isNotNull())
-    pick = Window.partitionBy("player").orderBy(
-        "ranking_date", F.asc_nulls_last("rank"), F.desc_nulls_last("points"),
-        F.asc_nulls_last("player_name"))
-    first = (h.withColumn("__prev", F.lag("ranking_date").over(pick))
-              .where(F.col("__prev").isNull() | (F.col("__prev") != F.col("ranking_date")))
-              .drop("__prev"))
+    order = F.struct(F.col("rank").isNull().alias("r0"), F.col("rank").alias("r"),
+                     F.col("points").isNull().alias("p0"), F.negative("points").alias("p"),
+                     F.col("player_name").isNull().alias("n0"), F.col("player_name").alias("n"))
+    best = (h.groupBy("player", "ranking_date").agg(F.min(order).alias("b"))
+            .select("player", "ranking_date", F.col("b.n").alias("player_name"),
+                    F.col("b.r").alias("rank"), (-F.col("b.p")).alias("points")))
     nxt = Window.partitionBy("player").orderBy("ranking_date")
-    return first.select("player", "ranking_date", "player_name", "rank", "points",
-                        F.col("ranking_date").alias("valid_from"),
-                        F.lead("ranking_date").over(nxt).alias("valid_to"))
+    return best.select("player", "ranking_date", "player_name", "rank", "points",
+                       F.col("ranking_date").alias("valid_from"),
+                       F.lead("ranking_date").over(nxt).alias("valid_to"))
 
 
 def player_ranking_history_snapshot(spark: SparkSession, root: str) -> DataFrame:
