@@ -120,3 +120,15 @@ def unique_players(spark: SparkSession, root: str) -> DataFrame:
 def stg_live_rankings(spark: SparkSession, root: str) -> DataFrame:
     ctx = JobContext(spark, root)
     return publish_view(staging.stg_live_rankings(ctx.raw.live), "stg_live_rankings")
+
+
+def stg_raw_matches(spark: SparkSession, root: str) -> DataFrame:
+    return publish_view(staging.stg_raw_matches(JobContext(spark, root).raw.matches), "stg_raw_matches")
+
+
+def stg_raw_players(spark: SparkSession, root: str) -> DataFrame:
+    return publish_view(staging.stg_raw_players(JobContext(spark, root).raw.players), "stg_raw_players")
+
+
+def stg_raw_rankings(spark: SparkSession, root: str) -> DataFrame:
+    return publish_view(staging.stg_raw_rankings(JobContext(spark, root).raw.rankings), "stg_raw_rankings")

@@ -78,3 +78,7 @@ RANKING_CTE_SQL = f"""rr AS (
   SELECT *, {DATE_SQL.format(c='ranking_date')} AS day FROM raw_rankings
   WHERE player IS NOT NULL AND rank IS NOT NULL
     AND {DATE_SQL.format(c='ranking_date')} IS NOT NULL)"""
+
+STG_RAW_MATCHES_SQL = "SELECT * FROM raw_matches WHERE tourney_id IS NOT NULL AND match_num IS NOT NULL"
+STG_RAW_PLAYERS_SQL = "SELECT * FROM raw_players WHERE player_id IS NOT NULL"
+STG_RAW_RANKINGS_SQL = "SELECT * FROM raw_rankings WHERE ranking_date IS NOT NULL AND player IS NOT NULL"
