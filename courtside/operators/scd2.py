@@ -56,6 +56,7 @@ def key_state_schema(history_schema: T.StructType, key: list[str]) -> T.StructTy
     return T.StructType(fields + [T.StructField(c, T.TimestampType()) for c in KEY_STATE])
 
 
+_COMPACTION = "compaction"
 _NULL_KEY = "snapshot source has a NULL key"
 _REPEATED_KEY = "snapshot source repeats a key"
 
@@ -178,33 +179,65 @@ class SnapshotStore:
             T.StructField("commit", T.StringType()), T.StructField("part", T.StringType())])
         self._state_schema = key_state_schema(schema, self.key)
 
+    def _runs(self) -> list[tuple[int, str | None, str]]:
+        """Commits that applied a run (compactions excluded), oldest first."""
+        return [e for e in self.log.entries() if e[1] != _COMPACTION]
+
+    def _last_run(self) -> tuple[int, str | None, str] | None:
+        runs = self._runs()
+        return runs[-1] if runs else None
+
     def applied_runs(self) -> list[str]:
-        return [tag for _, tag, _ in self.log.entries() if tag]
+        return [tag for _, tag, _ in self._runs() if tag]
 
     def _data(self) -> DataFrame:
         return self.spark.read.schema(self._stored).parquet(f"{self.root}/data")
 
+    def _closed(self) -> DataFrame:
+        """Closed versions: the latest compacted base, if any, plus the closed
+        parts of the runs committed after it."""
+        compactions = [e for e in self.log.entries() if e[1] == _COMPACTION]
+        after = compactions[-1][0] if compactions else 0
+        folders = [folder for version, _, folder in self._runs() if version > after]
+        closed = (self._data().where((F.col("part") == "closed") & F.col("commit").isin(folders))
+                  .drop("commit", "part"))
+        if compactions:
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/{compactions[-1][2]}")
+            closed = base.unionByName(closed)
+        return closed
+
     def history(self) -> DataFrame:
-        last = self.log.last()
-        if last is None:
+        if self._last_run() is None:
             return self.spark.createDataFrame([], self.schema)
-        c, part = F.col("commit"), F.col("part")
-        keep = ((part == "closed") & c.isin(self.log.folders())) | ((part == "open") & (c == last[2]))
-        return self._data().where(keep).drop("commit", "part")
+        return self._closed().unionByName(self.open_rows())
 
     def open_rows(self) -> DataFrame:
-        last = self.log.last()
+        last = self._last_run()
         if last is None:
             return self.spark.createDataFrame([], self.schema)
         return (self._data().where((F.col("part") == "open") & (F.col("commit") == last[2]))
                 .drop("commit", "part"))
 
     def key_state(self) -> DataFrame:
-        last = self.log.last()
+        last = self._last_run()
         if last is None:
             return self.spark.createDataFrame([], self._state_schema)
         return self.spark.read.schema(self._state_schema).parquet(f"{self.root}/keys/{last[2]}")
 
+    def compact(self, files: int | None = None) -> None:
+        """Rewrite every committed closed version into one base set (optionally
+        ``files`` files) and commit it; later runs add closed parts after it.
+        The history read afterwards is unchanged; readers that started before
+        the compaction commit keep reading the parts they resolved."""
+        if self._last_run() is None:
+            return
+        folder = attempt_folder(self.log.next_version())
+        closed = self._closed()
+        if files:
+            closed = closed.repartition(files)
+        closed.write.mode("overwrite").parquet(f"{self.root}/base/{folder}")
+        self.log.append(self.log.next_version(), _COMPACTION, folder)
+
     def apply(self, source: DataFrame, key: list[str], updated_at: Column,
               run_ts: dt.datetime, columns: list[str], commit: bool = True,
               unique_keys: bool = False) -> DataFrame:

@@ -148,3 +148,19 @@ def test_documented_run_sequence(spark, scratch):
         store.apply(doubled, ["tourney_id"], F.col("tourney_date").cast("timestamp"), _day(31),
                     OVERVIEW_COLUMNS, unique_keys=True)
     assert Counter(map(tuple, store.history().collect())) == before
+
+
+def test_compaction_keeps_the_history(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    expected = Counter(map(tuple, history.dashboard_overview_snapshot(spark, root).collect()))
+    runs = spark.read.parquet(f"{root}/overview_runs.parquet")
+    times = [r.run_ts for r in runs.select("run_ts").distinct().orderBy("run_ts").collect()]
+    import tempfile
+    store_root = tempfile.mkdtemp(prefix="history-")
+    for i, run_ts in enumerate(times, start=1):
+        history.snapshot_overview(spark, runs.where(F.col("run_ts") == F.lit(run_ts)), store_root, run_ts)
+        if i == 3:
+            history.overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema).compact(files=1)
+    store = history.overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema)
+    assert Counter(map(tuple, store.history().collect())) == expected
+    assert store.applied_runs() == [t.isoformat() for t in times]
