@@ -19,7 +19,7 @@ def _cut(df: DataFrame, iteration: int) -> DataFrame:
     return df.checkpoint(eager=True) if iteration % CHECKPOINT_EVERY == 0 else df
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)``: every node labelled with the smallest node id of
     its connected component.  ``edges`` has columns ``src, dst`` (undirected),
     ``nodes`` a column ``node``.
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int
     pairs = pairs.checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for i in range(1, max_iterations + 1):
+    changed = True
+    while changed:
         la = labels.select(F.col("node").alias("a"), F.col("label").alias("la"))
         lb = labels.select(F.col("node").alias("b"), F.col("label").alias("lb"))
         both = pairs.join(la, "a").join(lb, "b")
@@ -44,11 +45,9 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iterations: int
         new = (new.join(hop, "label", "left")
                .select("node", F.least("label", F.coalesce("hop", "label")).alias("label")))
         new = new.checkpoint(eager=True)
-        changed = (new.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
+        changed = not (new.join(labels.withColumnRenamed("label", "old"), "node")
+                       .where(F.col("label") != F.col("old")).isEmpty())
         labels = new
-        if changed == 0:
-            break
     return labels.select("node", F.col("label").alias("component"))
 
 
