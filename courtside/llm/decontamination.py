@@ -94,7 +94,7 @@ def _has(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``item_id, words, size, keys, pairs`` of items of at least five words."""
+    """``item_id, words, size, keys, pairs, distinct`` of items of at least five words."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, offsets = word_hashes(batch.column("text"))
@@ -103,15 +103,17 @@ def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 if high - low >= LEAST_WORDS:
                     own, size = words[low:high], window_size(high - low)
                     keys = [walk_keys(own, np.zeros(1, np.int64), size, r)[0].astype(np.int64) for r in range(REPETITIONS)]
-                    rows.append({"item_id": item, "words": own.tobytes(), "size": size, "keys": keys, "pairs": _pairs(own)})
+                    rows.append({"item_id": item, "words": own.tobytes(), "size": size, "keys": keys, "pairs": _pairs(own),
+                                 "distinct": len(np.unique(_pairs(own[:size])))})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     item_type = benchmark.schema[id_column].dataType
     schema = pa.schema([("item_id", pa.string() if item_type.simpleString() == "string" else pa.int64()), ("words", pa.binary()),
-                        ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64()))])
+                        ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64())),
+                        ("distinct", pa.int32())])
     kind = "string" if item_type.simpleString() == "string" else "long"
     return benchmark.select(F.col(id_column).cast(kind).alias("item_id"), F.col(text_column).alias("text")).mapInArrow(
-        described, f"item_id {kind}, words binary, size int, keys array<long>, pairs array<long>")
+        described, f"item_id {kind}, words binary, size int, keys array<long>, pairs array<long>, distinct int")
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -126,7 +128,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     repeated documents each is reported."""
     spark = documents.sparkSession
     items = written(_items(benchmark, item_column, item_text_column), "benchmark-items")
-    sizes = sorted(r["size"] for r in items.select("size").distinct().collect())
+    sizes = sorted(tuple(r) for r in items.groupBy("size").agg(F.min("distinct")).collect())
     pairs = _bitmap(items.select(F.explode("pairs").alias("bit")))
     keys = _bitmap(items.select(F.explode("keys").alias("key")).select(F.pmod("key", F.lit(BITS)).alias("bit")))
     filters = spark.sparkContext.broadcast((pairs, keys))
@@ -137,15 +139,17 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
             words, offsets = word_hashes(batch.column("text"))
             if len(words) < LEAST_WORDS:
                 continue
-            known = np.concatenate([[0], np.cumsum(_has(pairs, _pairs(words)))])
+            own = _pairs(words)
+            new = np.concatenate([[True], own[1:] != own[:-1]])
+            known = np.concatenate([[0], np.cumsum(_has(pairs, own) & new)])
             row_end = np.repeat(offsets[1:], np.diff(offsets))
             row_start = np.repeat(offsets[:-1], np.diff(offsets))
             found = []
-            for size in sizes:
-                slack = most_edits(size)
+            for size, distinct in sizes:
                 starts = np.arange(max(0, len(words) - size + 1))
                 # An edit spoils two pairs at most, so windows with fewer known pairs hold no item.
-                enough = known[starts + size - 1] - known[starts] >= size - 1 - 2 * slack
+                # Of a run of one pair only the first counts, which may lie before the window.
+                enough = known[starts + size - 1] - known[starts] >= distinct - 2 * most_edits(size) - 1
                 starts = starts[enough & (starts + size <= row_end[:len(starts)])]
                 for part in range(0, len(starts), WINDOWS):
                     own = starts[part:part + WINDOWS]
