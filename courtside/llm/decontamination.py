@@ -26,6 +26,7 @@ EDITS = 0.2
 RECALL = 0.97
 SAMPLED = 3
 MISMATCH = 0.35
+STEPS = 1.6
 REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - MISMATCH) ** SAMPLED))
 BITS = 1 << 24
 WINDOWS = 1 << 18
@@ -46,10 +47,11 @@ def most_edits(size: int) -> int:
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, repetition: int) -> np.ndarray:
-    """A hash of sampled places of the random walk over each window."""
+    """A hash of sampled places of the random walk over each window.  A walk takes
+    two steps a word on average; places are drawn where it is still under way."""
     chance = np.random.default_rng([size, repetition])
-    places = set(chance.choice(3 * size, SAMPLED, replace=False).tolist())
-    salts = chance.integers(0, 1 << 63, 3 * size, dtype=np.uint64)
+    places = set(chance.choice(int(STEPS * size), SAMPLED, replace=False).tolist())
+    salts = chance.integers(0, 1 << 63, int(STEPS * size), dtype=np.uint64)
     at, end = starts.copy(), starts + size
     keys = np.full(len(starts), size * 1000 + repetition, np.uint64)
     padded = np.append(words, np.uint64(0))
