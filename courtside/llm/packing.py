@@ -19,11 +19,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.llm.tables import count_up_to, written
-from courtside.llm.tokenizing import ChunkIds, tokenizer_of
+from courtside.llm.tokenizing import WordIds, tokenizer_of
 
 ROWS_PER_PART = 250_000
 PIECES = "doc_id long, row long, piece int, start long, length long, ids_crc32 long"
-_chunks: dict[int, ChunkIds] = {}
+_words: dict[int, WordIds] = {}
 
 
 def tokenized_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int = 4096, end_id: int = 1,
@@ -35,8 +35,8 @@ def tokenized_pieces(documents: DataFrame, tokenizer: Broadcast, capacity: int =
     end = end_id.to_bytes(4, "little")
 
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = _chunks.setdefault(hash(tokenizer.value), None) or ChunkIds(tokenizer_of(tokenizer.value))
-        _chunks[hash(tokenizer.value)] = ids_of
+        ids_of = _words.setdefault(hash(tokenizer.value), None) or WordIds(tokenizer_of(tokenizer.value))
+        _words[hash(tokenizer.value)] = ids_of
         for frame in frames:
             made = []
             for doc_id, row, text in zip(frame["doc_id"], frame["row"], frame["text"]):

@@ -13,7 +13,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MOST_REMEMBERED = 600_000
+MOST_REMEMBERED = 1_000_000
+MARKS = ".,;:!?*&%$#|()[]{}\"-+=@/\\^~`"
 _loaded: dict[int, Tokenizer] = {}
 
 
@@ -31,37 +32,40 @@ def tokenizer_of(text: str) -> Tokenizer:
     return _loaded[key]
 
 
-class _Pieces(dict):
-    """Ids of pre-tokens, as little-endian 32-bit integers."""
+def byte_characters() -> list[str]:
+    """How byte-level vocabularies write each byte: printable ones as themselves,
+    the others as the characters from 256 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
-    def __init__(self, model):
-        super().__init__()
-        self.model = model
 
-    def __missing__(self, pretoken: str) -> bytes:
-        if len(self) >= MOST_REMEMBERED:
-            self.clear()
-        ids = self[pretoken] = array("I", [token.id for token in self.model.tokenize(pretoken)]).tobytes()
-        return ids
+class WordIds(dict):
+    """Ids of words for a tokenizer that lowers letters, drops white space and
+    separates letters from marks, as little-endian 32-bit integers.
 
-
-class ChunkIds(dict):
-    """Ids of space-free chunks for a tokenizer that drops white space: its
-    pre-tokens never reach across a space, so a text's ids are its chunks' ids."""
+    Its pre-tokens never reach across a space or from a letter to a mark, so a
+    text's ids are the ids of its words and of the marks that follow them.  Only
+    U+0130 ends in a mark of its own once lowered."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({"": b""})
-        self.tokenizer, self.pieces = tokenizer, _Pieces(tokenizer.model)
-        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-
-    def __missing__(self, chunk: str) -> bytes:
-        if any(token in chunk for token in self.special):
-            return array("I", self.tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
+        self.tokenizer, self.bytes = tokenizer, dict(enumerate(byte_characters()))
+
+    def __missing__(self, word: str) -> bytes:
+        core = word.rstrip(MARKS)
+        if len(core) < len(word) and core[-1:].isalnum() and core[-1] != "\u0130" and "<|" not in word:
+            return self[core] + self[word[len(core):]]
+        if word.isalpha() and max(word) <= "\xff":  # one pre-token; such letters have no other normal form
+            written = word.lower().encode().decode("latin-1").translate(self.bytes)
+            ids = [token.id for token in self.tokenizer.model.tokenize(written)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         if len(self) >= MOST_REMEMBERED:
             self.clear()
-        normal = self.tokenizer.normalizer.normalize_str(chunk)
-        ids = self[chunk] = b"".join([self.pieces[p] for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)])
-        return ids
+            self[""] = b""
+        self[word] = found = array("I", ids).tobytes()
+        return found
 
     def of_text(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
