@@ -175,7 +175,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
             made = [word_edits(np.frombuffer(i, np.uint64), np.frombuffer(t, np.uint64)) for i, t in zip(frame["words"], frame["near"])]
             frame["edits"], frame["last_word"] = [e for e, _ in made], frame["first"] + [end for _, end in made]
             frame["item_words"] = frame["words"].map(len) // 8
-            yield frame.loc[frame["edits"] <= EDITS * frame["item_words"], names]
+            yield frame.loc[frame["edits"] <= EDITS * frame["item_words"], names].astype({"doc_id": object, "item_id": object})
 
     doc_type = documents.schema[id_column].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()

@@ -14,11 +14,12 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from courtside.llm.tables import frequent, written
-from courtside.llm.tokenizing import tokenizer_of
+from courtside.llm.tokenizing import MARKS, as_bytes, tokenizer_of
 
 COMMON = 250_000
 LONGEST_COMMON = 48
@@ -28,7 +29,7 @@ _BREAK = re.compile(r"(?<=\S)(?= \S)")
 
 class PreTokens(dict):
     """Pre-tokens of chunks; a chunk starts at a single space between words, where
-    pre-tokens always break."""
+    pre-tokens always break, as they do between letters and marks."""
 
     def __init__(self, tokenizer):
         super().__init__()
@@ -39,13 +40,44 @@ class PreTokens(dict):
     def __missing__(self, chunk: str) -> list[str]:
         if len(self) >= HELD:
             self.clear()
-        found = []
-        for part in self.split(chunk):
-            found += [part] if part in self.special else [p for p, _ in self.cut(part)] if part else []
+        core = chunk.rstrip(MARKS)
+        word = core.removeprefix(" ")
+        if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
+            found = [core, chunk[len(core):]] if len(core) < len(chunk) else [core]
+        else:
+            found = []
+            for part in self.split(chunk):
+                found += [part] if part in self.special else [part[a:b] for _, (a, b) in self.cut(part)] if part else []
         self[chunk] = found
         return found
 
 
+class Counts(dict):
+    """The sum of a chunk's pieces, or None if a pre-token of it is not among the
+    ``known`` ones."""
+
+    def __init__(self, cut: PreTokens, known: dict[str, int]):
+        super().__init__()
+        self.cut, self.known = cut, known
+
+    def __missing__(self, chunk: str) -> int | None:
+        if len(self) >= HELD:
+            self.clear()
+        found = [self.known.get(token) for token in self.cut[chunk]]
+        self[chunk] = value = None if None in found else sum(found)
+        return value
+
+
+class _Latest:
+    """What a worker process remembers from one task of a job to the next."""
+
+    known: dict[str, int] | None = None
+    counts: Counts | None = None
+
+
+_latest = _Latest()
+
+
 def _vocabulary(documents: DataFrame, tokenizer: Broadcast, text_column: str) -> DataFrame:
     """``token, n, pieces``: every distinct pre-token, its occurrences and pieces."""
 
@@ -67,14 +99,15 @@ def _vocabulary(documents: DataFrame, tokenizer: Broadcast, text_column: str) ->
                     yield counted()
         yield counted()
 
-    def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = tokenizer_of(tokenizer.value)
         special = {token.content for token in tokens.get_added_tokens_decoder().values()}
-        for frame in frames:
-            yield frame.assign(pieces=[1 if t in special else len(tokens.model.tokenize(t)) for t in frame["token"]])
+        for batch in batches:
+            yield batch.append_column("pieces", pa.array([
+                1 if t in special else len(tokens.model.tokenize(as_bytes(t))) for t in batch.column("token").to_pylist()], pa.int64()))
 
     return (documents.select(F.col(text_column).alias("text")).mapInPandas(occurrences, "token string, n long")
-            .groupBy("token").agg(F.sum("n").alias("n")).mapInPandas(pieces, "token string, n long, pieces long"))
+            .groupBy("token").agg(F.sum("n").alias("n")).mapInArrow(pieces, "token string, n long, pieces long"))
 
 
 def _common(vocabulary: DataFrame) -> dict[str, int]:
@@ -92,43 +125,39 @@ def count_tokens(documents: DataFrame, tokenizer: Broadcast, id_column: str = "d
     vocabulary = written(_vocabulary(documents, tokenizer, text_column), "pre-tokens")
     common = documents.sparkSession.sparkContext.broadcast(_common(vocabulary))
 
-    def sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cut, known = PreTokens(tokenizer_of(tokenizer.value)), common.value
-
-        class Counts(dict):
-            """Pieces of a chunk's common pre-tokens, or None if it has others."""
-
-            def __missing__(self, chunk):
-                if len(self) >= HELD:
-                    self.clear()
-                found = [known.get(token) for token in cut[chunk]]
-                self[chunk] = value = None if None in found else sum(found)
-                return value
-
-        counts = Counts()
-        for frame in frames:
-            heads, rests = [], []
-            for text in frame["text"]:
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if _latest.known is not common.value:
+            _latest.known, _latest.counts = common.value, Counts(PreTokens(tokenizer_of(tokenizer.value)), common.value)
+        known, counts = _latest.known, _latest.counts
+        for batch in batches:
+            heads, tokens, numbers, ends = [], [], [], [0]
+            for text in batch.column("text").to_pylist():
                 chunks = _BREAK.split(text or "")
                 found = list(map(counts.__getitem__, chunks))
-                rare = Counter()
+                rare: Counter = Counter()
                 if None in found:
                     for chunk, n in zip(chunks, found):
                         if n is None:
-                            rare.update(cut[chunk])
+                            rare.update(counts.cut[chunk])
                     found = [n for n in found if n is not None]
-                heads.append(sum(found) + sum(n * known[token] for token, n in rare.items() if token in known))
-                rests.append([{"token": token, "n": n} for token, n in rare.items() if token not in known])
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "row": frame["row"], "n_bytes": frame["n_bytes"],
-                                "common": heads, "rare": rests})
+                    found += [rare.pop(token) * known[token] for token in list(rare) if token in known]
+                heads.append(sum(found))
+                tokens += rare
+                numbers += rare.values()
+                ends.append(len(tokens))
+            yield pa.RecordBatch.from_arrays([
+                *(batch.column(name) for name in ("doc_id", "row", "n_bytes")), pa.array(heads, pa.int64()),
+                pa.ListArray.from_arrays(ends, pa.array(tokens, pa.string())),
+                pa.ListArray.from_arrays(ends, pa.array(numbers, pa.int64()))],
+                ["doc_id", "row", "n_bytes", "common", "token", "n"])
 
     id_type = documents.schema[id_column].dataType.simpleString()
     counted = written(documents.select(
         F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
         F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long").alias("n_bytes"), F.col(text_column).alias("text"))
-        .mapInPandas(sums, f"doc_id {id_type}, row long, n_bytes long, common long, rare array<struct<token:string,n:long>>"),
+        .mapInArrow(sums, f"doc_id {id_type}, row long, n_bytes long, common long, token array<string>, n array<long>"),
         "token-sums")
-    rest = (counted.select("row", F.inline("rare")).join(vocabulary.select("token", "pieces"), "token")
+    rest = (counted.select("row", F.inline(F.arrays_zip("token", "n"))).join(vocabulary.select("token", "pieces"), "token")
             .groupBy("row").agg(F.sum(F.col("n") * F.col("pieces")).alias("rest")))
     return counted.select("doc_id", "row", "n_bytes", "common").join(rest, "row", "left").select(
         "doc_id", "n_bytes", (F.col("common") + F.coalesce("rest", F.lit(0))).alias("n_tokens"))

@@ -40,6 +40,14 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
+_WRITTEN = dict(enumerate(byte_characters()))
+
+
+def as_bytes(text: str) -> str:
+    """``text`` as byte-level vocabularies write it."""
+    return text.encode().decode("latin-1").translate(_WRITTEN)
+
+
 class WordIds(dict):
     """Ids of words for a tokenizer that lowers letters, drops white space and
     separates letters from marks, as little-endian 32-bit integers.
@@ -50,21 +58,21 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__({"": b""})
-        self.tokenizer, self.bytes = tokenizer, dict(enumerate(byte_characters()))
+        self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
         core = word.rstrip(MARKS)
-        if len(core) < len(word) and core[-1:].isalnum() and core[-1] != "\u0130" and "<|" not in word:
-            return self[core] + self[word[len(core):]]
-        if word.isalpha() and max(word) <= "\xff":  # one pre-token; such letters have no other normal form
-            written = word.lower().encode().decode("latin-1").translate(self.bytes)
-            ids = [token.id for token in self.tokenizer.model.tokenize(written)]
+        if len(core) < len(word) and core[-1:].isalnum() and core[-1] != "\u0130":
+            found = self[core] + self[word[len(core):]]
+        elif word.isalpha() and (word.isascii() or max(word) <= "\xff"):  # one pre-token; such letters have one normal form
+            written = word.lower() if word.isascii() else as_bytes(word.lower())
+            found = array("I", [token.id for token in self.tokenizer.model.tokenize(written)]).tobytes()
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         if len(self) >= MOST_REMEMBERED:
             self.clear()
             self[""] = b""
-        self[word] = found = array("I", ids).tobytes()
+        self[word] = found
         return found
 
     def of_text(self, text: str | None) -> bytes:
