@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
@@ -81,19 +80,19 @@ _latest = _Latest()
 def _vocabulary(documents: DataFrame, tokenizer: Broadcast, text_column: str) -> DataFrame:
     """``token, n, pieces``: every distinct pre-token, its occurrences and pieces."""
 
-    def occurrences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut, chunks = PreTokens(tokenizer_of(tokenizer.value)), Counter()
 
-        def counted() -> pd.DataFrame:
+        def counted() -> pa.RecordBatch:
             tokens = Counter()
             for chunk, n in chunks.items():
                 for token in cut[chunk]:
                     tokens[token] += n
             chunks.clear()
-            return pd.DataFrame({"token": list(tokens), "n": list(tokens.values())})
+            return pa.RecordBatch.from_arrays([pa.array(tokens.keys(), pa.string()), pa.array(tokens.values(), pa.int64())], ["token", "n"])
 
-        for frame in frames:
-            for text in frame["text"]:
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
                 chunks.update(_BREAK.split(text or ""))
                 if len(chunks) >= HELD:
                     yield counted()
@@ -106,7 +105,7 @@ def _vocabulary(documents: DataFrame, tokenizer: Broadcast, text_column: str) ->
             yield batch.append_column("pieces", pa.array([
                 1 if t in special else len(tokens.model.tokenize(as_bytes(t))) for t in batch.column("token").to_pylist()], pa.int64()))
 
-    return (documents.select(F.col(text_column).alias("text")).mapInPandas(occurrences, "token string, n long")
+    return (documents.select(F.col(text_column).alias("text")).mapInArrow(occurrences, "token string, n long")
             .groupBy("token").agg(F.sum("n").alias("n")).mapInArrow(pieces, "token string, n long, pieces long"))
 
 
