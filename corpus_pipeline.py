@@ -15,9 +15,15 @@ from courtside.llm.tokenizing import broadcast_tokenizer
 from courtside.sources.tables import read_table
 
 
+BROADCAST_IDS = 1_000_000
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those whose id is in ``ids``; null ids stay."""
-    return docs.join(written(ids.select("doc_id").distinct(), "left-out"), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` except those whose id is in ``ids``; null ids stay.  Up to a million
+    ids are sent to the documents; beyond that both sides are shuffled."""
+    ids = written(ids.select("doc_id").where("doc_id is not null").distinct(), "left-out")
+    small = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
