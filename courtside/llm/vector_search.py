@@ -23,7 +23,7 @@ from courtside.llm.tables import written
 SCALE = 64
 TREE = 25_000
 QUERIES = 10_000
-PAGE = 128
+PAGE = 512
 FANOUT = 12
 
 
@@ -38,10 +38,11 @@ class Node:
         if len(rows) <= PAGE:
             self.rows, self.distances = rows, distances
             return
-        pivots = points[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
+        fanout = min(FANOUT, -(-2 * len(rows) // PAGE))  # pages about half full
+        pivots = points[rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]]
         near = ((pivots ** 2).sum(axis=1) - 2 * points[rows] @ pivots.T).argmin(axis=1)
         if np.bincount(near).max() > 0.9 * len(rows):  # mostly copies of one vector: by position instead
-            near = np.arange(len(rows)) * FANOUT // len(rows)
+            near = np.arange(len(rows)) * fanout // len(rows)
         for k in np.unique(near):
             self.children.append(Node(points, norms, rows[near == k], pivots[k], float(np.sqrt(((pivots[k] - pivot) ** 2).sum()))))
 
@@ -55,7 +56,7 @@ def search(root: Node, vectors: np.ndarray, norms: np.ndarray, ids: np.ndarray,
     def bound(norm, distance):
         return (size + norm ** 2 - np.maximum(0.0, distance) ** 2) / 2 + slack
 
-    best_ids, best, least = np.zeros(0, np.int64), np.zeros(0, np.int64), -np.inf
+    best_ids, best, least = np.zeros(0, np.int64), np.zeros(0, vectors.dtype), -np.inf
     count = 0
     queue = [(-np.inf, 0, root, None)]
     while queue and -queue[0][0] >= least:
@@ -114,10 +115,12 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int = 20, id_column: s
             vectors = np.stack(held["vector"].to_numpy()).astype(np.int64)
             ids, own, points = held["vec_id"].to_numpy(), held["row"].to_numpy(), vectors.astype(float)
             norms = np.sqrt((points ** 2).sum(axis=1))
+            if np.abs(points).max(initial=0) ** 2 * vectors.shape[1] < 2 ** 53:
+                vectors = points  # products of such integers are exact as floats, and faster
             root = Node(points, norms, np.arange(len(held)), points[0], 0.0)
             for query_id, row, query in zip(asked["vec_id"], asked["row"], asked["vector"]):
-                near, scores = search(root, vectors, norms, ids, own, np.asarray(query, np.int64), row, k)
-                results.append(pd.DataFrame({"query_id": query_id, "query_row": row, "vec_id": near, "score": scores}))
+                near, scores = search(root, vectors, norms, ids, own, np.asarray(query, vectors.dtype), row, k)
+                results.append(pd.DataFrame({"query_id": query_id, "query_row": row, "vec_id": near, "score": scores.astype(np.int64)}))
         return pd.concat(results) if results else pd.DataFrame({"query_id": [], "query_row": [], "vec_id": [], "score": []})
 
     keys = ["tree", "block", "width"]
