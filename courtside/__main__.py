@@ -68,6 +68,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "build":
         transform.build_marts_and_checks(spark, args.root).show(truncate=False)
+        report = spark.read.parquet(transform.JobContext(spark, args.root).path("quality_report"))
+        failed = report.where("not passed")
+        if not failed.isEmpty():
+            failed.show(truncate=False)
+            return 1
     elif args.command == "load":
         bulk_load(spark, args.landing, args.out).show(truncate=False)
     elif args.command == "scrape":

@@ -127,15 +127,3 @@ def player_ranking_history_snapshot(spark: SparkSession, root: str) -> DataFrame
     if not duplicate_keys(staged, ["player", "ranking_date"]).isEmpty():
         raise DuplicateKeyError("player_ranking_history_snapshot: (player, ranking_date) repeats")
     return table.commit(folder, tag="ranking_history")
-
-
-# Reference SQL (DuckDB dialect) for the ranking history versions.
-PLAYER_RANKING_HISTORY_SNAPSHOT_SQL = f"""
-WITH h AS ({marts.PLAYER_RANKING_HISTORY_SQL}),
-k AS (SELECT *, row_number() OVER (PARTITION BY player, ranking_date
-        ORDER BY rank ASC NULLS LAST, points DESC NULLS LAST, player_name ASC NULLS LAST) AS rn
-      FROM h WHERE ranking_date IS NOT NULL)
-SELECT player, ranking_date, player_name, rank, points, ranking_date AS valid_from,
-       lead(ranking_date) OVER (PARTITION BY player ORDER BY ranking_date) AS valid_to
-FROM k WHERE rn = 1
-"""

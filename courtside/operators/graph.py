@@ -10,6 +10,8 @@ executor never replays the whole iteration history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, functions as F
 
 CHECKPOINT_EVERY = 4
@@ -52,7 +54,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-10, max_iterations: int = 1000) -> DataFrame:
+             tolerance: float = 1e-10) -> DataFrame:
     """``(node, score)``: PageRank on weighted directed edges ``src, dst, weight``.
 
     p(v) = (1-d)/N + d * (sum_u p(u) w(u,v) / W(u) + sum over nodes without
@@ -85,9 +87,9 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
                     F.coalesce("inflow", F.lit(0.0)) + sink_mass / F.lit(n))).alias("score"),
                         "previous"))
 
-    for i in range(1, max_iterations + 1):
+    for i in count(1):
         ranks = step(ranks.select("node", "score")).checkpoint(eager=True)
-        if i % CHECKPOINT_EVERY == 0 or i == max_iterations:
+        if i % CHECKPOINT_EVERY == 0:
             delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
             if delta is not None and delta < tolerance:
                 break

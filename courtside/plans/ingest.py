@@ -27,6 +27,9 @@ CSV_OPTIONS = {
 _INTEGER_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
 
 
+_NUMBER_TEXT = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
 def _to_integer(s: Column) -> Column:
     rounded = F.round(s.try_cast("decimal(38,18)"), 0)
     return F.when(s.rlike(_INTEGER_TEXT), rounded.try_cast("bigint"))
@@ -41,7 +44,7 @@ def _convert(s: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.LongType):
         return _to_integer(s)
     if isinstance(dtype, T.DoubleType):
-        return s.try_cast("double")
+        return F.when(s.rlike(_NUMBER_TEXT), s.try_cast("double"))
     if isinstance(dtype, T.DateType):
         return _to_date(s)
     return s

@@ -110,56 +110,7 @@ def unique_players(overview: DataFrame) -> DataFrame:
 MART_COLUMNS = {"dashboard_overview": OVERVIEW_COLUMNS}
 
 
-# Reference SQL (DuckDB dialect) stating each mart's result over the raw tables;
-# the tests compare the plans above with it.
-_DATE = ("CASE WHEN {c} BETWEEN 10000101 AND 99991231 "
-         "THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END")
-
-DASHBOARD_OVERVIEW_SQL = f"""
-SELECT tourney_id, tourney_name, surface, {_DATE.format(c='tourney_date')} AS tourney_date,
-       winner_id, loser_id, minutes
-FROM raw_matches
-WHERE tourney_id IS NOT NULL AND match_num IS NOT NULL
-  AND winner_id IS NOT NULL AND loser_id IS NOT NULL
-"""
-
-MATCHES_OVER_YEARS_SQL = f"""
-SELECT CAST(year(d) AS INTEGER) AS match_year, surface, count(*) AS matches
-FROM (SELECT {_DATE.format(c='tourney_date')} AS d, surface FROM raw_matches
-      WHERE tourney_id IS NOT NULL AND match_num IS NOT NULL
-        AND winner_id IS NOT NULL AND loser_id IS NOT NULL)
-GROUP BY 1, 2
-ORDER BY 1 NULLS LAST, 2 NULLS LAST
-"""
-
-PLAYER_RANKING_HISTORY_SQL = f"""
-SELECT {_DATE.format(c='r.ranking_date')} AS ranking_date, r.player,
-       p.name_first || ' ' || p.name_last AS player_name, r.rank, r.points
-FROM raw_rankings r JOIN raw_players p ON r.player = p.player_id
-WHERE r.ranking_date IS NOT NULL AND r.player IS NOT NULL
-"""
-
-PLAYER_SERVE_STATS_SQL = """
-SELECT p.player_id, p.name_first, p.name_last, p.name_first || ' ' || p.name_last AS full_name,
-       count(*) AS matches_won, avg(m.w_ace) AS avg_aces, avg(m.w_df) AS avg_double_faults,
-       avg(m.w_1stIn / nullif(m.w_svpt, 0)) AS first_serve_in_pct,
-       avg(m.w_1stWon / nullif(m.w_1stIn, 0)) AS first_serve_win_pct,
-       avg(m.w_2ndWon / nullif(m.w_svpt - m.w_1stIn, 0)) AS second_serve_win_pct
-FROM raw_matches m JOIN raw_players p ON m.winner_id = p.player_id
-WHERE m.tourney_id IS NOT NULL AND m.match_num IS NOT NULL
-  AND m.winner_id IS NOT NULL AND m.w_svpt > 0
-GROUP BY p.player_id, p.name_first, p.name_last
-"""
-
-PLAYER_WINS_BY_SURFACE_SQL = """
-SELECT p.player_id, p.name_first, p.name_last, p.name_first || ' ' || p.name_last AS full_name,
-       m.surface, count(*) AS wins
-FROM raw_matches m JOIN raw_players p ON m.winner_id = p.player_id
-WHERE m.tourney_id IS NOT NULL AND m.match_num IS NOT NULL
-  AND m.winner_id IS NOT NULL AND m.surface IS NOT NULL
-GROUP BY p.player_id, p.name_first, p.name_last, m.surface
-"""
-
+# Reference SQL (DuckDB dialect); the tests compare the plan above with it.
 UNIQUE_PLAYERS_SQL = """
 SELECT DISTINCT player_id FROM (
   SELECT winner_id AS player_id FROM raw_matches

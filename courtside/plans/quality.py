@@ -256,24 +256,3 @@ WITH h AS (
 SELECT player, ranking_date, count(*) AS n FROM h WHERE ranking_date IS NOT NULL
 GROUP BY player, ranking_date HAVING count(*) > 1
 """
-
-
-def _quality_report_sql() -> str:
-    from courtside.plans import marts
-    from courtside.plans.staging import STG_LIVE_RANKINGS_SQL
-    models = {
-        "player_ranking_history": marts.PLAYER_RANKING_HISTORY_SQL,
-        "player_serve_stats": marts.PLAYER_SERVE_STATS_SQL,
-        "dashboard_overview": marts.DASHBOARD_OVERVIEW_SQL,
-        "matches_over_years": marts.MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST, 2 NULLS LAST", ""),
-        "player_wins_by_surface": marts.PLAYER_WINS_BY_SURFACE_SQL,
-        "stg_live_rankings": STG_LIVE_RANKINGS_SQL,
-    }
-    parts = [f"SELECT '{m}' AS model, '{c}' AS \"column\", "
-             f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS failures, "
-             f"count(*) FILTER (WHERE \"{c}\" IS NULL) = 0 AS passed FROM ({models[m]})"
-             for m, c in ASSERTIONS]
-    return "\nUNION ALL\n".join(parts)
-
-
-QUALITY_REPORT_SQL = _quality_report_sql()

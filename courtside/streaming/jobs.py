@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from courtside.functions import midnight_utc, utc_date
 from courtside.jobs.history import overview_store
 from courtside.plans import live
-from courtside.plans.marts import MATCHES_OVER_YEARS_SQL
 from courtside.plans.staging import RANKING_CTE_SQL, overview_rows, ranking_rows
 from courtside.schemas import OVERVIEW_COLUMNS, RAW_MATCHES, RAW_RANKINGS
 from courtside.sources.pages import extract_table_rows
@@ -213,9 +212,7 @@ def weekly_counts_with_watermark(spark: SparkSession, source_dir: str, work_dir:
     return spark.read.schema("week_start date, week_end date, matches bigint").parquet(f"{work_dir}/weeks")
 
 
-# Reference SQL (DuckDB dialect) for the final state of two streams.
-MATCHES_BY_YEAR_SURFACE_SQL = MATCHES_OVER_YEARS_SQL.replace("ORDER BY 1 NULLS LAST, 2 NULLS LAST", "")
-
+# Reference SQL (DuckDB dialect) for the final state of the rank stream.
 LATEST_RANK_PER_PLAYER_SQL = f"""
 WITH {RANKING_CTE_SQL},
 last AS (SELECT player, max(day) AS day FROM rr GROUP BY player),
