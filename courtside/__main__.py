@@ -15,10 +15,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from courtside.jobs import analytics, graph, history, live, models, transform
-from courtside.jobs.ingest import bulk_load
+from courtside.jobs import analytics, graph, history, ingest, live, models, transform
+from courtside.streaming import queries as streams
 
-_MODULES = [transform, analytics, history, live, graph, models]
+_MODULES = [transform, analytics, history, ingest, live, graph, models, streams]
 
 
 def _query(name: str):
@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
             failed.show(truncate=False)
             return 1
     elif args.command == "load":
-        bulk_load(spark, args.landing, args.out).show(truncate=False)
+        ingest.load_folder(spark, args.landing, args.out).show(truncate=False)
     elif args.command == "scrape":
         pages = spark.read.parquet(args.pages)
         print(live.apply_fetch(spark, pages, args.table, args.mode).count(), "rows in the live table")

@@ -151,6 +151,10 @@ def duplicate_ranking_keys(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_ranking_keys(raw.rankings, raw.players)
 
 
+def seed_performance(spark: SparkSession, root: str) -> DataFrame:
+    return tournaments.seed_performance(JobContext(spark, root).raw.matches)
+
+
 # Careers
 def player_career_summary(spark: SparkSession, root: str) -> DataFrame:
     raw = JobContext(spark, root).raw

@@ -17,10 +17,15 @@ class JobContext:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark, self.root = spark, root.rstrip("/")
         self.raw = RawTables(spark, self.root)
-        if warehouse is None:
+        self._warehouse = warehouse
+
+    @property
+    def warehouse(self) -> str:
+        """Resolved on first use, so jobs that only read need no shared folder."""
+        if self._warehouse is None:
             digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-            warehouse = f"{checkpoint_root(spark)}/courtside/warehouse/{digest}"
-        self.warehouse = warehouse.rstrip("/")
+            self._warehouse = f"{checkpoint_root(self.spark)}/courtside/warehouse/{digest}"
+        return self._warehouse.rstrip("/")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.warehouse, *parts])

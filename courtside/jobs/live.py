@@ -7,7 +7,7 @@ pass and equal to applying the batches one by one in fetch order:
   ends as the last non-empty batch; it is replaced by committed versions, so a
   failed write never leaves it empty;
 * ``keep_history``: the table is partitioned by load date and a non-empty batch
-  replaces its own date, so each date ends as its last non-empty batch;
+  replaces its own date in one commit, so each date ends as its last non-empty batch;
 * ``append_history``: every batch is appended.
 """
 
@@ -20,8 +20,7 @@ from courtside.plans import live
 from courtside.schemas import LIVE_RANKINGS
 from courtside.session import checkpoint_root, new_work_dir
 from courtside.sources.pages import extract_table_rows
-from courtside.sources.sinks import (VersionedTable, append_rows, ensure_table,
-                                     replace_partitions)
+from courtside.sources.sinks import DatedTable, VersionedTable, append_rows, ensure_table
 from courtside.sources.tables import read_table
 
 
@@ -65,12 +64,11 @@ class LiveTable:
         return table.read(LIVE_RANKINGS)
 
     def replace_days(self, batch: DataFrame) -> DataFrame:
-        """Replace the rows of each load date present in a batch; other dates stay."""
-        ensure_table(self.spark, self.path, LIVE_RANKINGS, ["scraped_at"])
-        batch = batch.select(*live.LIVE_COLUMNS)
-        if not batch.isEmpty():
-            replace_partitions(batch, self.path, "scraped_at")
-        return self.spark.read.schema(LIVE_RANKINGS).parquet(self.path)
+        """Replace the rows of each load date present in a batch, in one commit;
+        other dates stay."""
+        table = DatedTable(self.spark, self.path, LIVE_RANKINGS, "scraped_at")
+        table.replace(batch)
+        return table.read()
 
     def append(self, batch: DataFrame) -> DataFrame:
         ensure_table(self.spark, self.path, LIVE_RANKINGS, ["scraped_at"])
@@ -105,11 +103,11 @@ def apply_fetch(spark: SparkSession, pages: DataFrame, table_path: str, mode: st
 
 
 def live_rankings_daily_scrape(spark: SparkSession, root: str) -> DataFrame:
-    return apply_fetch(spark, _pages(spark, root), JobContext(spark, root).path("live", "latest"), "latest")
+    return apply_fetch(spark, _pages(spark, root), new_work_dir(spark, "live_latest"), "latest")
 
 
 def live_rankings_keep_history(spark: SparkSession, root: str) -> DataFrame:
-    return apply_fetch(spark, _pages(spark, root), JobContext(spark, root).path("live", "by_day"), "by_day")
+    return apply_fetch(spark, _pages(spark, root), new_work_dir(spark, "live_by_day"), "by_day")
 
 
 def live_rankings_append_history(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Expected match minutes from format, surface, level and round.
 
 A linear model over one-hot encoded categories (Spark ML), trained on seasons
-up to ``last_train_year`` and used to estimate later matches, for scheduling.
+up to ``last_train_year`` and used to estimate all other matches, for scheduling:
+later ones and those without a recorded duration.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ CATEGORICAL = ["best_of_s", "surface", "tourney_level", "round"]
 
 def duration_rows(raw_matches: DataFrame) -> DataFrame:
     return (overview_rows(raw_matches)
-            .where(F.col("minutes").isNotNull() & F.col("match_year").isNotNull())
             .select("tourney_id", "match_num", "best_of", F.col("best_of").cast("string").alias("best_of_s"),
                     "surface", "tourney_level", "round", "minutes", "match_year"))
 
@@ -36,8 +36,9 @@ def pipeline(reg: float = 0.01) -> Pipeline:
 
 def train_and_score(raw_matches: DataFrame, last_train_year: int = LAST_TRAIN_YEAR) -> DataFrame:
     rows = duration_rows(raw_matches).withColumn("minutes", F.col("minutes").cast("double"))
-    fitted = pipeline().fit(rows.where(F.col("match_year") <= last_train_year))
-    scored = fitted.transform(rows.where(F.col("match_year") > last_train_year))
+    known = F.col("minutes").isNotNull() & F.coalesce(F.col("match_year") <= last_train_year, F.lit(False))
+    fitted = pipeline().fit(rows.where(known))
+    scored = fitted.transform(rows.where(~known))
     return scored.select("tourney_id", "match_num", "best_of", "surface", "tourney_level", "round",
                          F.col("minutes").cast("bigint").alias("minutes"), "predicted_minutes")
 

@@ -41,9 +41,12 @@ def history_schema(source_schema: T.StructType) -> T.StructType:
     ])
 
 
-def _scd_id(columns: list[str]) -> Column:
-    """Deterministic row id: a hash of the row, its update time and start."""
-    return F.sha2(F.to_json(F.struct(*columns, "updated_at", "valid_from")), 256)
+def _scd_id(columns: list[str], run: Column) -> Column:
+    """Deterministic row id: a hash of the row, its update time, its start and the
+    run that opened it.  A key dated in the future can leave and come back with the
+    same start, so the run is part of the id."""
+    opened_by = F.unix_micros(run).alias("opened_by")
+    return F.sha2(F.to_json(F.struct(*columns, "updated_at", "valid_from", opened_by)), 256)
 
 
 KEY_STATE = ["cur_updated_at", "cur_valid_from", "last_valid_to"]
@@ -122,7 +125,7 @@ def versions(decisions: DataFrame, open_rows: DataFrame, source: DataFrame, key:
                 .select(*columns, F.col("__new_upd").alias("updated_at"),
                         F.col("__opened_from").alias("valid_from"),
                         F.lit(None).cast("timestamp").alias("valid_to"))
-                .withColumn("scd_id", _scd_id(columns)))
+                .withColumn("scd_id", _scd_id(columns, run)))
     ending = decisions.where(act.isin("replace", "close")).select(*key, "__action", "__new_upd")
     closes_row = (F.when(act == "replace", F.greatest("__new_upd", "valid_from"))
                   .when(act == "close", F.greatest(run, "valid_from")))

@@ -37,19 +37,23 @@ def player_career_summary(overview: DataFrame, raw_matches: DataFrame,
                     F.coalesce("weeks", F.lit(0)).cast("bigint").alias("weeks_at_number_one")))
 
 
-def surface_specialists(overview: DataFrame, min_matches: int = 10, margin: float = 0.1) -> DataFrame:
+def surface_specialists(overview: DataFrame, min_matches: int = 10, margin_percent: int = 10) -> DataFrame:
     """Players whose win rate on a surface beats their overall win rate by at
-    least ``margin``, counting surfaces with at least ``min_matches`` matches."""
+    least ``margin_percent`` points, counting surfaces with at least ``min_matches``
+    matches.  The margin is compared in whole numbers, so an edge of exactly that
+    size counts."""
     sides = match_sides(overview, {"player_id": "winner_id"}, {"player_id": "loser_id"}, ["surface"])
     per_surface = (sides.where(F.col("surface").isNotNull()).groupBy("player_id", "surface")
                    .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("won")).alias("wins")))
     overall = (sides.groupBy("player_id")
-               .agg(safe_ratio(F.count_if(F.col("won")), F.count(F.lit(1))).alias("overall_win_rate")))
+               .agg(F.count(F.lit(1)).alias("all_matches"), F.count_if(F.col("won")).alias("all_wins")))
+    n, wins, all_n, all_wins = (F.col(c).cast("decimal(18,0)") for c in ("matches", "wins", "all_matches", "all_wins"))
     return (per_surface.where(F.col("matches") >= min_matches)
             .join(overall, "player_id")
+            .where((wins * all_n - all_wins * n) * 100 >= n * all_n * margin_percent)
             .withColumn("win_rate", safe_ratio("wins", "matches"))
+            .withColumn("overall_win_rate", safe_ratio("all_wins", "all_matches"))
             .withColumn("edge", F.col("win_rate") - F.col("overall_win_rate"))
-            .where(F.col("edge") >= margin)
             .select("player_id", "surface", "matches", "win_rate", "overall_win_rate", "edge"))
 
 
@@ -78,11 +82,12 @@ s AS (SELECT winner_id AS player_id, surface, 1 AS w FROM ov
       UNION ALL SELECT loser_id, surface, 0 FROM ov),
 ps AS (SELECT player_id, surface, count(*) AS matches, sum(w) AS wins FROM s
        WHERE surface IS NOT NULL GROUP BY player_id, surface),
-al AS (SELECT player_id, sum(w) / count(*) AS overall_win_rate FROM s GROUP BY player_id)
+al AS (SELECT player_id, sum(w) AS all_wins, count(*) AS all_matches, sum(w) / count(*) AS overall_win_rate
+       FROM s GROUP BY player_id)
 SELECT ps.player_id, ps.surface, ps.matches, ps.wins / ps.matches AS win_rate, al.overall_win_rate,
        ps.wins / ps.matches - al.overall_win_rate AS edge
 FROM ps JOIN al USING (player_id)
-WHERE ps.matches >= 10 AND ps.wins / ps.matches - al.overall_win_rate >= 0.1
+WHERE ps.matches >= 10 AND 10 * (ps.wins * all_matches - all_wins * ps.matches) >= ps.matches * all_matches
 """
 
 

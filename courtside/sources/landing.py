@@ -12,6 +12,8 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from courtside.sources.tables import file_system
+
 # File name patterns selecting each raw table's files; a pattern must match the
 # entire path.  Yearly match files, player files and decade ranking files.
 DATASET_PATTERNS = {
@@ -22,7 +24,7 @@ DATASET_PATTERNS = {
 
 
 def _full_match(column, pattern: str):
-    return column.rlike(f"^(?:{pattern})$")
+    return column.rlike(rf"\A(?:{pattern})\z")
 
 
 def relative_path(file_path, root: str):
@@ -33,11 +35,15 @@ def relative_path(file_path, root: str):
 
 
 def list_source_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root`` (recursively) with its length in bytes.  Only
-    the listing is used: the content column is never selected, so not read."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load(root).select("path", "length"))
-    return files.select(relative_path(F.col("path"), root).alias("path"), "length")
+    """Every file under ``root`` (recursively) with its length in bytes, empty and
+    hidden ones included.  Asks the file system for its listing; reads no file."""
+    fs, folder = file_system(spark, root)
+    prefix = len(fs.makeQualified(folder).toUri().getPath().rstrip("/")) + 1
+    listing, files = fs.listFiles(folder, True), []
+    while listing.hasNext():
+        status = listing.next()
+        files.append((status.getPath().toUri().getPath()[prefix:], status.getLen()))
+    return spark.createDataFrame(files, "path string, length bigint")
 
 
 def dataset_of(path) -> "F.Column":

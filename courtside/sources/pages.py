@@ -21,57 +21,58 @@ ROWS_SCHEMA = "page_id bigint, row_no int, cells array<string>"
 
 class _RankingTableParser(HTMLParser):
     """Collects the rows of the first ``<table>`` whose class has the token
-    ``table_class``.  Script and style contents are raw text to the parser, so
-    table markup inside a script never counts.  Every ``tr`` inside the table is
-    a row (nested ones included) and a cell's text includes nested tags."""
+    ``table_class``.  Every ``tr`` inside it is a row, also those of tables within a
+    cell.  A row holds all cells inside it, and a cell all text inside it, so an
+    inner table's text counts for the outer cell too.  Script and style contents
+    are never text or markup."""
 
     def __init__(self, table_class: str):
         super().__init__(convert_charrefs=True)
         self.table_class = table_class
-        self.depth = 0            # table nesting inside the ranking table
-        self.done = False
-        self.rows: list[list[str]] = []
-        self.open_cells: list[list[str]] = []
-
-    def _close_cells(self):
-        for parts in self.open_cells:
-            self.rows[-1].append("".join(parts))
-        self.open_cells = []
+        self.done = self.in_script = False
+        self.rows: list[list[list[str]]] = []
+        # The open row and open cell of each open table, outermost first.
+        self.open: list[dict[str, list | None]] = []
 
     def handle_starttag(self, tag, attrs):
         if self.done:
             return
-        if tag == "table":
-            if self.depth == 0:
-                classes = (dict(attrs).get("class") or "").split()
-                if self.table_class not in classes:
-                    return
-            self.depth += 1
-        elif self.depth == 0:
-            return
-        elif tag == "tr":
-            if self.rows:
-                self._close_cells()
+        if tag in ("script", "style"):
+            self.in_script = True
+        elif tag == "table":
+            if self.open or self.table_class in (dict(attrs).get("class") or "").split():
+                self.open.append({"row": None, "cell": None})
+        elif self.open and tag == "tr":
             self.rows.append([])
-        elif tag == "td" and self.rows:
-            self._close_cells()
-            self.open_cells.append([])
+            self.open[-1] = {"row": self.rows[-1], "cell": None}
+        elif self.open and tag == "th":
+            self.open[-1]["cell"] = None
+        elif self.open and tag == "td":
+            cell: list[str] = []
+            self.open[-1]["cell"] = cell
+            for table in self.open:
+                if table["row"] is not None:
+                    table["row"].append(cell)
 
     def handle_endtag(self, tag):
-        if self.done or self.depth == 0:
+        if tag in ("script", "style"):
+            self.in_script = False
+        elif self.done or not self.open:
             return
-        if tag == "table":
-            self.depth -= 1
-            if self.depth == 0:
-                if self.rows:
-                    self._close_cells()
-                self.done = True
-        elif tag in ("td", "tr") and self.rows:
-            self._close_cells()
+        elif tag == "table":
+            self.open.pop()
+            self.done = not self.open
+        elif tag in ("td", "th"):
+            self.open[-1]["cell"] = None
+        elif tag == "tr":
+            self.open[-1] = {"row": None, "cell": None}
 
     def handle_data(self, data):
-        if self.depth and self.open_cells:
-            self.open_cells[-1].append(data)
+        if self.in_script:
+            return
+        for table in self.open:
+            if table["cell"] is not None:
+                table["cell"].append(data)
 
 
 def table_rows(html: str | None, table_class: str = TABLE_CLASS) -> list[list[str]]:
@@ -81,9 +82,7 @@ def table_rows(html: str | None, table_class: str = TABLE_CLASS) -> list[list[st
     parser = _RankingTableParser(table_class)
     parser.feed(html)
     parser.close()
-    if parser.depth and parser.rows:
-        parser._close_cells()
-    return parser.rows
+    return [["".join(cell) for cell in row] for row in parser.rows]
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
+from courtside.sources.tables import file_system
+
 
 def publish_table(df: DataFrame, path: str) -> DataFrame:
     """Rebuild a table from a query (full overwrite) and return it as stored."""
@@ -45,18 +47,6 @@ def clear_table(spark: SparkSession, path: str) -> None:
     reset_table(spark, path, schema)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
-    """Replace exactly the ``column`` partitions present in ``df``; others stay.
-
-    Uses dynamic partition overwrite, so writing the same batch twice leaves one
-    copy, and an empty ``df`` would change nothing (callers skip it anyway).
-    """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(column)
-       .parquet(path))
-
-
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("append")
     if partition_by:
@@ -66,12 +56,15 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    fs, hadoop_path = file_system(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("tag", T.StringType(), True),
@@ -134,6 +127,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self.log = CommitLog(spark, f"{self.root}/commits")
+        self._written: list[str] = []
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         last = self.log.last()
@@ -157,4 +151,66 @@ class VersionedTable:
 
     def write(self, df: DataFrame, tag: str | None = None, commit: bool = True) -> DataFrame:
         folder, staged = self.stage(df)
+        self._written.append(folder)
         return self.commit(folder, tag) if commit else staged
+
+    def drop_superseded(self) -> None:
+        """Delete the versions that this object wrote, except for the last two: a
+        reader may still be at the one before the current."""
+        while len(self._written) > 2:
+            _remove_folder(self.spark, f"{self.root}/{self._written.pop(0)}")
+
+
+class DatedTable:
+    """A table partitioned by a date column, where one commit replaces every date
+    of a batch and leaves the others alone.
+
+    A batch goes to ``<root>/data/commit=<attempt>/<column>=<date>``; then one row
+    in the commit log names its dates.  Each date is read from the last commit
+    that names it, so a run that dies before its commit changes nothing."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, column: str):
+        self.spark, self.root, self.schema, self.column = spark, root.rstrip("/"), schema, column
+        self.log = CommitLog(spark, f"{self.root}/commits")
+        self._written: set[str] = set()
+        self._superseded: list[str] = []
+
+    def _current(self) -> dict[str, str]:
+        """The folder of each date's rows (one entry per date)."""
+        folders = {}
+        for _, dates, commit in self.log.entries():
+            for date in (dates or "").split(","):
+                folders[date] = f"{self.root}/data/commit={commit}/{self.column}={date}"
+        return folders
+
+    def read(self) -> DataFrame:
+        folders = self._current().values()
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
+                .parquet(*folders).select(*self.schema.fieldNames()))
+
+    def replace(self, batch: DataFrame, commit: bool = True) -> None:
+        """Replace the dates present in ``batch``; an empty batch changes nothing.
+        ``commit=False`` stops after writing the rows, as a job killed before its
+        commit would."""
+        version = self.log.next_version()
+        attempt = attempt_folder(version)
+        folder = f"{self.root}/data/commit={attempt}"
+        batch.select(*self.schema.fieldNames()).write.partitionBy(self.column).parquet(folder)
+        stored = self.spark.read.schema(self.schema).parquet(folder).select(self.column).distinct()
+        dates = sorted("__HIVE_DEFAULT_PARTITION__" if r[0] is None else str(r[0]) for r in stored.collect())
+        if not commit or not dates:
+            return
+        before = self._current()
+        self.log.append(version, ",".join(dates), attempt)
+        self._drop_superseded([before[d] for d in dates if d in before])
+        self._written.update(f"{folder}/{self.column}={d}" for d in dates)
+
+    def _drop_superseded(self, replaced: list[str]) -> None:
+        """Delete copies of dates that this object wrote and the commit before the
+        last one replaced; later ones may still have readers."""
+        for folder in self._superseded:
+            _remove_folder(self.spark, folder)
+        self._superseded = [f for f in replaced if f in self._written]
+        self._written.difference_update(replaced)

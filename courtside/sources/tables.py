@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as it takes it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 class RawTables:
     """The four raw tables of one root, read lazily."""
 

@@ -8,20 +8,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from courtside.functions import midnight_utc, utc_date
 from courtside.jobs.history import overview_store
+from courtside.jobs.live import parsed_batches
 from courtside.plans import live
 from courtside.plans.staging import RANKING_CTE_SQL, overview_rows, ranking_rows
 from courtside.schemas import OVERVIEW_COLUMNS, RAW_MATCHES, RAW_RANKINGS
-from courtside.sources.pages import extract_table_rows
-from courtside.sources.sinks import path_exists, replace_partitions
+from courtside.sources.sinks import DatedTable, path_exists
+from courtside.sources.tables import file_system
 from courtside.streaming.sinks import KeyedTable
 
 
-def _stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+def _stream(spark: SparkSession, source: str, schema: T.StructType,
             files_per_batch: int | None) -> DataFrame:
+    """Rows of the files that arrive in the folder ``source``.  A table stored as
+    one Parquet file is a stream of that file."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    fs, path = file_system(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.parquet(source)
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -91,30 +97,19 @@ class LiveDayUpserter:
     holds a later page for that date.  Replaying a batch changes nothing."""
 
     def __init__(self, spark: SparkSession, table_dir: str):
-        self.spark, self.table_dir = spark, table_dir
-
-    def _stored_marks(self) -> dict:
-        if not path_exists(self.spark, self.table_dir):
-            return {}
-        stored = self.spark.read.schema(LIVE_BY_DAY).parquet(self.table_dir)
-        marks = stored.groupBy("scraped_at").agg(F.max(F.struct("page_fetched_at", "page_id")).alias("m"))
-        return {r.scraped_at: (r.m.page_fetched_at, r.m.page_id) for r in marks.collect()}
+        self.spark = spark
+        self.table = DatedTable(spark, table_dir, LIVE_BY_DAY, "scraped_at")
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
-        parsed = live.parse_ranking_rows(extract_table_rows(pages))
-        batches = live.stamped_batches(parsed, pages)
+        batches = parsed_batches(self.spark, pages)
         latest = live.latest_nonempty_page(batches, per_date=True)
-        candidates = (batches.join(latest, "page_id", "left_semi")
-                      .select("scraped_at", "fetched_at", "page_id").distinct().collect())
-        stored = self._stored_marks()
-        winners = [r.page_id for r in candidates
-                   if r.scraped_at not in stored or (r.fetched_at, r.page_id) > stored[r.scraped_at]]
-        if not winners:
-            return
-        rows = (batches.where(F.col("page_id").isin(winners))
-                .select("rk", "name", "points", "age", F.col("fetched_at").alias("page_fetched_at"),
-                        "page_id", "scraped_at"))
-        replace_partitions(rows, self.table_dir, "scraped_at")
+        stored = (self.table.read().groupBy(F.col("scraped_at").alias("day"))
+                  .agg(F.max(F.struct("page_fetched_at", "page_id")).alias("mark")))
+        page = F.struct(F.col("fetched_at").alias("page_fetched_at"), "page_id")
+        rows = (batches.join(latest, "page_id", "left_semi")
+                .join(stored, F.col("scraped_at") == F.col("day"), "left")
+                .where(F.col("mark").isNull() | (page > F.col("mark"))))
+        self.table.replace(rows.withColumnRenamed("fetched_at", "page_fetched_at"))
 
 
 def live_rank_upsert(spark: SparkSession, source_dir: str, work_dir: str,
@@ -122,9 +117,7 @@ def live_rank_upsert(spark: SparkSession, source_dir: str, work_dir: str,
     pages = _stream(spark, source_dir, PAGES, files_per_batch)
     handler = LiveDayUpserter(spark, f"{work_dir}/table")
     _run(pages.writeStream.foreachBatch(handler), f"{work_dir}/checkpoint")
-    if not path_exists(spark, f"{work_dir}/table"):
-        return spark.createDataFrame([], LIVE_BY_DAY).select(*live.LIVE_COLUMNS)
-    return spark.read.schema(LIVE_BY_DAY).parquet(f"{work_dir}/table").select(*live.LIVE_COLUMNS)
+    return handler.table.read().select(*live.LIVE_COLUMNS)
 
 
 OVERVIEW_RUNS = T.StructType([T.StructField("run_ts", T.TimestampType()),
@@ -137,69 +130,71 @@ OVERVIEW_RUNS = T.StructType([T.StructField("run_ts", T.TimestampType()),
                               T.StructField("minutes", T.LongType())])
 
 
+class LateRowError(RuntimeError):
+    """A row arrived for a run that the history already holds."""
+
+
 class RunApplier:
     """foreachBatch handler for overview extracts arriving as a stream.
 
-    Arriving rows are first staged per micro-batch (overwritten on replay).  A
-    run counts as complete once a row of a later run has arrived, or when the
-    input ends (``flush``); complete runs are applied in run time order, and a
-    run already committed to the history is never applied again."""
+    Rows of several runs may arrive mixed, so nothing in the stream shows that a
+    run is complete.  Arriving rows wait, partitioned by run (a replayed batch
+    overwrites its own rows), until ``apply_waiting`` is told that the input has
+    ended; it applies the waiting runs in run time order.  A run in the history is
+    never applied again, and a later row for it stops the stream."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        self.spark, self.work_dir = spark, work_dir
-        self.pending_dir = f"{work_dir}/pending"
+        self.spark = spark
+        self.waiting_dir = f"{work_dir}/waiting"
         self.store = overview_store(spark, f"{work_dir}/history",
                                     spark.createDataFrame([], OVERVIEW_RUNS).select(*OVERVIEW_COLUMNS).schema)
 
-    def _pending(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.pending_dir):
-            return None
-        staged = T.StructType(list(OVERVIEW_RUNS.fields) + [T.StructField("batch", T.LongType())])
-        return self.spark.read.schema(staged).parquet(self.pending_dir)
-
-    def _apply(self, final: bool) -> None:
-        pending = self._pending()
-        if pending is None:
-            return
-        applied = set(self.store.applied_runs())
-        runs = sorted(r.run_ts for r in pending.select("run_ts").distinct().collect())
-        ready = runs if final else runs[:-1]
-        for run_ts in ready:
-            if run_ts.isoformat() in applied:
-                continue
-            extract = pending.where(F.col("run_ts") == F.lit(run_ts)).drop("batch").distinct()
-            self.store.apply(extract, ["tourney_id"], midnight_utc("tourney_date"), run_ts, OVERVIEW_COLUMNS)
-
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        rows = rows.where(F.col("run_ts").isNotNull())
+        arrived = {r.run_ts.isoformat() for r in rows.select("run_ts").distinct().collect()}
+        late = sorted(arrived & set(self.store.applied_runs()))
+        if late:
+            raise LateRowError(f"rows arrived for runs already applied: {late}")
+        (rows.withColumn("run", F.unix_micros("run_ts")).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(self.pending_dir))
-        self._apply(final=False)
+         .partitionBy("run", "batch").parquet(self.waiting_dir))
 
-    def flush(self) -> DataFrame:
-        self._apply(final=True)
-        return self.store.history()
+    def apply_waiting(self) -> None:
+        if not path_exists(self.spark, self.waiting_dir):
+            return
+        stored = T.StructType(list(OVERVIEW_RUNS.fields) + [T.StructField("run", T.LongType()),
+                                                            T.StructField("batch", T.LongType())])
+        waiting = self.spark.read.schema(stored).parquet(self.waiting_dir)
+        applied = set(self.store.applied_runs())
+        for run, run_ts in sorted(map(tuple, waiting.select("run", "run_ts").distinct().collect())):
+            if run_ts.isoformat() not in applied:
+                self.store.apply(waiting.where(F.col("run") == run), ["tourney_id"], midnight_utc("tourney_date"),
+                                 run_ts, OVERVIEW_COLUMNS)
 
 
 def overview_history(spark: SparkSession, source_dir: str, work_dir: str,
                      files_per_batch: int | None = None, end_of_input: bool = True) -> DataFrame:
-    """Apply overview extracts to the history as they arrive.  With
-    ``end_of_input`` the last run seen is complete too and is applied; without
-    it, the last run waits for a later run (or a later call) to confirm it."""
+    """Take in the overview extracts that have arrived and return the history.
+    With ``end_of_input`` all runs seen so far are complete and are applied;
+    without it, they wait for a later call."""
     applier = RunApplier(spark, work_dir)
     rows = _stream(spark, source_dir, OVERVIEW_RUNS, files_per_batch)
     _run(rows.writeStream.foreachBatch(applier), f"{work_dir}/checkpoint")
     if end_of_input:
-        return applier.flush()
+        applier.apply_waiting()
     return applier.store.history()
 
 
+WEEKS = T.StructType([T.StructField("week_start", T.DateType()), T.StructField("week_end", T.DateType()),
+                      T.StructField("matches", T.LongType())])
+
+
 def weekly_counts_with_watermark(spark: SparkSession, source_dir: str, work_dir: str,
                                  delay: str = "14 days", files_per_batch: int | None = None) -> DataFrame:
     """Weekly match counts by event time (tournament start, midnight UTC) from a
-    match stream.  The watermark trails the latest start date seen by ``delay``;
-    rows older than it when they arrive are dropped, and each week is written
-    once, when the watermark passes its end (append mode, file sink)."""
+    match stream.  The watermark trails the latest start date of earlier batches
+    by ``delay``; rows of weeks that it has passed are dropped.  Each batch updates
+    the weeks it changed, so weeks still open when the input ends are there too."""
     rows = overview_rows(_stream(spark, source_dir, RAW_MATCHES, files_per_batch))
     timed = rows.where(F.col("tourney_day").isNotNull()).withColumn("event_time", midnight_utc("tourney_day"))
     weekly = (timed.withWatermark("event_time", delay)
@@ -207,9 +202,9 @@ def weekly_counts_with_watermark(spark: SparkSession, source_dir: str, work_dir:
               .agg(F.count(F.lit(1)).alias("matches"))
               .select(utc_date(F.col("w.start")).alias("week_start"),
                       utc_date(F.col("w.end")).alias("week_end"), "matches"))
-    _run(weekly.writeStream.outputMode("append").format("parquet").option("path", f"{work_dir}/weeks"),
-         f"{work_dir}/checkpoint")
-    return spark.read.schema("week_start date, week_end date, matches bigint").parquet(f"{work_dir}/weeks")
+    table = KeyedTable(spark, f"{work_dir}/table", ["week_start"], WEEKS)
+    _run(weekly.writeStream.outputMode("update").foreachBatch(table.upsert), f"{work_dir}/checkpoint")
+    return table.read()
 
 
 # Reference SQL (DuckDB dialect) for the final state of the rank stream.

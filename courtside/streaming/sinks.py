@@ -18,7 +18,8 @@ class KeyedTable:
 
     Each batch's upsert is committed as a new version tagged with the batch id;
     a batch id already committed is skipped, so replaying a batch after a
-    restart applies it once.  Keys compare NULL-safely."""
+    restart applies it once.  Keys compare NULL-safely.  Superseded versions
+    that this run wrote are deleted."""
 
     def __init__(self, spark: SparkSession, root: str, key: list[str], schema: T.StructType):
         self.spark, self.key, self.schema = spark, key, schema
@@ -37,3 +38,4 @@ class KeyedTable:
         keys = batch.select(*self.key).distinct()
         kept = current.join(keys, _null_safe_keys(current, keys, self.key), "left_anti")
         self.table.write(kept.unionByName(batch), tag=tag)
+        self.table.drop_superseded()

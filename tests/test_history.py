@@ -164,3 +164,16 @@ def test_compaction_keeps_the_history(spark, data_dir):
     store = history.overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema)
     assert Counter(map(tuple, store.history().collect())) == expected
     assert store.applied_runs() == [t.isoformat() for t in times]
+
+
+def test_ids_differ_when_a_future_key_leaves_and_returns(spark, scratch):
+    # Made-up extracts: a tournament dated in the future is there, gone, there again.
+    row = ("t1", "Open", "Clay", dt.date(2030, 1, 1), 1, 2, 90)
+    schema = "tourney_id string, tourney_name string, surface string, tourney_date date, winner_id long, loser_id long, minutes long"
+    def replay(folder):
+        for day, rows in ((1, [row]), (8, []), (15, [row])):
+            out = history.snapshot_overview(spark, spark.createDataFrame(rows, schema), f"{scratch}/{folder}",
+                                            dt.datetime(2025, 1, day, tzinfo=UTC))
+        return sorted(r.scd_id for r in out.collect())
+    ids = replay("a")
+    assert len(set(ids)) == 2 and replay("b") == ids

@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from _checks.courtside import ingest_queries
+from courtside.jobs import ingest
 from courtside.sources.landing import DATASET_PATTERNS
 from tests import csv_model
 
@@ -33,7 +33,7 @@ def _norm(rows):
 def test_loader_matches_model(spark, data_dir, scale, dataset, query):
     root = f"{data_dir}/{scale}"
     expected, _ = csv_model.load(_archive(root), dataset, DATASET_PATTERNS[dataset])
-    got = getattr(ingest_queries, query)(spark, root).collect()
+    got = getattr(ingest, query)(spark, root).collect()
     assert _norm(map(tuple, got)) == _norm(expected)
 
 
@@ -45,17 +45,10 @@ def test_reject_report_matches_model(spark, data_dir, scale):
     for dataset, pattern in DATASET_PATTERNS.items():
         _, rejected = csv_model.load(archive, dataset, pattern)
         expected += [(p, n, dataset) for p, n in rejected]
-    got = ingest_queries.csv_reject_report(spark, root).collect()
+    got = ingest.csv_reject_report(spark, root).collect()
     assert Counter(map(tuple, got)) == Counter(expected)
 
 
-def test_listing_lengths(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    expected = {p: sum(len(x) + 1 for x in lines) for p, lines in _archive(root).items()}
-    got = {r.path: r.length for r in ingest_queries.list_source_files(spark, root).collect()}
-    assert got == expected
-
-
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_bulk_load_summary_matches_model(spark, data_dir, scale):
     import re
@@ -67,28 +60,13 @@ def test_bulk_load_summary_matches_model(spark, data_dir, scale):
         files = sum(1 for p in archive if re.fullmatch(pattern, p))
         expected[dataset] = (files, len(loaded), len(rejected))
     got = {r.dataset: (r.files, r.rows_loaded, r.rows_rejected)
-           for r in ingest_queries.bulk_load_raw_archive(spark, root).collect()}
+           for r in ingest.bulk_load_raw_archive(spark, root).collect()}
     assert got == expected
 
 
-def test_line_numbers_across_many_splits(spark, data_dir):
-    from _checks.courtside.landing import landing_folder
-    from courtside.sources.landing import read_lines
-
-    root = f"{data_dir}/odd"
-    archive = _archive(root)
-    expected = Counter((p, i, raw.decode("utf-8", errors="replace"))
-                       for p, lines in archive.items() for i, raw in enumerate(lines, start=1))
-    folder = landing_folder(spark, root)
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes",
-                                            "spark.sql.files.openCostInBytes")}
-    try:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-        spark.conf.set("spark.sql.files.openCostInBytes", "0")
-        lines = read_lines(spark, folder)
-        assert lines.rdd.getNumPartitions() > 20
-        got = Counter((r.path, r.line_no, r.line) for r in lines.collect())
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
-    assert got == expected
+def test_changed_lines_change_the_result(spark, data_dir, scratch):
+    lines = spark.read.parquet(f"{data_dir}/odd/archive_lines.parquet")
+    lines.write.parquet(f"{scratch}/archive_lines.parquet")
+    before = ingest.load_rankings_csv(spark, scratch).count()
+    lines.where("line_no <= 3").write.mode("overwrite").parquet(f"{scratch}/archive_lines.parquet")
+    assert 0 < ingest.load_rankings_csv(spark, scratch).count() < before

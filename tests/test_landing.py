@@ -26,8 +26,11 @@ def test_listing_and_lines(spark, scratch):
         f.write(b"ranking_date,rank,player,points\n20100104,1,7,100\n\n20100111,2,\xff8,90")
     with open(f"{scratch}/in/notes.txt", "wb") as f:
         f.write(b"x\n")
+    os.makedirs(f"{scratch}/in/_old")
+    for hidden in ("_old/a b.csv", ".hid.csv"):
+        open(f"{scratch}/in/{hidden}", "wb").close()
     listing = {r.path: r.length for r in list_source_files(spark, f"{scratch}/in").collect()}
-    assert listing == {"sub/atp_rankings_10s.csv": 66, "notes.txt": 2}
+    assert listing == {"sub/atp_rankings_10s.csv": 66, "notes.txt": 2, "_old/a b.csv": 0, ".hid.csv": 0}
     lines = sorted((r.line_no, r.line) for r in
                    read_lines(spark, f"{scratch}/in", r".*atp_rankings_[0-9]{2}s[.]csv").collect())
     assert lines == [(1, "ranking_date,rank,player,points"), (2, "20100104,1,7,100"), (3, ""),

@@ -22,6 +22,14 @@ def test_script_markup_and_unclosed_br_ignored():
     assert table_rows(html) == [["h"], ["2x"]]
 
 
+def test_table_and_script_inside_a_cell():
+    # A made-up page.
+    html = ('<table class="Table"><tr><td>h</td></tr><tr><td>1</td>'
+            '<td>a<table><tr><td>x</td></tr></table>b<script>var s = "<td>9</td>";</script></td><td>2</td></tr>'
+            '<tr><td>3</td></tr></table>')
+    assert table_rows(html) == [["h"], ["1", "axb", "x", "2"], ["x"], ["3"]]
+
+
 def test_no_table_and_class_is_case_sensitive():
     assert table_rows("<html><body>error</body></html>") == []
     assert table_rows('<table class="table"><tr><td>1</td></tr></table>') == []

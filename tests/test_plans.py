@@ -83,3 +83,11 @@ def test_serve_mart_combines_before_shuffle(plans):
     lines = [line.strip() for line in plans["player_serve_stats"].splitlines()]
     first_exchange = next(i for i, line in enumerate(lines) if "Exchange" in line)
     assert any("HashAggregate" in line for line in lines[first_exchange + 1:first_exchange + 3])
+
+
+def test_surface_edge_of_exactly_the_margin_counts(spark):
+    # Made-up matches: player 1 wins 6 of 10 on clay and 10 of 20 overall.
+    rows = [(1, 2, "Clay")] * 6 + [(2, 1, "Clay")] * 4 + [(1, 2, "Hard")] * 4 + [(2, 1, "Hard")] * 6
+    from courtside.plans.careers import surface_specialists
+    got = surface_specialists(spark.createDataFrame(rows, "winner_id long, loser_id long, surface string"))
+    assert sorted((r.player_id, r.surface) for r in got.collect()) == [(1, "Clay"), (2, "Hard")]

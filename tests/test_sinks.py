@@ -1,12 +1,13 @@
 """Sinks: versioned tables, partition replacement, table resets."""
 
 import datetime as dt
+import glob
 
 from pyspark.sql import functions as F
 
 from courtside.jobs.live import LiveTable
 from courtside.schemas import LIVE_RANKINGS
-from courtside.sources.sinks import VersionedTable, clear_table, ensure_table
+from courtside.sources.sinks import DatedTable, VersionedTable, clear_table, ensure_table
 
 
 def _live(spark, rows):
@@ -36,6 +37,20 @@ def test_replace_days_is_idempotent_and_keeps_other_days(spark, scratch):
     assert empty.count() == 3
 
 
+def test_stop_before_the_commit_keeps_the_old_day(spark, scratch):
+    # Made-up live rows for one day.
+    day = dt.date(2024, 7, 1)
+    LiveTable(spark, f"{scratch}/live").replace_days(_live(spark, [(1, "A", 10, 20, day)]))
+    stopped = DatedTable(spark, f"{scratch}/live", LIVE_RANKINGS, "scraped_at")
+    stopped.replace(_live(spark, [(1, "B", 11, 21, day)]), commit=False)
+    assert [r.name for r in stopped.read().collect()] == ["A"]
+    again = DatedTable(spark, f"{scratch}/live", LIVE_RANKINGS, "scraped_at")
+    for name in "CDEF":
+        again.replace(_live(spark, [(1, name, 11, 21, day)]))
+        assert [r.name for r in again.read().collect()] == [name]
+    assert len(glob.glob(f"{scratch}/live/data/*/scraped_at=*")) == 4  # A, the stopped B, E and F
+
+
 def test_latest_batch_never_leaves_table_empty(spark, scratch):
     table = LiveTable(spark, f"{scratch}/latest")
     assert table.replace_with(_live(spark, [])).count() == 0

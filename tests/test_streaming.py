@@ -3,6 +3,7 @@ stopped and restarted half-way: the final state equals the batch result."""
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from courtside.jobs.context import JobContext
@@ -52,3 +53,40 @@ def test_live_upsert_stream(spark, data_dir, scratch):
     _deliver(spark, root, "ranking_pages", source, 3, [1, 2, 3])
     got = jobs.live_rank_upsert(spark, source, work, files_per_batch=1)
     assert Counter(spark_rows(got)) == Counter(spark_rows(live.live_rankings_keep_history(spark, root)))
+
+
+def test_overview_history_with_mixed_runs_and_restart(spark, data_dir, scratch):
+    from courtside.jobs import history
+    root = f"{data_dir}/odd"
+    source, work = f"{scratch}/in", f"{scratch}/work"
+    mixed = read_table(spark, root, "overview_runs").orderBy(F.xxhash64("tourney_id", "minutes")).repartition(4)
+    mixed.where("pmod(xxhash64(tourney_id, winner_id), 2) = 0").write.mode("append").parquet(source)
+    first = jobs.overview_history(spark, source, work, files_per_batch=1, end_of_input=False)
+    assert first.isEmpty()
+    mixed.where("pmod(xxhash64(tourney_id, winner_id), 2) = 1").write.mode("append").parquet(source)
+    got = jobs.overview_history(spark, source, work, files_per_batch=1)
+    assert Counter(spark_rows(got)) == Counter(spark_rows(history.dashboard_overview_snapshot(spark, root)))
+    mixed.limit(1).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="already applied"):
+        jobs.overview_history(spark, source, work)
+
+
+def test_weeks_open_at_the_end_are_counted_and_late_rows_are_not(spark, scratch):
+    # Made-up matches: two weeks, then a row far behind the watermark, which counts
+    # from the second batch after the one that moved it.
+    source = f"{scratch}/in"
+    for dates in ([20240101, 20240102], [20240226], [20240226], [20240103, 20240227]):
+        (spark.createDataFrame([("t", 1, 7, 8, d) for d in dates],
+                               "tourney_id string, match_num long, winner_id long, loser_id long, tourney_date long")
+         .coalesce(1).write.mode("append").parquet(source))
+    got = jobs.weekly_counts_with_watermark(spark, source, f"{scratch}/work", files_per_batch=1)
+    assert [r.matches for r in got.orderBy("week_start").collect()] == [2, 3]
+
+
+def test_streams_of_stored_tables(spark, data_dir):
+    from courtside.jobs import live
+    from courtside.streaming import queries
+    root = f"{data_dir}/sf0.001"
+    assert diff(spark_rows(queries.streaming_matches_by_year_surface(spark, root)), spark_rows(_yearly(spark, root))) == ""
+    assert Counter(spark_rows(queries.streaming_live_rank_upsert(spark, root))) == Counter(
+        spark_rows(live.live_rankings_keep_history(spark, root)))
