@@ -23,22 +23,38 @@ from courtside.llm.tokenizing import MARKS, as_bytes, tokenizer_of
 COMMON = 250_000
 LONGEST_COMMON = 48
 HELD = 500_000
-_BREAK = re.compile(r"(?<=\S)(?= \S)")
+LONGEST_HELD = 1_000
+CHARACTERS_HELD = 100_000_000
+_SPACE_RUN = re.compile(r" \s")
+_WORD_START = re.compile(r" (?=\S)")
 
 
 class PreTokens(dict):
-    """Pre-tokens of chunks; a chunk starts at a single space between words, where
-    pre-tokens always break, as they do between letters and marks."""
+    """Pre-tokens of chunks.  Pre-tokens always break before a space that a word
+    follows, so a text is the chunk before the first such space and a chunk for each
+    of them.  A chunk is held as what follows ``lead``, the space or nothing."""
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, lead: str):
         super().__init__()
+        self.lead = lead
         self.cut = tokenizer.pre_tokenizer.pre_tokenize_str
         self.special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")").split if self.special else lambda x: [x]
 
-    def __missing__(self, chunk: str) -> list[str]:
+    def chunks(self, text: str | None) -> list[str]:
+        """The first chunk of ``text`` and what follows the space in the others.  A
+        special string cuts white space at its own place: such a text is one chunk."""
+        text = text or ""
+        if any(map(text.__contains__, self.special)):
+            return [text]
+        if text.endswith(" ") or _SPACE_RUN.search(text):
+            return _WORD_START.split(text)
+        return text.split(" ")
+
+    def __missing__(self, held: str) -> list[str]:
         if len(self) >= HELD:
             self.clear()
+        chunk = self.lead + held
         core = chunk.rstrip(MARKS)
         word = core.removeprefix(" ")
         if word.isalpha() and (word.isascii() or max(word) <= "\xff"):
@@ -47,7 +63,8 @@ class PreTokens(dict):
             found = []
             for part in self.split(chunk):
                 found += [part] if part in self.special else [part[a:b] for _, (a, b) in self.cut(part)] if part else []
-        self[chunk] = found
+        if len(held) <= LONGEST_HELD:
+            self[held] = found
         return found
 
 
@@ -71,6 +88,7 @@ class _Latest:
     """What a worker process remembers from one task of a job to the next."""
 
     known: dict[str, int] | None = None
+    firsts: PreTokens | None = None
     counts: Counts | None = None
 
 
@@ -81,21 +99,27 @@ def _vocabulary(documents: DataFrame, tokenizer: Broadcast, text_column: str) ->
     """``token, n, pieces``: every distinct pre-token, its occurrences and pieces."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, chunks = PreTokens(tokenizer_of(tokenizer.value)), Counter()
+        firsts, cut = (PreTokens(tokenizer_of(tokenizer.value), lead) for lead in ("", " "))
+        tokens, chunks, characters = Counter(), Counter(), 0
 
         def counted() -> pa.RecordBatch:
-            tokens = Counter()
             for chunk, n in chunks.items():
                 for token in cut[chunk]:
                     tokens[token] += n
+            batch = pa.RecordBatch.from_arrays([pa.array(tokens.keys(), pa.string()), pa.array(tokens.values(), pa.int64())], ["token", "n"])
             chunks.clear()
-            return pa.RecordBatch.from_arrays([pa.array(tokens.keys(), pa.string()), pa.array(tokens.values(), pa.int64())], ["token", "n"])
+            tokens.clear()
+            return batch
 
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                chunks.update(_BREAK.split(text or ""))
-                if len(chunks) >= HELD:
+                first, *others = cut.chunks(text)
+                tokens.update(firsts[first])
+                chunks.update(others)
+                characters += len(text or "")
+                if len(chunks) + len(tokens) >= HELD or characters >= CHARACTERS_HELD:
                     yield counted()
+                    characters = 0
         yield counted()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,20 +150,21 @@ def count_tokens(documents: DataFrame, tokenizer: Broadcast, id_column: str = "d
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if _latest.known is not common.value:
-            _latest.known, _latest.counts = common.value, Counts(PreTokens(tokenizer_of(tokenizer.value)), common.value)
-        known, counts = _latest.known, _latest.counts
+            _latest.firsts, cut = (PreTokens(tokenizer_of(tokenizer.value), lead) for lead in ("", " "))
+            _latest.known, _latest.counts = common.value, Counts(cut, common.value)
+        known, firsts, counts = _latest.known, _latest.firsts, _latest.counts
         for batch in batches:
             heads, tokens, numbers, ends = [], [], [], [0]
             for text in batch.column("text").to_pylist():
-                chunks = _BREAK.split(text or "")
+                first, *chunks = counts.cut.chunks(text)
+                rare = Counter(firsts[first])
                 found = list(map(counts.__getitem__, chunks))
-                rare: Counter = Counter()
                 if None in found:
                     for chunk, n in zip(chunks, found):
                         if n is None:
                             rare.update(counts.cut[chunk])
                     found = [n for n in found if n is not None]
-                    found += [rare.pop(token) * known[token] for token in list(rare) if token in known]
+                found += [rare.pop(token) * known[token] for token in list(rare) if token in known]
                 heads.append(sum(found))
                 tokens += rare
                 numbers += rare.values()

@@ -46,6 +46,20 @@ def encoded(name, texts):
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_chunks_keep_the_pre_tokens_of_odd_spacing():
+    # Made-up texts of words, marks, white space and special strings.
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    firsts, others = (token_counts.PreTokens(tokenizer, lead) for lead in ("", " "))
+    parts = ["a", "don't", "é", " ", " ", " ", "\n", "\u00a0", "12", "?!", "<|endoftext|>", "'s"]
+    draw = random.Random(5)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 9)))
+        first, *rest = others.chunks(text)
+        found = [t for t in firsts[first]] + [t for chunk in rest for t in others[chunk]]
+        pieces = [1 if t == "<|endoftext|>" else len(tokenizer.encode(t).ids) for t in found]
+        assert "".join(found) == text and sum(pieces) == len(tokenizer.encode(text).ids)
+
+
 def test_token_counts_equal_the_tokenizer(spark, documents, texts, none):
     tokenizer = broadcast_tokenizer(spark, "byte_bpe_50k.json")
     found = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(documents, tokenizer).collect()}
