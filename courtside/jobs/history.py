@@ -4,6 +4,7 @@ history, plus point-in-time views of the former."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -36,9 +37,15 @@ def snapshot_overview(spark: SparkSession, overview: DataFrame, store_root: str,
                        OVERVIEW_COLUMNS, commit=commit)
 
 
-def _run_times(runs: DataFrame) -> list[dt.datetime]:
-    """The distinct run times, oldest first (one value per delivered run)."""
-    return [r.run_ts for r in runs.select("run_ts").distinct().orderBy("run_ts").collect()]
+def _extracts(spark: SparkSession, runs: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
+    """Each run's time and extract, oldest first.  The extracts are written once,
+    partitioned by run, so applying a run reads its own rows only."""
+    path = new_work_dir(spark, "overview_extracts")
+    dated = runs.where(F.col("run_ts").isNotNull()).withColumn("run", F.unix_micros("run_ts"))
+    dated.write.partitionBy("run").parquet(path)
+    stored = spark.read.schema(dated.schema).parquet(path)
+    for run, run_ts in sorted(map(tuple, stored.select("run", "run_ts").distinct().collect())):
+        yield run_ts, stored.where(F.col("run") == run)
 
 
 def replay_runs(spark: SparkSession, runs: DataFrame, store_root: str,
@@ -49,10 +56,9 @@ def replay_runs(spark: SparkSession, runs: DataFrame, store_root: str,
     runs already committed to the store (resuming after a restart)."""
     store = overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema)
     done = set(store.applied_runs()) if skip_applied else set()
-    for run_ts in _run_times(runs):
+    for run_ts, extract in _extracts(spark, runs):
         if run_ts.isoformat() in done:
             continue
-        extract = runs.where(F.col("run_ts") == F.lit(run_ts))
         for _ in range(repeat):
             snapshot_overview(spark, extract, store_root, run_ts)
     return store.history()
@@ -75,8 +81,7 @@ def snapshot_replay_after_stop(spark: SparkSession, root: str) -> DataFrame:
     store_root = new_work_dir(spark, "overview_history_replay")
     schema = runs.select(*OVERVIEW_COLUMNS).schema
     store = overview_store(spark, store_root, schema)
-    for run_ts in _run_times(runs):
-        extract = runs.where(F.col("run_ts") == F.lit(run_ts))
+    for run_ts, extract in _extracts(spark, runs):
         snapshot_overview(spark, extract, store_root, run_ts, commit=False)
         snapshot_overview(spark, extract, store_root, run_ts)
         snapshot_overview(spark, extract, store_root, run_ts)

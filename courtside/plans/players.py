@@ -148,9 +148,9 @@ def frequent_winners(overview: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are exact: a grouped count with map-side combining is one pass and
     holds one counter per distinct winner per task, so the answer needs no
-    sketch; the total is a scalar subquery evaluated once."""
+    sketch; the total is the sum of these counts."""
     wins = overview.groupBy("winner_id").agg(F.count(F.lit(1)).alias("wins"))
-    total = overview.agg(F.count(F.lit(1))).scalar()
+    total = wins.agg(F.sum("wins")).scalar()
     return (wins.where(F.col("wins") >= F.lit(share) * total)
             .select(F.col("winner_id").alias("player_id"), "wins"))
 
