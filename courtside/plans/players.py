@@ -151,7 +151,7 @@ def frequent_winners(overview: DataFrame, share: float = 0.01) -> DataFrame:
     sketch; the total is the sum of these counts."""
     wins = overview.groupBy("winner_id").agg(F.count(F.lit(1)).alias("wins"))
     total = wins.agg(F.sum("wins")).scalar()
-    return (wins.where(F.col("wins") >= F.lit(share) * total)
+    return (wins.where(F.col("wins") / total >= share)
             .select(F.col("winner_id").alias("player_id"), "wins"))
 
 

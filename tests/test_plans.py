@@ -91,3 +91,10 @@ def test_surface_edge_of_exactly_the_margin_counts(spark):
     from courtside.plans.careers import surface_specialists
     got = surface_specialists(spark.createDataFrame(rows, "winner_id long, loser_id long, surface string"))
     assert sorted((r.player_id, r.surface) for r in got.collect()) == [(1, "Clay"), (2, "Hard")]
+
+
+def test_winner_of_exactly_the_share_is_frequent(spark):
+    # Made-up wins: 7 of 700, a share that rounds up when the total is multiplied.
+    from courtside.plans.players import frequent_winners
+    wins = spark.range(700).selectExpr("if(id < 7, 1, if(id < 13, 2, 3)) AS winner_id")
+    assert sorted(tuple(r) for r in frequent_winners(wins).collect()) == [(1, 7), (3, 687)]
