@@ -2,10 +2,10 @@
 
 The vectors are dealt to trees of bounded size.  A tree's pages hold vectors close
 to a pivot, with the distance of each to it; nodes above know their covering
-radius, largest norm and the distance to their parent's pivot.  A query opens
-nodes in order of the best score they could hold and stops when no node can beat
-its results; the stored distances bound a child by the triangle inequality before
-any distance to it is computed.
+radius, largest norm and the distance to their parent's pivot.  Groups of close
+queries open nodes in order of the best score they could hold and stop when no node
+can beat their results; the stored distances bound a child by the triangle
+inequality before any distance to it is computed.
 """
 
 from __future__ import annotations
@@ -24,63 +24,97 @@ SCALE = 64
 TREE = 25_000
 QUERIES = 10_000
 PAGE = 512
+GROUP = 256
 FANOUT = 12
 
 
 class Node:
     """A pivot with what lies around it: child nodes, or a page of vectors."""
 
-    def __init__(self, points: np.ndarray, norms: np.ndarray, rows: np.ndarray, pivot: np.ndarray, parent: float):
+    def __init__(self, points: np.ndarray, norms: np.ndarray, rows: np.ndarray, pivot: np.ndarray, parent: float, page: int):
         self.pivot, self.parent = pivot, parent
         distances = np.sqrt(((points[rows] - pivot) ** 2).sum(axis=1))
         self.radius, self.norm = distances.max(), norms[rows].max()
         self.children: list[Node] = []
-        if len(rows) <= PAGE:
+        if len(rows) <= page:
             self.rows, self.distances = rows, distances
             return
-        fanout = min(FANOUT, -(-2 * len(rows) // PAGE))  # pages about half full
+        fanout = min(FANOUT, -(-2 * len(rows) // page))  # pages about half full
         pivots = points[rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]]
         near = ((pivots ** 2).sum(axis=1) - 2 * points[rows] @ pivots.T).argmin(axis=1)
         if np.bincount(near).max() > 0.9 * len(rows):  # mostly copies of one vector: by position instead
             near = np.arange(len(rows)) * fanout // len(rows)
         for k in np.unique(near):
-            self.children.append(Node(points, norms, rows[near == k], pivots[k], float(np.sqrt(((pivots[k] - pivot) ** 2).sum()))))
+            self.children.append(Node(points, norms, rows[near == k], pivots[k], float(np.sqrt(((pivots[k] - pivot) ** 2).sum())), page))
 
+    def pages(self) -> Iterator[np.ndarray]:
+        """The rows of each page."""
+        if not self.children:
+            yield self.rows
+        for child in self.children:
+            yield from child.pages()
 
-def search(root: Node, vectors: np.ndarray, norms: np.ndarray, ids: np.ndarray, own: np.ndarray, query: np.ndarray,
-           query_row: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the ``k`` best vectors other than the query's own row."""
-    point, size = query.astype(float), float((query.astype(float) ** 2).sum())
-    slack = 1e-9 * (size + root.norm ** 2 + 1)
 
-    def bound(norm, distance):
+def grown(points: np.ndarray, page: int) -> Node:
+    """The tree over all ``points``."""
+    return Node(points, np.sqrt((points ** 2).sum(axis=1)), np.arange(len(points)), points[0], 0.0, page)
+
+
+def search(root: Node, vectors: np.ndarray, norms: np.ndarray, ids: np.ndarray, own: np.ndarray, queries: np.ndarray,
+           query_rows: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` best vectors other than its own row, as places in
+    ``queries``, ids and scores.
+
+    The queries, best close to one another, walk the tree together: a node is
+    opened for those whose own results it could still beat, and a page's scores
+    for all of them are one matrix product."""
+    points = queries.astype(float)
+    sizes = (points ** 2).sum(axis=1)
+    slack = 1e-9 * (sizes.max() + root.norm ** 2 + 1)
+    lowest = np.iinfo(np.int64).min if vectors.dtype.kind == "i" else -np.inf
+
+    def bound(size, norm, distance):
         return (size + norm ** 2 - np.maximum(0.0, distance) ** 2) / 2 + slack
 
-    best_ids, best, least = np.zeros(0, np.int64), np.zeros(0, vectors.dtype), -np.inf
+    best = np.full((len(queries), k), lowest, vectors.dtype)
+    least = best[:, 0].copy()
+    found = []
+    queue = [(-np.inf, 0, root, np.full(len(queries), np.inf), False)]
     count = 0
-    queue = [(-np.inf, 0, root, None)]
-    while queue and -queue[0][0] >= least:
-        _, _, node, distance = heapq.heappop(queue)
-        if distance is None:  # so far only bounded through its parent
-            distance = float(np.sqrt(((point - node.pivot) ** 2).sum()))
+    while queue and -queue[0][0] >= least.min():
+        _, _, node, possible, measured = heapq.heappop(queue)
+        asking = np.flatnonzero(possible >= least)
+        if not len(asking):
+            continue
+        distance = np.sqrt(((points[asking] - node.pivot) ** 2).sum(axis=1))
+        if not measured:  # so far only bounded through its parent
+            possible = np.full(len(queries), -np.inf)
+            possible[asking] = bound(sizes[asking], node.norm, distance - node.radius)
             count += 1
-            heapq.heappush(queue, (-bound(node.norm, distance - node.radius), count, node, distance))
+            heapq.heappush(queue, (-possible.max(), count, node, possible, True))
         elif node.children:
             for child in node.children:
-                possible = bound(child.norm, abs(distance - child.parent) - child.radius)
-                if possible >= least:
+                possible = np.full(len(queries), -np.inf)
+                possible[asking] = bound(sizes[asking], child.norm, np.abs(distance - child.parent) - child.radius)
+                if (possible >= least).any():
                     count += 1
-                    heapq.heappush(queue, (-possible, count, child, None))
+                    heapq.heappush(queue, (-possible.max(), count, child, possible, False))
         else:
-            rows = node.rows[bound(norms[node.rows], np.abs(distance - node.distances)) >= least]
-            scores = vectors[rows] @ query
-            kept = (scores >= least) & (own[rows] != query_row)
-            if kept.any():
-                best_ids, best = np.concatenate([best_ids, ids[rows[kept]]]), np.concatenate([best, scores[kept]])
-                order = np.lexsort((best_ids, -best))[:k]
-                best_ids, best = best_ids[order], best[order]
-                least = best[-1] if len(best) == k else -np.inf
-    return best_ids, best
+            apart = np.maximum(node.distances - distance.max(), distance.min() - node.distances)
+            rows = node.rows[bound(sizes[asking].max(), norms[node.rows], apart) >= least[asking].min()]
+            scores = queries[asking] @ vectors[rows].T
+            scores[query_rows[asking][:, None] == own[rows]] = lowest
+            best[asking] = np.partition(np.concatenate([best[asking], scores], axis=1), -k, axis=1)[:, -k:]
+            least[asking] = best[asking, 0]
+            query, row = np.nonzero((scores >= least[asking][:, None]) & (scores > lowest))
+            found.append((asking[query], ids[rows[row]], scores[query, row]))
+    query, near, scores = (np.concatenate(part) for part in zip(*found))
+    kept = scores >= least[query]
+    query, near, scores = query[kept], near[kept], scores[kept]
+    order = np.lexsort((near, -scores, query))
+    query, near, scores = query[order], near[order], scores[order]
+    first = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[first], near[first], scores[first].astype(np.int64)
 
 
 def _integers(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -112,15 +146,17 @@ def most_similar(vectors: DataFrame, is_query: Column, k: int = 20, id_column: s
         results = []
         if len(held) and len(asked):
             held = held.sort_values("row")
-            vectors = np.stack(held["vector"].to_numpy()).astype(np.int64)
+            vectors, queries = (np.stack(frame["vector"].to_numpy()).astype(np.int64) for frame in (held, asked))
             ids, own, points = held["vec_id"].to_numpy(), held["row"].to_numpy(), vectors.astype(float)
-            norms = np.sqrt((points ** 2).sum(axis=1))
-            if np.abs(points).max(initial=0) ** 2 * vectors.shape[1] < 2 ** 53:
-                vectors = points  # products of such integers are exact as floats, and faster
-            root = Node(points, norms, np.arange(len(held)), points[0], 0.0)
-            for query_id, row, query in zip(asked["vec_id"], asked["row"], asked["vector"]):
-                near, scores = search(root, vectors, norms, ids, own, np.asarray(query, vectors.dtype), row, k)
-                results.append(pd.DataFrame({"query_id": query_id, "query_row": row, "vec_id": near, "score": scores.astype(np.int64)}))
+            query_ids, query_rows = asked["vec_id"].to_numpy(), asked["row"].to_numpy()
+            largest = max(np.abs(points).max(initial=0), np.abs(queries.astype(float)).max(initial=0)) ** 2 * vectors.shape[1]
+            exact = np.float32 if largest < 2 ** 24 else np.float64 if largest < 2 ** 53 else np.int64
+            vectors, queries = vectors.astype(exact), queries.astype(exact)  # whole numbers of that size lose nothing
+            root, norms = grown(points, PAGE), np.sqrt((points ** 2).sum(axis=1))
+            for group in grown(queries.astype(float), GROUP).pages():
+                query, near, scores = search(root, vectors, norms, ids, own, queries[group], query_rows[group], k)
+                results.append(pd.DataFrame({"query_id": query_ids[group][query], "query_row": query_rows[group][query],
+                                             "vec_id": near, "score": scores}))
         return pd.concat(results) if results else pd.DataFrame({"query_id": [], "query_row": [], "vec_id": [], "score": []})
 
     keys = ["tree", "block", "width"]
