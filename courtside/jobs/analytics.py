@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
-from courtside.plans import careers, dashboards, marts, players, quality, rankings, staging, tournaments
+from courtside.plans import careers, dashboards, marts, players, previews, quality, rankings, staging, tournaments
 
 
 def _overview(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +38,11 @@ def player_win_loss_by_year(spark: SparkSession, root: str) -> DataFrame:
     return players.player_win_loss_by_year(_overview(spark, root))
 
 
+def match_preview(spark: SparkSession, root: str) -> DataFrame:
+    raw = JobContext(spark, root).raw
+    return previews.match_preview(raw.matches, raw.rankings)
+
+
 def head_to_head(spark: SparkSession, root: str) -> DataFrame:
     return players.head_to_head(_overview(spark, root))
 

@@ -7,16 +7,17 @@ import hashlib
 from pyspark.sql import SparkSession
 
 from courtside.session import checkpoint_root
-from courtside.sources.tables import RawTables
+from courtside.sources.tables import LoadedTables, RawTables
 
 
 class JobContext:
     """Input tables of ``root`` and the warehouse folder for outputs built from them."""
 
-    def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None,
+                 raw: LoadedTables | None = None):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark, self.root = spark, root.rstrip("/")
-        self.raw = RawTables(spark, self.root)
+        self.raw = raw or RawTables(spark, self.root)
         self._warehouse = warehouse
 
     @property

@@ -99,6 +99,27 @@ def history_as_of_date(spark: SparkSession, root: str,
         *OVERVIEW_COLUMNS, "updated_at", "valid_from", "valid_to")
 
 
+def missed_changes(latest: DataFrame, history: DataFrame) -> DataFrame:
+    """Tournaments whose open versions differ from the latest extract, with the
+    number of rows on either side alone.  A version opens only when the start date
+    moves to a later day, so other changes leave the history behind."""
+    sides = (latest.where("tourney_date is not null").select(*OVERVIEW_COLUMNS, F.lit(True).alias("sent"))
+             .unionByName(current_versions(history).select(*OVERVIEW_COLUMNS, F.lit(False).alias("sent"))))
+    rows = sides.groupBy(*OVERVIEW_COLUMNS).agg(F.bool_or("sent").alias("sent"), F.bool_or(~F.col("sent")).alias("kept"))
+    date = F.col("tourney_date")
+    return (rows.groupBy("tourney_id").agg(
+        F.count_if(~F.col("kept")).alias("missing_rows"), F.count_if(~F.col("sent")).alias("outdated_rows"),
+        F.max(F.when(F.col("sent"), date)).alias("source_date"), F.max(F.when(F.col("kept"), date)).alias("history_date"))
+        .where("missing_rows + outdated_rows > 0 and source_date is not null"))
+
+
+def history_missed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Tournaments whose history is behind the latest delivered extract."""
+    runs = read_table(spark, root, "overview_runs")
+    latest = runs.join(F.broadcast(runs.agg(F.max("run_ts").alias("run_ts"))), "run_ts")
+    return missed_changes(latest, overview_history(spark, root))
+
+
 def ranking_history_versions(ranking_history: DataFrame) -> DataFrame:
     """One version per (player, ranking_date), valid until the player's next
     ranking date.  Among rows of one key the best rank wins, then most points,

@@ -91,7 +91,11 @@ def apply_fetch(spark: SparkSession, pages: DataFrame, table_path: str, mode: st
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    batches = parsed_batches(spark, pages)
+    return apply_batches(spark, parsed_batches(spark, pages), table_path, mode)
+
+
+def apply_batches(spark: SparkSession, batches: DataFrame, table_path: str, mode: str) -> DataFrame:
+    """``apply_fetch`` for pages that are already parsed."""
     table = LiveTable(spark, table_path)
     if mode == "append":
         return table.append(batches).select(*live.LIVE_COLUMNS)
@@ -114,6 +118,19 @@ def live_rankings_append_history(spark: SparkSession, root: str) -> DataFrame:
     return apply_fetch(spark, _pages(spark, root), new_work_dir(spark, "live_append"), "append")
 
 
+def live_rankings_load_log(spark: SparkSession, root: str) -> DataFrame:
+    """Load all pages into a new live table, day by day, and report what each did."""
+    pages = _pages(spark, root)
+    batches = parsed_batches(spark, pages)
+    apply_batches(spark, batches, new_work_dir(spark, "live_by_day"), "by_day")
+    return live.load_log(pages, batches)
+
+
+def live_vs_official_rankings(spark: SparkSession, root: str) -> DataFrame:
+    raw = JobContext(spark, root).raw
+    return live.live_vs_official_rankings(raw.live, raw.players, raw.rankings)
+
+
 def live_name_to_player(spark: SparkSession, root: str) -> DataFrame:
     raw = JobContext(spark, root).raw
     return live.live_name_to_player(raw.live, raw.players)

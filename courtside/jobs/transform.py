@@ -7,6 +7,7 @@ history step, and the job reports which assertions failed.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -53,15 +54,9 @@ def build_mart(ctx: JobContext, name: str) -> DataFrame:
     return stored
 
 
-def build_marts_and_checks(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
-                           warehouse: str | None = None) -> DataFrame:
-    """Run the whole transform job and return one row per mart with its row count.
-
-    The quality report is written next to the marts; its ``passed`` column is
-    the signal, and ``plans.quality.require_passed`` turns a failure into an
-    exception for callers that want one.  The history step runs only when all
-    ten assertions pass."""
-    ctx = JobContext(spark, root, warehouse)
+def transform(ctx: JobContext, run_ts: dt.datetime | None = None) -> tuple[dict[str, DataFrame], DataFrame, DataFrame | None]:
+    """Run the whole transform job; returns the marts and the quality report as
+    stored, and the history if all ten assertions passed, else None."""
     views = publish_staging_views(ctx)
     stored: dict[str, DataFrame] = {}
     stored["dashboard_overview"] = publish_table(
@@ -71,15 +66,29 @@ def build_marts_and_checks(spark: SparkSession, root: str, run_ts: dt.datetime |
         stored[name] = publish_table(plans[name], ctx.path("marts", name))
     report = publish_table(quality.quality_report({**stored, "stg_live_rankings": views["stg_live_rankings"]}),
                            ctx.path("quality_report"))
+    history = None
     if report.where(~F.col("passed")).isEmpty():
-        snapshot_overview(spark, stored["dashboard_overview"], ctx.path("history", "dashboard_overview"),
-                          run_ts or dt.datetime.now(dt.timezone.utc))
-    counts = [stored[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("mart"), "rows")
-              for n in MART_NAMES]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        history = snapshot_overview(ctx.spark, stored["dashboard_overview"], ctx.path("history", "dashboard_overview"),
+                                    run_ts or dt.datetime.now(dt.timezone.utc))
+    return stored, report, history
+
+
+def mart_counts(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per mart with its row count."""
+    return reduce(DataFrame.unionByName, [
+        stored[n].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("mart"), "rows") for n in MART_NAMES])
+
+
+def build_marts_and_checks(spark: SparkSession, root: str, run_ts: dt.datetime | None = None,
+                           warehouse: str | None = None) -> DataFrame:
+    """Run the whole transform job and return one row per mart with its row count.
+
+    The quality report is written next to the marts; its ``passed`` column is
+    the signal, and ``plans.quality.require_passed`` turns a failure into an
+    exception for callers that want one.  The history step runs only when all
+    ten assertions pass."""
+    stored, _, _ = transform(JobContext(spark, root, warehouse), run_ts)
+    return mart_counts(stored)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

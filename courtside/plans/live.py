@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from courtside.functions import name_key, parse_grouped_int, parse_strict_int, utc_date
-from courtside.plans.staging import stg_live_rankings
+from courtside.operators.asof import latest_on_or_before
+from courtside.plans.staging import ranking_rows, stg_live_rankings
 
 LIVE_COLUMNS = ["rk", "name", "points", "age", "scraped_at"]
 
@@ -59,3 +60,36 @@ def live_name_to_player(live: DataFrame, players: DataFrame) -> DataFrame:
             .select("name", "scraped_at", "rk",
                     F.when(F.col("candidates") == 1, F.col("only")).alias("player_id"),
                     "candidates"))
+
+
+def load_log(pages: DataFrame, batches: DataFrame) -> DataFrame:
+    """One row per page: how many rows of its date the page replaced and loaded when
+    pages are applied in (fetched_at, page_id) order and empty ones change nothing."""
+    loaded = batches.groupBy("page_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    day = Window.partitionBy("scraped_at").orderBy("fetched_at", "page_id")
+    replaced = (pages.select("page_id", "fetched_at", utc_date("fetched_at").alias("scraped_at")).join(loaded, "page_id")
+                .select("page_id", "rows_loaded", F.lag("rows_loaded", 1, 0).over(day).alias("rows_deleted")))
+    return (pages.select("page_id", utc_date("fetched_at").alias("scraped_at")).join(replaced, "page_id", "left")
+            .select("page_id", "scraped_at", F.coalesce("rows_deleted", F.lit(0)).alias("rows_deleted"),
+                    F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+                    F.when(F.col("rows_loaded").isNull(), "empty").when(F.col("rows_deleted") > 0, "replaced")
+                    .otherwise("new").alias("status")))
+
+
+def live_vs_official_rankings(live: DataFrame, players: DataFrame, rankings: DataFrame) -> DataFrame:
+    """Every scraped live ranking beside the player's latest official one of that
+    day or before; positive ``rank_change`` is a climb.  Names that fit no player or
+    several have no official side."""
+    entries = stg_live_rankings(live).select("scraped_at", "rk", "name", F.col("points").alias("live_points")).distinct()
+    entries = entries.join(live_name_to_player(live, players).drop("candidates"), ["scraped_at", "rk", "name"])
+    # The smallest rank of the day and, among its rows, the most points; rows without points come last.
+    best = F.min(F.struct("rank", F.col("points").isNull(), F.negative("points").alias("less")))
+    official = (ranking_rows(rankings).groupBy(F.col("player").alias("player_id"), F.col("day").alias("scraped_at")).agg(best.alias("best"))
+                .select("player_id", "scraped_at", F.struct(
+                    F.col("scraped_at").alias("day"), "best.rank", (-F.col("best.less")).alias("points")).alias("found")))
+    known = latest_on_or_before(entries.where("player_id is not null"), official, "player_id", "scraped_at")
+    return entries.join(known, ["player_id", "scraped_at"], "left").select(
+        "scraped_at", "rk", "name", "live_points", "player_id", F.col("found.day").alias("official_date"),
+        F.col("found.rank").alias("official_rank"), F.col("found.points").alias("official_points"),
+        (F.col("found.rank") - F.col("rk")).alias("rank_change"),
+        (F.col("live_points") - F.col("found.points")).alias("points_change"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.schemas import RAW_SCHEMAS
@@ -47,3 +49,13 @@ class RawTables:
     @property
     def live(self) -> DataFrame:
         return read_table(self.spark, self.root, "live_rankings")
+
+
+@dataclass
+class LoadedTables:
+    """The four raw tables as given."""
+
+    matches: DataFrame
+    players: DataFrame
+    rankings: DataFrame
+    live: DataFrame
