@@ -35,6 +35,8 @@ def match_rows(raw_matches: DataFrame) -> DataFrame:
                 & F.col("winner_rank").isNotNull() & F.col("loser_rank").isNotNull())
          .withColumn("day", yyyymmdd_to_date("tourney_date"))
          .where(F.col("day").isNotNull())
+         .select("tourney_id", "match_num", "surface", "tourney_level", "round", "best_of", "winner_id", "loser_id",
+                 "day", *[c for pair in _SIDES.values() for c in pair])
          .distinct())
     a_won = F.col("winner_id") < F.col("loser_id")
 

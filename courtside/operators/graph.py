@@ -72,6 +72,11 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
             .checkpoint(eager=True))
+    # Kept dealt by source, so that a step shuffles scores but not edges.  Plans know
+    # that only once the rows are there, hence the count.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    norm = norm.repartition(parts, "src").persist()
+    norm.count()
     sinks = (node_ids.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
              .checkpoint(eager=True))
     ranks = node_ids.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
@@ -93,4 +98,5 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
             delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
             if delta is not None and delta < tolerance:
                 break
+    norm.unpersist()
     return ranks.select("node", "score")
