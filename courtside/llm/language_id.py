@@ -18,7 +18,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, functions as F
 
 from courtside.llm.tables import written
-from courtside.llm.words import text_bytes
+from courtside.llm.words import measured, text_bytes
 
 FAMILIES = {
     "germanic": ["de", "en", "nl", "af", "sv", "da", "no", "nb", "nn", "is"],
@@ -141,8 +141,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel, text_column: s
     @F.pandas_udf("lang string, score double")
     def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            lang, score = shared.value.predict(pa.array(texts, pa.large_string()))
-            yield pd.DataFrame({"lang": lang, "score": score})
+            yield measured(texts, lambda column: pd.DataFrame(dict(zip(("lang", "score"), shared.value.predict(column)))))
 
     text = F.col(text_column)
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))

@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from courtside.llm.tables import written
-from courtside.llm.words import text_bytes, word_hashes
+from courtside.llm.words import measured, text_bytes, word_hashes
 
 STATISTICS = ["log_words", "word_length", "upper_share", "symbol_share", "digit_share", "bar_share", "stop_share",
               "distinct_share", "repeat_share", "top_share", "words_per_line"]
@@ -62,7 +62,7 @@ def text_statistics(column: pa.Array) -> pd.DataFrame:
 @F.pandas_udf(T.StructType([T.StructField(name, T.DoubleType()) for name in STATISTICS]))
 def _statistics(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
-        yield text_statistics(pa.array(texts, pa.large_string()))
+        yield measured(texts, text_statistics)
 
 
 def tree_rules(tree: str) -> list[Rule]:

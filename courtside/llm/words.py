@@ -7,10 +7,14 @@ the cost per byte is a few array operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 SLICE = 1 << 20
+TEXTS_AT_ONCE = 500
 _RANDOM = np.random.default_rng(20240229)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -51,6 +55,13 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def measured(texts: pd.Series, measure: Callable[[pa.Array], pd.DataFrame]) -> pd.DataFrame:
+    """``measure`` of all texts, a few at a time, so that its arrays stay small
+    whatever the size of a batch."""
+    return pd.concat([measure(pa.array(texts.iloc[i:i + TEXTS_AT_ONCE], pa.large_string()))
+                      for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE)], ignore_index=True)
+
+
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a text column in order, and the offsets of each
     row's words among them."""
