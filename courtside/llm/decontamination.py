@@ -4,8 +4,10 @@ The CGK random walk copies a word sequence while sometimes repeating a word; wha
 it repeats depends only on the word and the step, so sequences with few edits fall
 back into step and their copies agree in most places.  Edit distance thereby
 becomes Hamming distance, for which sampling a few places is a locality-sensitive
-hash.  Windows of the size of the benchmark's items are hashed this way several
-times, and every pair that meets is verified by exact edit distance over words.
+hash.  The longer a sequence, the further its copies drift apart, so long items are
+cut into pieces, of which one at least has no more than its share of the edits.
+Windows of the size of these pieces are hashed this way several times, and every
+pair that meets is verified by exact edit distance over the words of the whole item.
 """
 
 from __future__ import annotations
@@ -25,12 +27,15 @@ LEAST_WORDS = 5
 EDITS = 0.2
 RECALL = 0.97
 SAMPLED = 3
-MISMATCH = 0.35
+# Places that differ with a fifth of the words edited: up to 0.39 on average, when 4 of 20
+# words are left out.  Edits that lie badly spoil more; this value gives RECALL there, too.
+MISMATCH = 0.47
 STEPS = 1.6
 REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - MISMATCH) ** SAMPLED))
 BITS = 1 << 24
 WINDOWS = 1 << 18
 GROWTH = 1.15
+PIECE = 24
 
 
 def window_size(words: int) -> int:
@@ -41,8 +46,14 @@ def window_size(words: int) -> int:
     return size
 
 
+def pieces(words: int) -> tuple[int, np.ndarray]:
+    """The window size for an item of so many words, and where its pieces start."""
+    count = -(-words // PIECE)
+    return window_size(words // count), np.arange(count) * words // count
+
+
 def most_edits(size: int) -> int:
-    """The most edits allowed to any item that has windows of this size."""
+    """The most edits that the least edited piece with windows of this size has."""
     return int(EDITS * (max(size + 1, int(size * GROWTH)) - 1))
 
 
@@ -96,26 +107,33 @@ def _has(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``item_id, words, size, keys, pairs, distinct`` of items of at least five words."""
+    """``number, item_id, words, size, reach, keys, pairs, distinct`` of items of at
+    least five words.  ``reach`` is a power of two above the number of words."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, offsets = word_hashes(batch.column("text"))
             rows = []
-            for item, low, high in zip(batch.column("item_id").to_pylist(), offsets[:-1], offsets[1:]):
+            for number, item, low, high in zip(batch.column("number").to_pylist(), batch.column("item_id").to_pylist(),
+                                               offsets[:-1], offsets[1:]):
                 if high - low >= LEAST_WORDS:
-                    own, size = words[low:high], window_size(high - low)
-                    keys = [walk_keys(own, np.zeros(1, np.int64), size, r)[0].astype(np.int64) for r in range(REPETITIONS)]
-                    rows.append({"item_id": item, "words": own.tobytes(), "size": size, "keys": keys, "pairs": _pairs(own),
-                                 "distinct": len(np.unique(_pairs(own[:size])))})
+                    own, reach = words[low:high], 1 << int(high - low).bit_length()
+                    size, starts = pieces(int(high - low))
+                    keys = [{"key": key, "place": place} for r in range(REPETITIONS) for key, place in zip(
+                        mixed(walk_keys(own, starts, size, r) ^ np.uint64(reach)).view(np.int64).tolist(), starts.tolist())]
+                    rows.append({"number": number, "item_id": item, "words": own.tobytes(), "size": size, "reach": reach, "keys": keys,
+                                 "pairs": _pairs(own), "distinct": min(len(np.unique(_pairs(own[s:s + size]))) for s in starts)})
             yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
     item_type = benchmark.schema[id_column].dataType
-    schema = pa.schema([("item_id", pa.string() if item_type.simpleString() == "string" else pa.int64()), ("words", pa.binary()),
-                        ("size", pa.int32()), ("keys", pa.list_(pa.int64())), ("pairs", pa.list_(pa.int64())),
-                        ("distinct", pa.int32())])
+    schema = pa.schema([("number", pa.int64()), ("item_id", pa.string() if item_type.simpleString() == "string" else pa.int64()),
+                        ("words", pa.binary()), ("size", pa.int32()), ("reach", pa.int64()),
+                        ("keys", pa.list_(pa.struct([("key", pa.int64()), ("place", pa.int64())]))),
+                        ("pairs", pa.list_(pa.int64())), ("distinct", pa.int32())])
     kind = "string" if item_type.simpleString() == "string" else "long"
-    return benchmark.select(F.col(id_column).cast(kind).alias("item_id"), F.col(text_column).alias("text")).mapInArrow(
-        described, f"item_id {kind}, words binary, size int, keys array<long>, pairs array<long>, distinct int")
+    return benchmark.select(F.monotonically_increasing_id().alias("number"), F.col(id_column).cast(kind).alias("item_id"),
+                            F.col(text_column).alias("text")).mapInArrow(
+        described, f"number long, item_id {kind}, words binary, size int, reach long, keys array<struct<key:long,place:long>>, "
+                   "pairs array<long>, distinct int")
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -130,9 +148,9 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     repeated documents each is reported."""
     spark = documents.sparkSession
     items = written(_items(benchmark, item_column, item_text_column), "benchmark-items")
-    sizes = sorted(tuple(r) for r in items.groupBy("size").agg(F.min("distinct")).collect())
+    sizes = sorted(tuple(r) for r in items.groupBy("size").agg(F.min("distinct"), F.collect_set("reach")).collect())
     pairs = _bitmap(items.select(F.explode("pairs").alias("bit")))
-    keys = _bitmap(items.select(F.explode("keys").alias("key")).select(F.pmod("key", F.lit(BITS)).alias("bit")))
+    keys = _bitmap(items.select(F.explode("keys.key").alias("key")).select(F.pmod("key", F.lit(BITS)).alias("bit")))
     filters = spark.sparkContext.broadcast((pairs, keys))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +165,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
             row_end = np.repeat(offsets[1:], np.diff(offsets))
             row_start = np.repeat(offsets[:-1], np.diff(offsets))
             found = []
-            for size, distinct in sizes:
+            for size, distinct, reaches in sizes:
                 starts = np.arange(max(0, len(words) - size + 1))
                 # An edit spoils two pairs at most, so windows with fewer known pairs hold no item.
                 # Of a run of one pair only the first counts, which may lie before the window.
@@ -156,35 +174,42 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
                 for part in range(0, len(starts), WINDOWS):
                     own = starts[part:part + WINDOWS]
                     for repetition in range(REPETITIONS):
-                        made = walk_keys(words, own, size, repetition)
-                        hit = _has(keys, (made.view(np.int64) % BITS))
-                        found += [(s, k, size) for s, k in zip(own[hit].tolist(), made[hit].view(np.int64).tolist())]
+                        walked = walk_keys(words, own, size, repetition)
+                        for reach in reaches:
+                            made = mixed(walked ^ np.uint64(reach)).view(np.int64)
+                            hit = _has(keys, made % BITS)
+                            found += [(s, k, reach) for s, k in zip(own[hit].tolist(), made[hit].tolist())]
             if found:
-                start, key, size = (np.array(x, np.int64) for x in zip(*found))
-                reach = np.array([int(s * GROWTH) + 1 + 2 * most_edits(s) for s in size])
-                low = np.maximum(row_start[start], start - [most_edits(s) for s in size])
+                start, key, reach = (np.array(x, np.int64) for x in zip(*found))
+                reach += (2 * EDITS * reach).astype(np.int64)
+                low = np.maximum(row_start[start], start - reach)
                 high = np.minimum(row_end[start], start + reach)
                 row = np.searchsorted(offsets, start, "right") - 1
                 yield pa.RecordBatch.from_arrays([
                     batch.column("doc_id").take(pa.array(row)), batch.column("row").take(pa.array(row)), pa.array(key),
-                    pa.array(low - row_start[start]), pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
-                    ["doc_id", "row", "key", "first", "near"])
+                    pa.array(start - row_start[start]), pa.array(low - row_start[start]),
+                    pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
+                    ["doc_id", "row", "key", "start", "low", "near"])
 
     def verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            made = [word_edits(np.frombuffer(i, np.uint64), np.frombuffer(t, np.uint64)) for i, t in zip(frame["words"], frame["near"])]
-            frame["edits"], frame["last_word"] = [e for e, _ in made], frame["first"] + [end for _, end in made]
             frame["item_words"] = frame["words"].map(len) // 8
+            spare = 2 * (EDITS * frame["item_words"]).astype(int)
+            begin = (frame["first"] - spare - frame["low"]).clip(lower=0)
+            end = frame["first"] + frame["item_words"] + spare - frame["low"]
+            made = [word_edits(np.frombuffer(i, np.uint64), np.frombuffer(t, np.uint64)[a:b])
+                    for i, t, a, b in zip(frame["words"], frame["near"], begin, end)]
+            frame["edits"], frame["last_word"] = [e for e, _ in made], frame["low"] + begin + [last for _, last in made]
             yield frame.loc[frame["edits"] <= EDITS * frame["item_words"], names].astype({"doc_id": object, "item_id": object})
 
     doc_type = documents.schema[id_column].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
     names = ["doc_id", "row", "item_id", "edits", "item_words", "last_word"]
     met = (documents.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
-           .mapInArrow(windows, f"doc_id {doc_type}, row long, key long, first long, near binary")
-           .join(items.select("item_id", "words", F.explode("keys").alias("key")), "key")
-           .dropDuplicates(["row", "item_id", "first"]))
-    return (met.select("doc_id", "row", "item_id", "first", "near", "words")
+           .mapInArrow(windows, f"doc_id {doc_type}, row long, key long, start long, low long, near binary")
+           .join(items.select("number", "item_id", F.inline("keys")), "key")
+           .withColumn("first", F.col("start") - F.col("place")).dropDuplicates(["row", "item_id", "first"]))
+    return (met.join(items.select("number", "words"), "number").select("doc_id", "row", "item_id", "first", "low", "near", "words")
             .mapInPandas(verified, f"doc_id {doc_type}, row long, item_id {item_type}, edits long, item_words long, last_word long")
             .groupBy("row", "item_id").agg(F.min(F.struct("edits", "last_word", "item_words", "doc_id")).alias("best"))
             .select("best.doc_id", "item_id", "best.edits", "best.item_words", "best.last_word"))

@@ -132,6 +132,23 @@ def test_passages_are_found_with_a_few_words_changed(spark, documents):
     assert decontamination.find_passages(docs, benchmark.where("item_id > 9")).count() == 0
 
 
+def test_passages_are_found_at_the_most_edits_whatever_their_length(spark):
+    # Made-up items, each in a document of its own with a fifth of its words replaced, left out or preceded by another.
+    chance, docs, items = random.Random(11), [], []
+    for length in (5, 10, 20, 30, 60, 200):
+        for n in range(100):
+            item = prose(1000 * length + n, length)
+            changed = [[word] for word in item]
+            for i in chance.sample(range(length), length // 5):
+                changed[i] = chance.choice([["other"], [], ["other", item[i]]])
+            items.append((1000 * length + n, " ".join(item)))
+            docs.append((1000 * length + n, " ".join(prose(n, 40) + sum(changed, []) + prose(n + 500, 40))))
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    counts = {r.length: r["count"] for r in found.where("doc_id = item_id").groupBy(F.expr("doc_id div 1000").alias("length")).count().collect()}
+    assert len(counts) == 6 and min(counts.values()) >= 97, counts
+
+
 def test_search_equals_comparing_all_vectors(spark):
     chance = random.Random(9)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(1500)] + [(i, [0.5] * 8) for i in range(1500, 2200)]
