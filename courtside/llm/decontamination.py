@@ -16,7 +16,6 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -191,16 +190,20 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
                     pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
                     ["doc_id", "row", "key", "start", "low", "near"])
 
-    def verified(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame["item_words"] = frame["words"].map(len) // 8
-            spare = 2 * (EDITS * frame["item_words"]).astype(int)
+    def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            frame = batch.select(["first", "low", "near", "words"]).to_pandas()
+            size = frame["words"].map(len).astype(int) // 8
+            spare = 2 * (EDITS * size).astype(int)
             begin = (frame["first"] - spare - frame["low"]).clip(lower=0)
-            end = frame["first"] + frame["item_words"] + spare - frame["low"]
+            end = frame["first"] + size + spare - frame["low"]
             made = [word_edits(np.frombuffer(i, np.uint64), np.frombuffer(t, np.uint64)[a:b])
                     for i, t, a, b in zip(frame["words"], frame["near"], begin, end)]
-            frame["edits"], frame["last_word"] = [e for e, _ in made], frame["low"] + begin + [last for _, last in made]
-            yield frame.loc[frame["edits"] <= EDITS * frame["item_words"], names].astype({"doc_id": object, "item_id": object})
+            edits, last = np.array(made, np.int64).reshape(-1, 2).T
+            found = np.flatnonzero(edits <= EDITS * size)
+            columns = [batch.column(name).take(pa.array(found)) for name in ("doc_id", "row", "item_id")]
+            columns += [pa.array(np.asarray(x, np.int64)[found]) for x in (edits, size, frame["low"] + begin + last)]
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     doc_type = documents.schema[id_column].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
@@ -208,8 +211,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
     met = (documents.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
            .mapInArrow(windows, f"doc_id {doc_type}, row long, key long, start long, low long, near binary")
            .join(items.select("number", "item_id", F.inline("keys")), "key")
-           .withColumn("first", F.col("start") - F.col("place")).dropDuplicates(["row", "item_id", "first"]))
+           .withColumn("first", F.col("start") - F.col("place")).dropDuplicates(["row", "number", "first"]))
     return (met.join(items.select("number", "words"), "number").select("doc_id", "row", "item_id", "first", "low", "near", "words")
-            .mapInPandas(verified, f"doc_id {doc_type}, row long, item_id {item_type}, edits long, item_words long, last_word long")
+            .mapInArrow(verified, f"doc_id {doc_type}, row long, item_id {item_type}, edits long, item_words long, last_word long")
             .groupBy("row", "item_id").agg(F.min(F.struct("edits", "last_word", "item_words", "doc_id")).alias("best"))
             .select("best.doc_id", "item_id", "best.edits", "best.item_words", "best.last_word"))

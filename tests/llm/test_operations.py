@@ -149,6 +149,15 @@ def test_passages_are_found_at_the_most_edits_whatever_their_length(spark):
     assert len(counts) == 6 and min(counts.values()) >= 97, counts
 
 
+def test_passages_without_an_id_are_told_apart(spark):
+    # Made-up items that open alike; each document holds one of them.
+    items = [" ".join(prose(1, 20) + prose(n, 20)) for n in range(10, 18)]
+    docs = spark.createDataFrame([((1 << 60) + n, item) for n, item in enumerate(items)] + [(None, "none of them")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, item) for item in items], "item_id long, text string")
+    found = decontamination.find_passages(docs, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [((1 << 60) + n, None, 0) for n in range(8)]
+
+
 def test_search_equals_comparing_all_vectors(spark):
     chance = random.Random(9)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(1500)] + [(i, [0.5] * 8) for i in range(1500, 2200)]
