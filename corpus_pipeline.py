@@ -15,15 +15,22 @@ from courtside.llm.tokenizing import broadcast_tokenizer
 from courtside.sources.tables import read_table
 
 
-BROADCAST_IDS = 1_000_000
+BROADCAST_ROWS = 1_000_000
+ROW = "_row"
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` except those whose id is in ``ids``; null ids stay.  Up to a million
-    ids are sent to the documents; beyond that both sides are shuffled."""
-    ids = written(ids.select("doc_id").where("doc_id is not null").distinct(), "left-out")
-    small = ids.count() <= BROADCAST_IDS
-    return docs.join(F.broadcast(ids) if small else ids, "doc_id", "left_anti").select(docs.columns)
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, written once so that the numbers stay."""
+    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Numbered ``docs`` except those whose number is in ``rows``, without the numbers.
+    Up to a million numbers are sent to the documents; beyond that both sides are
+    shuffled."""
+    rows = written(rows.select(ROW).distinct(), "left-out")
+    small = rows.count() <= BROADCAST_ROWS
+    return docs.join(F.broadcast(rows) if small else rows, ROW, "left_anti").drop(ROW)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,19 +50,20 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates, and of rows that
-    repeat an id one."""
-    groups = shingle_join.near_duplicates(docs)
-    kept = without(docs, groups.where("component_id != doc_id"))
-    repeated = written(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    if repeated.isEmpty():
-        return kept
-    return without(kept, repeated).unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep one row of each group of near-duplicates, that of the smallest id; null
+    ids come last.  Different texts stay, also where they share an id."""
+    docs = numbered(docs)
+    groups = shingle_join.near_duplicates(docs, id_column=ROW).where("n_links > 0").select(F.col("doc_id").alias(ROW), "component_id")
+    members = written(groups.join(docs.select(ROW, "doc_id"), ROW), "group-members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW)).alias("least"))
+    return without(docs, members.join(kept.select(F.col("least")[ROW].alias(ROW)), ROW, "left_anti"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no passage of the benchmark."""
-    return without(docs, decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    docs = numbered(docs)
+    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW)
+    return without(docs, found.select(F.col("doc_id").alias(ROW)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from courtside.llm import (chat_format, decontamination, language_id, packing, quality_rules, sharding, shingle_join,
                            token_counts, url_filter, vector_search)
 from courtside.llm.tokenizing import broadcast_tokenizer
@@ -158,6 +159,16 @@ def test_passages_without_an_id_are_told_apart(spark):
     assert sorted((r.doc_id, r.item_id, r.edits) for r in found) == [((1 << 60) + n, None, 0) for n in range(8)]
 
 
+def test_stages_remove_rows_whatever_their_ids(spark, scratch):
+    # Made-up documents with repeated and missing ids.
+    clean, other, copied = (" ".join(prose(n, 40)) for n in (1, 2, 3))
+    docs = spark.createDataFrame([(1, clean), (1, copied), (1, other), (0, copied), (None, copied)], "doc_id long, text string")
+    spark.createDataFrame([(7, copied)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(0, copied), (1, clean), (1, other)}
+    assert {tuple(r) for r in corpus_pipeline.remove_benchmark(spark, docs, scratch).collect()} == {(1, clean), (1, other)}
+
+
 def test_search_equals_comparing_all_vectors(spark):
     chance = random.Random(9)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(1500)] + [(i, [0.5] * 8) for i in range(1500, 2200)]
