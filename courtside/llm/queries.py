@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtside.llm import (chat_format, decontamination, language_id, packing, quality_rules, sharding, shingle_join,
-                           token_counts, url_filter, vector_search)
+from courtside.llm import (chat_format, decontamination, infilling, language_id, packing, quality_rules, sharding,
+                           shingle_join, token_counts, url_filter, vector_search)
 from courtside.llm.tokenizing import broadcast_tokenizer
 from courtside.sources.tables import read_table
 
@@ -81,3 +81,11 @@ def speaker_perspectives(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items contained in documents, word for word or slightly changed."""
     return decontamination.find_passages(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, with digests of the outcome
+    and of the text rebuilt from it."""
+    made = infilling.fill_in_middle(read_table(spark, root, "documents"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
