@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtside.llm import (chat_format, decontamination, infilling, language_id, packing, quality_rules, sharding,
-                           shingle_join, token_counts, url_filter, vector_search)
+from courtside.llm import (chat_format, decontamination, id_files, infilling, language_id, packing, quality_rules,
+                           sharding, shingle_join, token_counts, url_filter, vector_search)
 from courtside.llm.tokenizing import broadcast_tokenizer
+from courtside.session import new_work_dir
 from courtside.sources.tables import read_table
 
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"),
@@ -89,3 +90,10 @@ def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
     made = infilling.fill_in_middle(read_table(spark, root, "documents"))
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
                        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The token ids of all documents written to files, and what these files hold."""
+    path = new_work_dir(spark, "token-ids")
+    id_files.write_ids(read_table(spark, root, "documents"), broadcast_tokenizer(spark, "byte_bpe_50k.json"), path)
+    return id_files.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
