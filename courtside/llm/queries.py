@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from courtside.llm import (chat_format, decontamination, id_files, infilling, language_id, packing, quality_rules,
-                           sharding, shingle_join, token_counts, url_filter, vector_search)
+from courtside.llm import (chat_format, decontamination, hard_negatives, id_files, infilling, language_id, packing,
+                           quality_rules, sharding, shingle_join, token_counts, url_filter, vector_search)
 from courtside.llm.tokenizing import broadcast_tokenizer
 from courtside.session import new_work_dir
 from courtside.sources.tables import read_table
@@ -97,3 +97,10 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     path = new_work_dir(spark, "token-ids")
     id_files.write_ids(read_table(spark, root, "documents"), broadcast_tokenizer(spark, "byte_bpe_50k.json"), path)
     return id_files.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def mined_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector.  The labels of every seventh are moved
+    to the next class first, as noise that the mining has to live with."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, label=label)
