@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from courtside.llm.tables import written
-from courtside.llm.words import mixed, word_hashes
+from courtside.llm.words import mixed, slices, word_hashes
 
 LEAST_WORDS = 5
 EDITS = 0.2
@@ -154,7 +154,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, keys = filters.value
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text")):
             words, offsets = word_hashes(batch.column("text"))
             if len(words) < LEAST_WORDS:
                 continue

@@ -84,6 +84,8 @@ class LanguageModel:
         return best, np.minimum(least[np.arange(len(best)), best], 50.0)
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not self.families:
+            return np.full(len(column), UNKNOWN, object), np.zeros(len(column))
         margins = self.margins(column)
         names = list(self.families)
         family, sure = self._winner(None, names, margins)
@@ -103,11 +105,12 @@ def fit_language_model(documents: DataFrame, learn_from: Column, text_column: st
 
     About ``TEXTS_PER_LANGUAGE`` texts of each language are used, drawn by a hash
     of id and text; the model itself has a fixed size per pair of languages.  A
-    language missing from ``families`` is a family of its own."""
+    language missing from ``families`` is a family of its own.  Without any such text
+    the model knows no language and takes every text for ``und``."""
     known = documents.where(learn_from).where(F.col(lang_column).isNotNull() & (F.octet_length(text_column) > 2))
     counts = {r.lang: r.n for r in known.groupBy(F.col(lang_column).alias("lang")).agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel({}, [], np.zeros((0, BUCKETS), np.float32), np.zeros(0))
     share = F.get(F.lit([min(1.0, TEXTS_PER_LANGUAGE / n) for n in counts.values()]),
                   F.array_position(F.lit(list(counts)), F.col(lang_column)).cast("int") - 1)
     drawn = F.pmod(F.xxhash64(id_column, text_column, F.lit("language")), F.lit(1 << 20)) < share * (1 << 20)
@@ -135,7 +138,8 @@ def predict_languages(documents: DataFrame, model: LanguageModel, text_column: s
     """``documents`` with ``lang_pred`` and ``score`` (0 to 1) added.
 
     A text that is null or has no letter is ``und`` with score 0.  Existing
-    columns of these names are replaced."""
+    columns of these names are replaced.  Repeated rows are judged alike; an empty
+    table gives an empty result."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")

@@ -7,6 +7,7 @@ The result is a plain Spark column expression over the statistics.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import reduce
@@ -103,7 +104,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, learn_from: Column, label
     """Learn from labelled documents whose label row satisfies ``learn_from``.
 
     About ``TRAINING_ROWS`` labels are used, drawn by a hash of the id, whatever
-    the size of ``labels``; null ids and labels teach nothing."""
+    the size of ``labels``; null ids and labels teach nothing.  If these texts have
+    one label only, are all alike or are missing, every text gets the same score."""
     usable = labels.where(learn_from & F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
     share = min(1.0, TRAINING_ROWS / max(1, usable.count()))
     drawn = usable.where(F.pmod(F.xxhash64(id_column, F.lit("quality")), F.lit(1 << 20)) < share * (1 << 20)).select(
@@ -119,6 +121,8 @@ def fit_rules(documents: DataFrame, labels: DataFrame, learn_from: Column, label
     assembled = VectorAssembler(inputCols=STATISTICS, outputCol="features").transform(rows)
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=7).fit(assembled)
     rules = sorted({rule for tree in forest.trees for rule in tree_rules(tree.toDebugString)})
+    if not rules:  # the statistics tell no text from another
+        return RuleEnsemble([], math.log(counts.get(1.0, 0.5) / counts.get(0.0, 0.5)))
     fired = rows.select("label", F.array(*[rule_column(rule) for rule in rules]).alias("fired"))
     fired = fired.select("label", array_to_vector("fired").alias("features"))
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, maxIter=60, standardization=False).fit(fired)
@@ -130,8 +134,9 @@ def score_quality(documents: DataFrame, model: RuleEnsemble, text_column: str =
                   threshold: float = 0.3) -> DataFrame:
     """``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from
     ``threshold`` on) added; null texts score as empty ones.  Existing columns of
-    these names are replaced."""
-    kept = [name for name in documents.columns if name not in ("score", "predicted")]
+    these names, in any case, are replaced.  Repeated rows score alike; an empty
+    table gives an empty result."""
+    kept = [name for name in documents.columns if name.lower() not in ("score", "predicted")]
     scored = documents.select(F.struct(*[F.col(f"`{name}`") for name in kept]).alias("_row"),
                               _statistics(F.col(text_column)).alias("_s")).select("_row", "_s.*")
     return (scored.select("_row.*", model.score().alias("score"))

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from courtside.llm.tables import frequent, written
-from courtside.llm.words import mixed, shingle_hashes, word_hashes
+from courtside.llm.words import mixed, shingle_hashes, slices, word_hashes
 from courtside.operators.graph import connected_components
 from courtside.session import checkpoint_root
 
@@ -37,7 +37,7 @@ COLUMNS = 4096
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:
     """Ids, distinct shingles and node of the documents of each batch.  The node
     is a hash of the whole set, 0 for an empty one."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, "text")):
         hashes, ends = shingle_hashes(*word_hashes(batch.column("text")), size)
         sets = [np.unique(hashes[low:high]) for low, high in zip(ends[:-1], ends[1:])]
         nodes = np.array([np.add.reduce(mixed(s)) + np.uint64(len(s)) if len(s) else 0 for s in sets], np.uint64)

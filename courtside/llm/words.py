@@ -7,7 +7,7 @@ the cost per byte is a few array operations.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ import pyarrow as pa
 
 SLICE = 1 << 20
 TEXTS_AT_ONCE = 500
+BYTES_AT_ONCE = 2 << 20
 _RANDOM = np.random.default_rng(20240229)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -55,11 +56,23 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``batch`` in slices whose texts hold about ``BYTES_AT_ONCE``, or one text if that
+    is longer, so that arrays made from them stay small whatever the size of a batch."""
+    _, offsets = text_bytes(batch.column(column) if column else batch)
+    low = 0
+    while low < len(batch):
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BYTES_AT_ONCE, "right")) - 1)
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def measured(texts: pd.Series, measure: Callable[[pa.Array], pd.DataFrame]) -> pd.DataFrame:
-    """``measure`` of all texts, a few at a time, so that its arrays stay small
-    whatever the size of a batch."""
-    return pd.concat([measure(pa.array(texts.iloc[i:i + TEXTS_AT_ONCE], pa.large_string()))
-                      for i in range(0, max(1, len(texts)), TEXTS_AT_ONCE)], ignore_index=True)
+    """``measure`` of all texts, a slice at a time."""
+    if not len(texts):
+        return measure(pa.array([], pa.large_string()))
+    return pd.concat([measure(part) for i in range(0, len(texts), TEXTS_AT_ONCE)
+                      for part in slices(pa.array(texts.iloc[i:i + TEXTS_AT_ONCE], pa.large_string()))], ignore_index=True)
 
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
