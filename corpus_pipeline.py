@@ -15,55 +15,53 @@ from courtside.llm.tokenizing import broadcast_tokenizer
 from courtside.sources.tables import read_table
 
 
-BROADCAST_ROWS = 1_000_000
-ROW = "_row"
+def whole(docs: DataFrame) -> DataFrame:
+    """``text`` with all columns as ``document``, so that none is mistaken for a result."""
+    return docs.select("text", F.struct("*").alias("document"))
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row, written once so that the numbers stay."""
-    return written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    """Each row as ``document`` with a ``number``, written once so that the numbers stay."""
+    return written(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered")
 
 
-def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Numbered ``docs`` except those whose number is in ``rows``, without the numbers.
-    Up to a million numbers are sent to the documents; beyond that both sides are
-    shuffled."""
-    rows = written(rows.select(ROW).distinct(), "left-out")
-    small = rows.count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(rows) if small else rows, ROW, "left_anti").drop(ROW)
+def without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` rows except those with a number in ``numbers``."""
+    return docs.join(written(numbers.select("number").distinct(), "left-out"), "number", "left_anti").select("document.*")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are in some language: null texts and texts without any
     letter go."""
-    if docs.where("lang is not null and text is not null").isEmpty():
-        return docs.where(F.col("text").rlike(r"\p{L}"))
     model = language_id.fit_language_model(docs, id_remainder(3) != 1)
-    judged = language_id.predict_languages(docs, model)
-    return judged.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    if not model.families:  # nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.predict_languages(whole(docs), model).where(F.col("lang_pred") != language_id.UNKNOWN).select("document.*")
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that the rules, learned from the labels, take for good."""
+    """Keep documents that the rules, learned from the labels, take for good.  Without
+    any label all stay."""
     model = quality_rules.fit_rules(docs, read_table(spark, sf_dir, "labels"), id_remainder(5) != 0)
-    return quality_rules.score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return quality_rules.score_quality(whole(docs), model).where("predicted = 1").select("document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, that of the smallest id; null
     ids come last.  Different texts stay, also where they share an id."""
     docs = numbered(docs)
-    groups = shingle_join.near_duplicates(docs, id_column=ROW).where("n_links > 0").select(F.col("doc_id").alias(ROW), "component_id")
-    members = written(groups.join(docs.select(ROW, "doc_id"), ROW), "group-members")
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW)).alias("least"))
-    return without(docs, members.join(kept.select(F.col("least")[ROW].alias(ROW)), ROW, "left_anti"))
+    groups = shingle_join.near_duplicates(docs, id_column="number", text_column="document.text")
+    groups = groups.where("n_links > 0").select(F.col("doc_id").alias("number"), "component_id")
+    members = written(groups.join(docs.select("number", "document.doc_id"), "number"), "group-members")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "number")).alias("least"))
+    return without(docs, members.join(kept.select("least.number"), "number", "left_anti"))
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that hold no passage of the benchmark."""
     docs = numbered(docs)
-    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW)
-    return without(docs, found.select(F.col("doc_id").alias(ROW)))
+    found = decontamination.find_passages(docs, read_table(spark, sf_dir, "benchmark"), id_column="number", text_column="document.text")
+    return without(docs, found.select(F.col("doc_id").alias("number")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
