@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from courtside.llm.tables import written
 from courtside.llm.token_counts import PreTokens
-from courtside.llm.tokenizing import tokenizer_of
+from courtside.llm.tokenizing import MARKS, as_bytes, tokenizer_of
 
 BLOCK = 4 << 20
 SAMPLED = 2_000
@@ -55,8 +55,18 @@ class ChunkIds(dict):
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def pre_token(self, text: str) -> bytes:
+        """Ids of a text that the tokenizer does not cut before it looks for pieces."""
+        return array("I", [piece.id for piece in self.tokenizer.model.tokenize(as_bytes(text))]).tobytes()
+
     def __missing__(self, chunk: str) -> bytes:
-        found = self.ids(" " + chunk)
+        core = chunk.rstrip(MARKS)
+        if not core.isalpha() or not core.isascii() and max(core) > "\xff":
+            found = self.ids(" " + chunk)
+        elif len(core) < len(chunk):  # a word and the marks after it
+            found = self[core] + self.pre_token(chunk[len(core):])
+        else:
+            found = self.pre_token(" " + chunk)
         if len(chunk) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()

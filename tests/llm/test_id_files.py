@@ -18,8 +18,8 @@ def tokenizer(spark):
 
 def texts():
     draw = random.Random(3)
-    parts = ["a", "don't", "é", " ", " ", "\n", " ", "12", "?!", "<|endoftext|>", " word", " long winded"]
-    return [None, "", " ", "tail ", "word " * 40_000] + ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(400)]
+    parts = ["a", "don't", "é", " ", " ", "\n", " ", "12", "?!", "<|endoftext|>", " word", " long winded", " día,", " ŁÓDŹ.", " a|b", " it's!"]
+    return [None, "", " ", "tail ", "word " * 40_000] + ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(1500)]
 
 
 def test_files_give_back_the_tokenizers_ids_in_order(spark, tokenizer, scratch, monkeypatch):
