@@ -16,6 +16,7 @@ import argparse
 import sys
 
 from courtside.jobs import analytics, curated, graph, history, ingest, live, models, refresh, transform
+from courtside.sources.sinks import VersionedTable
 from courtside.streaming import queries as streams
 
 _MODULES = [transform, analytics, curated, refresh, history, ingest, live, graph, models, streams]
@@ -68,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "build":
         transform.build_marts_and_checks(spark, args.root).show(truncate=False)
-        report = spark.read.parquet(transform.JobContext(spark, args.root).path("quality_report"))
+        report = VersionedTable(spark, transform.JobContext(spark, args.root).path("quality_report")).read()
         failed = report.where("not passed")
         if not failed.isEmpty():
             failed.show(truncate=False)

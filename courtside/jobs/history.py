@@ -99,6 +99,15 @@ def history_as_of_date(spark: SparkSession, root: str,
         *OVERVIEW_COLUMNS, "updated_at", "valid_from", "valid_to")
 
 
+def history_run_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivered run did to the overview history: tournaments added,
+    returned, moved and removed, and the rows it opened, closed and left open."""
+    runs = read_table(spark, root, "overview_runs")
+    store_root = new_work_dir(spark, "overview_history")
+    replay_runs(spark, runs, store_root)
+    return overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema).run_log()
+
+
 def missed_changes(latest: DataFrame, history: DataFrame) -> DataFrame:
     """Tournaments whose open versions differ from the latest extract, with the
     number of rows on either side alone.  A version opens only when the start date

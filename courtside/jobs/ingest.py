@@ -18,7 +18,7 @@ from courtside.schemas import RAW_SCHEMAS
 from courtside.session import new_work_dir
 from courtside.sources.landing import (DATASET_PATTERNS, dataset_of, list_source_files,
                                        read_lines, select_source_files as datasets_of_files)
-from courtside.sources.sinks import publish_table, reset_table
+from courtside.sources.sinks import reset_table, rewrite_table
 from courtside.sources.tables import read_table
 
 DATASETS = list(DATASET_PATTERNS)
@@ -39,9 +39,9 @@ def load_dataset(lines: DataFrame, dataset: str, out_root: str) -> tuple[DataFra
     """Load the lines of one dataset's files; returns the typed table, the rejected lines and
     the staged lines, as stored."""
     out_root = out_root.rstrip("/")
-    staged = publish_table(parse_lines(lines, dataset), f"{out_root}/staging/{dataset}")
-    loaded = publish_table(loaded_rows(staged, dataset), f"{out_root}/{dataset}")
-    rejects = publish_table(rejected_lines(staged, dataset), f"{out_root}/rejects/{dataset}")
+    staged = rewrite_table(parse_lines(lines, dataset), f"{out_root}/staging/{dataset}")
+    loaded = rewrite_table(loaded_rows(staged, dataset), f"{out_root}/{dataset}")
+    rejects = rewrite_table(rejected_lines(staged, dataset), f"{out_root}/rejects/{dataset}")
     return loaded, rejects, staged
 
 

@@ -6,8 +6,8 @@ pass and equal to applying the batches one by one in fetch order:
 * ``daily_scrape``: a non-empty batch replaces the whole table, so the table
   ends as the last non-empty batch; it is replaced by committed versions, so a
   failed write never leaves it empty;
-* ``keep_history``: the table is partitioned by load date and a non-empty batch
-  replaces its own date in one commit, so each date ends as its last non-empty batch;
+* ``keep_history``: a non-empty batch replaces the rows of its own load date in one
+  commit, so each date ends as its last non-empty batch;
 * ``append_history``: every batch is appended.
 """
 
@@ -20,7 +20,7 @@ from courtside.plans import live
 from courtside.schemas import LIVE_RANKINGS
 from courtside.session import checkpoint_root, new_work_dir
 from courtside.sources.pages import extract_table_rows
-from courtside.sources.sinks import DatedTable, VersionedTable, append_rows, ensure_table
+from courtside.sources.sinks import VersionedTable, append_rows, ensure_table
 from courtside.sources.tables import read_table
 
 
@@ -66,9 +66,10 @@ class LiveTable:
     def replace_days(self, batch: DataFrame) -> DataFrame:
         """Replace the rows of each load date present in a batch, in one commit;
         other dates stay."""
-        table = DatedTable(self.spark, self.path, LIVE_RANKINGS, "scraped_at")
-        table.replace(batch)
-        return table.read()
+        table = VersionedTable(self.spark, self.path)
+        if table.log.last() is None or not batch.isEmpty():
+            table.replace_keys(batch, ["scraped_at"], LIVE_RANKINGS)
+        return table.read(LIVE_RANKINGS)
 
     def append(self, batch: DataFrame) -> DataFrame:
         ensure_table(self.spark, self.path, LIVE_RANKINGS, ["scraped_at"])

@@ -47,7 +47,7 @@ def mart_plans(ctx: JobContext, overview: DataFrame | None = None) -> dict[str,
 
 
 def build_mart(ctx: JobContext, name: str) -> DataFrame:
-    """Overwrite one mart table and return it as stored."""
+    """Rebuild one mart and return it as stored; readers keep the old one until then."""
     stored = publish_table(mart_plans(ctx)[name], ctx.path("marts", name))
     if name == "matches_over_years":
         return stored.orderBy(F.asc_nulls_last("match_year"), F.asc_nulls_last("surface"))

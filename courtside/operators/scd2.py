@@ -15,9 +15,9 @@ One run compares a full source extract with the current history:
 Intervals are half-open ``[valid_from, valid_to)``; ``valid_to`` is NULL while a
 version is open.  Applying the same run twice changes nothing.
 
-Everything is decided per key from a one-row-per-key decision table, so no
-step gathers a key's rows or the whole table in one task.  Closed versions never change again, which lets the
-store below keep them append-only.
+All rows of a key open together and close together, so a run is decided per key
+from one row per key, and the store below writes what changes: the rows that open,
+and one row for each key that opened, moved or closed.
 """
 
 from __future__ import annotations
@@ -25,11 +25,9 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
-from courtside.sources.sinks import CommitLog, attempt_folder
-
-VALIDITY = ["updated_at", "valid_from", "valid_to", "scd_id"]
+from courtside.sources.sinks import CommitLog, attempt_folder, path_exists
 
 
 def history_schema(source_schema: T.StructType) -> T.StructType:
@@ -49,105 +47,49 @@ def _scd_id(columns: list[str], run: Column) -> Column:
     return F.sha2(F.to_json(F.struct(*columns, "updated_at", "valid_from", opened_by)), 256)
 
 
-KEY_STATE = ["cur_updated_at", "cur_valid_from", "last_valid_to"]
-
-
-def key_state_schema(history_schema: T.StructType, key: list[str]) -> T.StructType:
-    """One row per key ever opened: the open version's update time and start
-    (NULL when the key has no open rows) and the end of its last closed version."""
-    fields = [history_schema[k] for k in key]
-    return T.StructType(fields + [T.StructField(c, T.TimestampType()) for c in KEY_STATE])
-
-
-_COMPACTION = "compaction"
 _NULL_KEY = "snapshot source has a NULL key"
 _REPEATED_KEY = "snapshot source repeats a key"
+CHANGES = [T.StructField("version", T.LongType()), T.StructField("action", T.StringType()),
+           T.StructField("updated_at", T.TimestampType()), T.StructField("valid_from", T.TimestampType()),
+           T.StructField("closed_version", T.LongType()), T.StructField("closed_at", T.TimestampType())]
+ADDED, RETURNED, MOVED, REMOVED = "added", "returned", "moved", "removed"
+
 
+def key_state(changes: DataFrame, key: list[str]) -> DataFrame:
+    """One row per key ever opened: the ``open_version`` with its update time and
+    start (NULL if the key is closed), and the end of its last closed version."""
+    latest = F.max(F.struct("version", "updated_at", "valid_from", (F.col("action") != REMOVED).alias("is_open"))).alias("latest")
+    return changes.groupBy(*key).agg(latest, F.max("closed_at").alias("last_closed")).select(
+        *key, F.when(F.col("latest.is_open"), F.col("latest.version")).alias("open_version"),
+        F.col("latest.updated_at").alias("open_updated_at"), F.col("latest.valid_from").alias("open_from"), "last_closed")
 
-def decide(key_state: DataFrame, source: DataFrame, key: list[str], updated_at: Column,
-           run_ts: dt.datetime, unique_keys: bool = False) -> DataFrame:
-    """One row per key of the source or the state: the key state after the run
-    plus the run's decision for the key (``__action``, ``__new_upd``,
-    ``__opened_from``).
+
+def changed_keys(state: DataFrame, source: DataFrame, key: list[str], updated_at: Column, run_ts: dt.datetime,
+                 version: int, unique_keys: bool = False) -> DataFrame:
+    """What a run does to each key that it changes, as rows of ``CHANGES``.
 
     The source is reduced to one update time per key with a map-side combined
     aggregate (a key holding a large share of the rows is reduced inside each
-    task) and full-outer-joined with the key state.  A NULL key, or a repeated
-    key when ``unique_keys`` is set, fails the job that materialises this table.
-    """
+    task).  A NULL key, or a repeated key when ``unique_keys`` is set, fails the job
+    that materialises this table."""
     run = F.lit(run_ts).cast("timestamp")
-    null_ts = F.lit(None).cast("timestamp")
-    upd = updated_at.alias("__upd")
-    new_upd = (source.select(*key, upd).where(F.col("__upd").isNotNull())
-               .groupBy(*key).agg(F.max("__upd").alias("__new_upd"),
-                                  F.count(F.lit(1)).alias("__rows")))
-    new, cur, cur_from, last_to = (F.col("__new_upd"), F.col("cur_updated_at"),
-                                   F.col("cur_valid_from"), F.col("last_valid_to"))
-    action = (F.when(cur.isNull() & new.isNotNull(), F.lit("open"))
-              .when(cur.isNull(), F.lit("none"))
-              .when(new.isNull(), F.lit("close"))
-              .when(new > cur, F.lit("replace"))
-              .otherwise(F.lit("keep")))
+    times = (source.select(*key, updated_at.alias("new")).where("new is not null")
+             .groupBy(*key).agg(F.max("new").alias("new"), F.count(F.lit(1)).alias("rows")))
+    new, start, last = F.col("new"), F.col("open_from"), F.col("last_closed")
+    is_open = F.col("open_version").isNotNull()
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key])
-    action = F.when(null_key & new.isNotNull(), F.raise_error(F.lit(_NULL_KEY)).cast("string")).otherwise(action)
+    action = F.when(null_key & new.isNotNull(), F.raise_error(F.lit(_NULL_KEY)).cast("string"))
     if unique_keys:
-        action = F.when(F.col("__rows") > 1, F.raise_error(F.lit(_REPEATED_KEY)).cast("string")).otherwise(action)
-    d = new_upd.join(key_state, key, "full_outer").withColumn("__action", action)
-    act = F.col("__action")
-    opened_from = (F.when(act == "replace", F.greatest(new, cur_from))
-                   .when(act == "open", F.when(last_to.isNotNull(), F.greatest(run, last_to)).otherwise(new)))
-    closes_at = (F.when(act == "replace", F.greatest(new, cur_from))
-                 .when(act == "close", F.greatest(run, cur_from)))
-    d = d.withColumn("__opened_from", opened_from).withColumn("__closes_at", closes_at)
-    return d.select(
-        *key,
-        F.when(act.isin("open", "replace"), new).when(act == "close", null_ts).otherwise(cur)
-         .alias("cur_updated_at"),
-        F.when(act.isin("open", "replace"), F.col("__opened_from")).when(act == "close", null_ts)
-         .otherwise(cur_from).alias("cur_valid_from"),
-        F.greatest(last_to, F.col("__closes_at")).alias("last_valid_to"),
-        "__action", "__new_upd", "__opened_from")
-
-
-def versions(decisions: DataFrame, open_rows: DataFrame, source: DataFrame, key: list[str],
-             updated_at: Column, run_ts: dt.datetime,
-             columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(newly_closed, open_after)`` from the run's decisions: open rows of
-    replaced or vanished keys close, source rows of opened or replaced keys open
-    (repeated source rows once).  The decision table has one row per key and is
-    joined back to the rows; adaptive execution broadcasts it when small and
-    splits skewed partitions otherwise."""
-    run = F.lit(run_ts).cast("timestamp")
-    act = F.col("__action")
-    src = source.select(*columns).where(updated_at.isNotNull())
-    starting = decisions.where(act.isin("open", "replace")).select(*key, "__new_upd", "__opened_from")
-    new_rows = (src.distinct().join(starting, key)
-                .select(*columns, F.col("__new_upd").alias("updated_at"),
-                        F.col("__opened_from").alias("valid_from"),
-                        F.lit(None).cast("timestamp").alias("valid_to"))
-                .withColumn("scd_id", _scd_id(columns, run)))
-    ending = decisions.where(act.isin("replace", "close")).select(*key, "__action", "__new_upd")
-    closes_row = (F.when(act == "replace", F.greatest("__new_upd", "valid_from"))
-                  .when(act == "close", F.greatest(run, "valid_from")))
-    acted = (open_rows.join(ending, key, "left").withColumn("valid_to", closes_row)
-             .select(*columns, *VALIDITY))
-    newly_closed = acted.where(F.col("valid_to").isNotNull())
-    open_after = acted.where(F.col("valid_to").isNull()).unionByName(new_rows)
-    return newly_closed, open_after
-
-
-def apply_run(open_rows: DataFrame, key_state: DataFrame, source: DataFrame, key: list[str],
-              updated_at: Column, run_ts: dt.datetime,
-              columns: list[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one source extract, given the open history rows and the key state.
-
-    Returns ``(newly_closed, open_after, key_state_after)``.  Versions closed by
-    earlier runs are neither read nor returned, so the work of a run depends on
-    the extract, the open rows and the number of keys, not on how long the
-    history is."""
-    decisions = decide(key_state, source, key, updated_at, run_ts)
-    newly_closed, open_after = versions(decisions, open_rows, source, key, updated_at, run_ts, columns)
-    return newly_closed, open_after, decisions.select(*key, *KEY_STATE)
+        action = action.when(F.col("rows") > 1, F.raise_error(F.lit(_REPEATED_KEY)).cast("string"))
+    action = (action.when(is_open & new.isNull(), REMOVED).when(is_open & (new > F.col("open_updated_at")), MOVED)
+              .when(~is_open & new.isNotNull(), F.when(last.isNull(), ADDED).otherwise(RETURNED)))
+    moved_at = F.greatest(new, start)
+    opens_at = (F.when(F.col("action") == ADDED, new).when(F.col("action") == RETURNED, F.greatest(run, last))
+                .when(F.col("action") == MOVED, moved_at))
+    closes_at = F.when(F.col("action") == MOVED, moved_at).when(F.col("action") == REMOVED, F.greatest(run, start))
+    return times.join(state, key, "full_outer").withColumn("action", action).where("action is not null").select(
+        *key, F.lit(version).cast("long").alias("version"), "action", new.alias("updated_at"), opens_at.alias("valid_from"),
+        F.col("open_version").alias("closed_version"), closes_at.alias("closed_at"))
 
 
 class DuplicateKeyError(RuntimeError):
@@ -160,86 +102,58 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 class SnapshotStore:
-    """History kept as append-only closed versions, the current open rows and a
-    one-row-per-key state.
-
-    Each run attempt writes its rows once, to
-    ``<root>/data/commit=<attempt>/part=closed`` (the rows it closed) and
-    ``.../part=open`` (every row open after it), and its key state to
-    ``<root>/keys/<attempt>``; then it appends the attempt to the commit log at
-    ``<root>/commits``.  The history is the closed parts of all committed
-    attempts plus the open part of the last, read with partition pruning.  An
-    attempt that dies before its commit leaves folders no reader looks at.  Each
-    commit records the run time it applied.
-    """
+    """History kept as two append-only tables, so that a run costs what it changes.
+
+    ``<root>/rows/commit=<attempt>`` holds the rows that a run opened and
+    ``<root>/changes/commit=<attempt>`` one row per key that it changed, which also
+    says when the key's earlier version ended.  An attempt counts once it is in the
+    commit log at ``<root>/commits``; one that dies before that leaves folders no
+    reader looks at.  Each commit records the run time it applied."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  key: list[str] | None = None):
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
         self.key = key or [schema.fieldNames()[0]]
         self.log = CommitLog(spark, f"{self.root}/commits")
-        self._stored = T.StructType(list(schema.fields) + [
-            T.StructField("commit", T.StringType()), T.StructField("part", T.StringType())])
-        self._state_schema = key_state_schema(schema, self.key)
+        self._rows_schema = T.StructType([f for f in schema if f.name != "valid_to"] + [T.StructField("version", T.LongType())])
+        self._changes_schema = T.StructType([schema[k] for k in self.key] + CHANGES)
 
-    def _runs(self) -> list[tuple[int, str | None, str]]:
-        """Commits that applied a run (compactions excluded), oldest first."""
-        return [e for e in self.log.entries() if e[1] != _COMPACTION]
+    def applied_runs(self) -> list[str]:
+        return [tag for _, tag, _ in self.log.entries() if tag]
 
-    def _last_run(self) -> tuple[int, str | None, str] | None:
-        runs = self._runs()
-        return runs[-1] if runs else None
+    def _committed(self, name: str, schema: T.StructType) -> DataFrame:
+        """Rows of the table ``name`` that committed runs wrote."""
+        if not path_exists(self.spark, f"{self.root}/{name}"):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(T.StructType([*schema, T.StructField("commit", T.StringType())])).parquet(f"{self.root}/{name}")
+        return stored.where(F.col("commit").isin(self.log.folders())).drop("commit")
 
-    def applied_runs(self) -> list[str]:
-        return [tag for _, tag, _ in self._runs() if tag]
-
-    def _data(self) -> DataFrame:
-        return self.spark.read.schema(self._stored).parquet(f"{self.root}/data")
-
-    def _closed(self) -> DataFrame:
-        """Closed versions: the latest compacted base, if any, plus the closed
-        parts of the runs committed after it."""
-        compactions = [e for e in self.log.entries() if e[1] == _COMPACTION]
-        after = compactions[-1][0] if compactions else 0
-        folders = [folder for version, _, folder in self._runs() if version > after]
-        closed = (self._data().where((F.col("part") == "closed") & F.col("commit").isin(folders))
-                  .drop("commit", "part"))
-        if compactions:
-            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/{compactions[-1][2]}")
-            closed = base.unionByName(closed)
-        return closed
+    def changes(self) -> DataFrame:
+        """Every change of a key: the run's ``version`` and ``action``, when the key's
+        new version starts, and which earlier one it closed at what time."""
+        return self._committed("changes", self._changes_schema)
 
     def history(self) -> DataFrame:
-        if self._last_run() is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self._closed().unionByName(self.open_rows())
-
-    def open_rows(self) -> DataFrame:
-        last = self._last_run()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return (self._data().where((F.col("part") == "open") & (F.col("commit") == last[2]))
-                .drop("commit", "part"))
-
-    def key_state(self) -> DataFrame:
-        last = self._last_run()
-        if last is None:
-            return self.spark.createDataFrame([], self._state_schema)
-        return self.spark.read.schema(self._state_schema).parquet(f"{self.root}/keys/{last[2]}")
-
-    def compact(self, files: int | None = None) -> None:
-        """Rewrite every committed closed version into one base set (optionally
-        ``files`` files) and commit it; later runs add closed parts after it.
-        The history read afterwards is unchanged; readers that started before
-        the compaction commit keep reading the parts they resolved."""
-        if self._last_run() is None:
-            return
-        folder = attempt_folder(self.log.next_version())
-        closed = self._closed()
-        if files:
-            closed = closed.repartition(files)
-        closed.write.mode("overwrite").parquet(f"{self.root}/base/{folder}")
-        self.log.append(self.log.next_version(), _COMPACTION, folder)
+        closed = self.changes().where("closed_version is not null").select(
+            *self.key, F.col("closed_version").alias("version"), F.col("closed_at").alias("valid_to"))
+        return self._committed("rows", self._rows_schema).join(closed, [*self.key, "version"], "left").select(*self.schema.fieldNames())
+
+    def run_log(self) -> DataFrame:
+        """What each run did, one row per run time: keys ``added``, ``returned``,
+        ``moved`` and ``removed``, and the history rows it opened, closed and left open."""
+        runs = self.spark.createDataFrame([(version, dt.datetime.fromisoformat(tag)) for version, tag, _ in self.log.entries() if tag],
+                                          "version long, run_ts timestamp")
+        changes = self.changes()
+        keys = changes.groupBy("version").agg(*[F.count_if(F.col("action") == a).alias(a) for a in (ADDED, RETURNED, MOVED, REMOVED)])
+        opened = self._committed("rows", self._rows_schema).groupBy(*self.key, "version").agg(F.count(F.lit(1)).alias("rows"))
+        closings = changes.where("closed_version is not null").select(*self.key, F.col("closed_version").alias("version"), F.col("version").alias("closed_by"))
+        closed = opened.join(closings, [*self.key, "version"]).groupBy(F.col("closed_by").alias("version")).agg(F.sum("rows").alias("rows_closed"))
+        opened = opened.groupBy("version").agg(F.sum("rows").alias("rows_opened"))
+        counts = [ADDED, RETURNED, MOVED, REMOVED, "rows_opened", "rows_closed"]
+        by_run = (runs.join(keys, "version", "left").join(opened, "version", "left").join(closed, "version", "left")
+                  .groupBy("run_ts").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts]))
+        so_far = Window.orderBy("run_ts")  # one row per run
+        return by_run.withColumn("rows_open", F.sum(F.col("rows_opened") - F.col("rows_closed")).over(so_far))
 
     def apply(self, source: DataFrame, key: list[str], updated_at: Column,
               run_ts: dt.datetime, columns: list[str], commit: bool = True,
@@ -249,30 +163,26 @@ class SnapshotStore:
         A NULL key cannot be versioned and refuses the run.  By default all rows
         of a key form one version (a key may hold many rows); ``unique_keys``
         refuses a run whose source repeats a key instead.  Either way a refused
-        run writes nothing.  ``commit=False`` stops after writing the data, as a
-        job killed before its commit would."""
+        run writes nothing that readers see.  ``commit=False`` stops after writing
+        the data, as a job killed before its commit would."""
         if list(key) != self.key:
             raise ValueError(f"store is keyed by {self.key}, not {key}")
         version = self.log.next_version()
         folder = attempt_folder(version)
-        # The decision table doubles as the next key state: written once, then
-        # read back for the row write, so the source is aggregated only once.
-        decisions = decide(self.key_state(), source, key, updated_at, run_ts, unique_keys)
+        path = f"{self.root}/changes/commit={folder}"
         try:
-            decisions.write.mode("overwrite").parquet(f"{self.root}/keys/{folder}")
+            changed_keys(key_state(self.changes(), key), source, key, updated_at, run_ts, version, unique_keys).write.parquet(path)
         except Exception as exc:
             for marker in (_NULL_KEY, _REPEATED_KEY):
                 if marker in str(exc):
                     raise DuplicateKeyError(f"run {run_ts.isoformat()}: {marker}") from None
             raise
-        decided = self.spark.read.parquet(f"{self.root}/keys/{folder}")
-        newly_closed, open_after = versions(decided, self.open_rows(), source, key, updated_at,
-                                            run_ts, columns)
-        out = (newly_closed.withColumn("part", F.lit("closed"))
-               .unionByName(open_after.withColumn("part", F.lit("open")))
-               .withColumn("commit", F.lit(folder)))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("commit", "part").parquet(f"{self.root}/data"))
+        opening = self.spark.read.schema(self._changes_schema).parquet(path).where("valid_from is not null")
+        if not opening.isEmpty():
+            rows = (source.select(*columns).where(updated_at.isNotNull())
+                    .join(opening.select(*key, "version", "updated_at", "valid_from"), key).distinct())
+            (rows.withColumn("scd_id", _scd_id(columns, F.lit(run_ts).cast("timestamp"))).select(*self._rows_schema.fieldNames())
+             .write.parquet(f"{self.root}/rows/commit={folder}"))
         if commit:
             self.log.append(version, run_ts.isoformat(), folder)
         return self.history()

@@ -7,20 +7,28 @@ a small commit log; readers only ever see committed versions.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
+from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from courtside.sources.tables import file_system
 
 
-def publish_table(df: DataFrame, path: str) -> DataFrame:
-    """Rebuild a table from a query (full overwrite) and return it as stored."""
+def rewrite_table(df: DataFrame, path: str) -> DataFrame:
+    """Rebuild a working table from a query (full overwrite) and return it as stored.
+    The table cannot be read meanwhile."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def publish_table(df: DataFrame, path: str) -> DataFrame:
+    """Rebuild a table from a query and return it as stored.  Readers keep the
+    version before until the new one is complete, also if the write stops halfway."""
+    return VersionedTable(df.sparkSession, path).write(df)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a query under a name without materialising it."""
     df.createOrReplaceTempView(name)
@@ -65,23 +73,16 @@ def _remove_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hadoop_path, True)
 
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType(), False),
-    T.StructField("tag", T.StringType(), True),
-    T.StructField("folder", T.StringType(), False),
-    T.StructField("committed_at", T.TimestampType(), False),
-])
-
-
 def attempt_folder(version: int) -> str:
     """A folder name unique to one write attempt of ``version``."""
     return f"{version:08d}-{uuid.uuid4().hex[:12]}"
 
 
 class CommitLog:
-    """An append-only log of committed versions at ``<path>``, one tiny Parquet
-    file per commit.  The process holding the log is its single writer, so the
-    log is read once and then tracked in memory."""
+    """The committed versions of a table: one empty file per commit in ``path``,
+    whose name says all.  Creating a file is one step on any file system, so a
+    version is committed or not.  The process holding the log is its single writer,
+    so the log is read once and then tracked in memory."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -90,12 +91,9 @@ class CommitLog:
     def entries(self) -> list[tuple[int, str | None, str]]:
         """(version, tag, folder) of every commit, oldest first."""
         if self._entries is None:
-            if path_exists(self.spark, self.path):
-                rows = (self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
-                        .select("version", "tag", "folder").collect())
-                self._entries = sorted((r.version, r.tag, r.folder) for r in rows)
-            else:
-                self._entries = []
+            fs, path = file_system(self.spark, self.path)
+            names = [status.getPath().getName().split(",") for status in fs.listStatus(path)] if fs.exists(path) else []
+            self._entries = sorted((int(version), unquote(tag) or None, folder) for version, tag, folder in names)
         return self._entries
 
     def folders(self) -> list[str]:
@@ -110,9 +108,8 @@ class CommitLog:
         return 1 if last is None else last[0] + 1
 
     def append(self, version: int, tag: str | None, folder: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc)
-        (self.spark.createDataFrame([(version, tag, folder, now)], _LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(self.path))
+        fs, path = file_system(self.spark, f"{self.path}/{version:08d},{quote(tag or '', safe='')},{folder}")
+        fs.create(path, False).close()
         self.entries().append((version, tag, folder))
 
 
@@ -154,63 +151,19 @@ class VersionedTable:
         self._written.append(folder)
         return self.commit(folder, tag) if commit else staged
 
+    def replace_keys(self, batch: DataFrame, key: list[str], schema: T.StructType, tag: str | None = None, commit: bool = True) -> None:
+        """Replace all rows that share their ``key`` with a row of ``batch`` by the
+        batch, in one version; other rows stay.  Keys compare NULL-safely."""
+        batch = batch.select(*schema.fieldNames())
+        current = self.read(schema)
+        if current is not None:
+            keys = batch.select(*key).distinct()
+            same = reduce(lambda a, b: a & b, [current[k].eqNullSafe(keys[k]) for k in key])
+            batch = current.join(keys, same, "left_anti").unionByName(batch)
+        self.write(batch, tag, commit)
+
     def drop_superseded(self) -> None:
         """Delete the versions that this object wrote, except for the last two: a
         reader may still be at the one before the current."""
         while len(self._written) > 2:
             _remove_folder(self.spark, f"{self.root}/{self._written.pop(0)}")
-
-
-class DatedTable:
-    """A table partitioned by a date column, where one commit replaces every date
-    of a batch and leaves the others alone.
-
-    A batch goes to ``<root>/data/commit=<attempt>/<column>=<date>``; then one row
-    in the commit log names its dates.  Each date is read from the last commit
-    that names it, so a run that dies before its commit changes nothing."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, column: str):
-        self.spark, self.root, self.schema, self.column = spark, root.rstrip("/"), schema, column
-        self.log = CommitLog(spark, f"{self.root}/commits")
-        self._written: set[str] = set()
-        self._superseded: list[str] = []
-
-    def _current(self) -> dict[str, str]:
-        """The folder of each date's rows (one entry per date)."""
-        folders = {}
-        for _, dates, commit in self.log.entries():
-            for date in (dates or "").split(","):
-                folders[date] = f"{self.root}/data/commit={commit}/{self.column}={date}"
-        return folders
-
-    def read(self) -> DataFrame:
-        folders = self._current().values()
-        if not folders:
-            return self.spark.createDataFrame([], self.schema)
-        return (self.spark.read.schema(self.schema).option("basePath", f"{self.root}/data")
-                .parquet(*folders).select(*self.schema.fieldNames()))
-
-    def replace(self, batch: DataFrame, commit: bool = True) -> None:
-        """Replace the dates present in ``batch``; an empty batch changes nothing.
-        ``commit=False`` stops after writing the rows, as a job killed before its
-        commit would."""
-        version = self.log.next_version()
-        attempt = attempt_folder(version)
-        folder = f"{self.root}/data/commit={attempt}"
-        batch.select(*self.schema.fieldNames()).write.partitionBy(self.column).parquet(folder)
-        stored = self.spark.read.schema(self.schema).parquet(folder).select(self.column).distinct()
-        dates = sorted("__HIVE_DEFAULT_PARTITION__" if r[0] is None else str(r[0]) for r in stored.collect())
-        if not commit or not dates:
-            return
-        before = self._current()
-        self.log.append(version, ",".join(dates), attempt)
-        self._drop_superseded([before[d] for d in dates if d in before])
-        self._written.update(f"{folder}/{self.column}={d}" for d in dates)
-
-    def _drop_superseded(self, replaced: list[str]) -> None:
-        """Delete copies of dates that this object wrote and the commit before the
-        last one replaced; later ones may still have readers."""
-        for folder in self._superseded:
-            _remove_folder(self.spark, folder)
-        self._superseded = [f for f in replaced if f in self._written]
-        self._written.difference_update(replaced)

@@ -4,6 +4,8 @@ available input is processed."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from courtside.functions import midnight_utc, utc_date
@@ -12,7 +14,7 @@ from courtside.jobs.live import parsed_batches
 from courtside.plans import live
 from courtside.plans.staging import RANKING_CTE_SQL, overview_rows, ranking_rows
 from courtside.schemas import OVERVIEW_COLUMNS, RAW_MATCHES, RAW_RANKINGS
-from courtside.sources.sinks import DatedTable, path_exists
+from courtside.sources.sinks import path_exists
 from courtside.sources.tables import file_system
 from courtside.streaming.sinks import KeyedTable
 
@@ -98,7 +100,7 @@ class LiveDayUpserter:
 
     def __init__(self, spark: SparkSession, table_dir: str):
         self.spark = spark
-        self.table = DatedTable(spark, table_dir, LIVE_BY_DAY, "scraped_at")
+        self.table = KeyedTable(spark, table_dir, ["scraped_at"], LIVE_BY_DAY)
 
     def __call__(self, pages: DataFrame, batch_id: int) -> None:
         batches = parsed_batches(self.spark, pages)
@@ -109,7 +111,7 @@ class LiveDayUpserter:
         rows = (batches.join(latest, "page_id", "left_semi")
                 .join(stored, F.col("scraped_at") == F.col("day"), "left")
                 .where(F.col("mark").isNull() | (page > F.col("mark"))))
-        self.table.replace(rows.withColumnRenamed("fetched_at", "page_fetched_at"))
+        self.table.upsert(rows.withColumnRenamed("fetched_at", "page_fetched_at"), batch_id)
 
 
 def live_rank_upsert(spark: SparkSession, source_dir: str, work_dir: str,
@@ -165,11 +167,11 @@ class RunApplier:
         stored = T.StructType(list(OVERVIEW_RUNS.fields) + [T.StructField("run", T.LongType()),
                                                             T.StructField("batch", T.LongType())])
         waiting = self.spark.read.schema(stored).parquet(self.waiting_dir)
-        applied = set(self.store.applied_runs())
+        applied = [F.unix_micros(F.lit(dt.datetime.fromisoformat(run))) for run in self.store.applied_runs()]
+        waiting = waiting.where(~F.col("run").isin(applied)) if applied else waiting  # their folders are not read
         for run, run_ts in sorted(map(tuple, waiting.select("run", "run_ts").distinct().collect())):
-            if run_ts.isoformat() not in applied:
-                self.store.apply(waiting.where(F.col("run") == run), ["tourney_id"], midnight_utc("tourney_date"),
-                                 run_ts, OVERVIEW_COLUMNS)
+            self.store.apply(waiting.where(F.col("run") == run), ["tourney_id"], midnight_utc("tourney_date"),
+                             run_ts, OVERVIEW_COLUMNS)
 
 
 def overview_history(spark: SparkSession, source_dir: str, work_dir: str,

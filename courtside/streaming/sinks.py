@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from courtside.sources.sinks import VersionedTable
 
 
-def _null_safe_keys(left: DataFrame, right: DataFrame, key: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
-
-
 class KeyedTable:
-    """A table with one row per key, upserted by micro-batches.
+    """A table whose rows are replaced by key as micro-batches arrive.
 
     Each batch's upsert is committed as a new version tagged with the batch id;
     a batch id already committed is skipped, so replaying a batch after a
@@ -33,9 +27,5 @@ class KeyedTable:
         tag = f"batch-{batch_id}"
         if any(t == tag for _, t, _ in self.table.log.entries()):
             return
-        batch = batch.select(*self.schema.fieldNames())
-        current = self.read()
-        keys = batch.select(*self.key).distinct()
-        kept = current.join(keys, _null_safe_keys(current, keys, self.key), "left_anti")
-        self.table.write(kept.unionByName(batch), tag=tag)
+        self.table.replace_keys(batch, self.key, self.schema, tag)
         self.table.drop_superseded()

@@ -150,20 +150,22 @@ def test_documented_run_sequence(spark, scratch):
     assert Counter(map(tuple, store.history().collect())) == before
 
 
-def test_compaction_keeps_the_history(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    expected = Counter(map(tuple, history.dashboard_overview_snapshot(spark, root).collect()))
-    runs = spark.read.parquet(f"{root}/overview_runs.parquet")
-    times = [r.run_ts for r in runs.select("run_ts").distinct().orderBy("run_ts").collect()]
-    import tempfile
-    store_root = tempfile.mkdtemp(prefix="history-")
-    for i, run_ts in enumerate(times, start=1):
-        history.snapshot_overview(spark, runs.where(F.col("run_ts") == F.lit(run_ts)), store_root, run_ts)
-        if i == 3:
-            history.overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema).compact(files=1)
-    store = history.overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema)
-    assert Counter(map(tuple, store.history().collect())) == expected
-    assert store.applied_runs() == [t.isoformat() for t in times]
+def test_a_run_writes_only_what_it_changes(spark, scratch):
+    schema = spark.createDataFrame([], "tourney_id string, tourney_name string, surface string, tourney_date date, "
+                                       "winner_id bigint, loser_id bigint, minutes bigint").schema
+
+    def stored():
+        return [spark.read.parquet(f"{scratch}/h/{name}").count() for name in ("rows", "changes")]
+
+    for day, items, expected in ((1, [("A", 1, "x"), ("A", 1, "y"), ("B", 1, "z")], [3, 2]),
+                                 (2, [("A", 1, "x"), ("A", 1, "y"), ("B", 1, "z")], [3, 2]),  # nothing new
+                                 (3, [("A", 3, "x"), ("A", 3, "x"), ("B", 1, "changed")], [4, 3]),
+                                 (4, [("A", 3, "x")], [4, 4]),
+                                 (5, [("A", 3, "x"), ("B", 1, "z")], [5, 5])):
+        history.snapshot_overview(spark, spark.createDataFrame(_rows(items), schema), f"{scratch}/h", _day(day))
+        assert stored() == expected
+    log = history.overview_store(spark, f"{scratch}/h", schema).run_log().orderBy("run_ts").collect()
+    assert [tuple(r)[1:] for r in log] == [(2, 0, 0, 0, 3, 0, 3), (0, 0, 0, 0, 0, 0, 3), (0, 0, 1, 0, 1, 2, 2), (0, 0, 0, 1, 0, 1, 1), (0, 1, 0, 0, 1, 0, 2)]
 
 
 def test_ids_differ_when_a_future_key_leaves_and_returns(spark, scratch):

@@ -7,6 +7,7 @@ import pytest
 
 from courtside.jobs import transform
 from courtside.schemas import LIVE_RANKINGS, RAW_MATCHES, RAW_PLAYERS, RAW_RANKINGS
+from courtside.sources.sinks import VersionedTable
 
 MATCH_COLS = ["tourney_id", "tourney_name", "surface", "tourney_date", "match_num", "winner_id",
               "loser_id", "minutes", "w_ace", "w_df", "w_svpt", "w_1stIn", "w_1stWon", "w_2ndWon"]
@@ -130,7 +131,7 @@ def test_build_job_snapshots_when_checks_pass(spark, tmp_path):
     transform.build_marts_and_checks(spark, root, run_ts=run_ts, warehouse=warehouse)
     from courtside.jobs.history import overview_store
     from courtside.schemas import OVERVIEW_COLUMNS
-    overview = spark.read.parquet(f"{warehouse}/marts/dashboard_overview").select(*OVERVIEW_COLUMNS)
+    overview = VersionedTable(spark, f"{warehouse}/marts/dashboard_overview").read().select(*OVERVIEW_COLUMNS)
     hist = overview_store(spark, f"{warehouse}/history/dashboard_overview", overview.schema).history()
     assert hist.count() == overview.count() == 4
     assert hist.where("valid_to is null").count() == 4

@@ -1,13 +1,13 @@
 """Sinks: versioned tables, partition replacement, table resets."""
 
 import datetime as dt
-import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from courtside.jobs.live import LiveTable
 from courtside.schemas import LIVE_RANKINGS
-from courtside.sources.sinks import DatedTable, VersionedTable, clear_table, ensure_table
+from courtside.sources.sinks import VersionedTable, clear_table, ensure_table, publish_table
 
 
 def _live(spark, rows):
@@ -40,15 +40,20 @@ def test_replace_days_is_idempotent_and_keeps_other_days(spark, scratch):
 def test_stop_before_the_commit_keeps_the_old_day(spark, scratch):
     # Made-up live rows for one day.
     day = dt.date(2024, 7, 1)
-    LiveTable(spark, f"{scratch}/live").replace_days(_live(spark, [(1, "A", 10, 20, day)]))
-    stopped = DatedTable(spark, f"{scratch}/live", LIVE_RANKINGS, "scraped_at")
-    stopped.replace(_live(spark, [(1, "B", 11, 21, day)]), commit=False)
-    assert [r.name for r in stopped.read().collect()] == ["A"]
-    again = DatedTable(spark, f"{scratch}/live", LIVE_RANKINGS, "scraped_at")
-    for name in "CDEF":
-        again.replace(_live(spark, [(1, name, 11, 21, day)]))
-        assert [r.name for r in again.read().collect()] == [name]
-    assert len(glob.glob(f"{scratch}/live/data/*/scraped_at=*")) == 4  # A, the stopped B, E and F
+    LiveTable(spark, f"{scratch}/live").replace_days(_live(spark, [(1, "A", 10, 20, day), (1, "old", 1, 20, None)]))
+    table = VersionedTable(spark, f"{scratch}/live")
+    table.replace_keys(_live(spark, [(1, "B", 11, 21, day)]), ["scraped_at"], LIVE_RANKINGS, commit=False)
+    assert {r.name for r in VersionedTable(spark, f"{scratch}/live").read().collect()} == {"A", "old"}
+    table.replace_keys(_live(spark, [(1, "C", 11, 21, day), (1, "new", 1, 20, None)]), ["scraped_at"], LIVE_RANKINGS)
+    assert {r.name for r in VersionedTable(spark, f"{scratch}/live").read().collect()} == {"C", "new"}
+
+
+def test_a_failed_rebuild_leaves_the_old_table_readable(spark, scratch):
+    published = publish_table(spark.range(3), f"{scratch}/mart")
+    with pytest.raises(Exception, match="made up for the test"):
+        publish_table(spark.range(9).select(F.when(F.col("id") > 5, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("id")).alias("id")), f"{scratch}/mart")
+    assert published.count() == 3 and VersionedTable(spark, f"{scratch}/mart").read().count() == 3
+    assert publish_table(spark.range(7), f"{scratch}/mart").count() == 7 and published.count() == 3
 
 
 def test_latest_batch_never_leaves_table_empty(spark, scratch):
