@@ -15,11 +15,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from courtside.jobs import analytics, curated, graph, history, ingest, live, models, refresh, transform
+from courtside.jobs import analytics, curated, graph, history, increments, ingest, live, models, refresh, transform
 from courtside.sources.sinks import VersionedTable
 from courtside.streaming import queries as streams
 
-_MODULES = [transform, analytics, curated, refresh, history, ingest, live, graph, models, streams]
+_MODULES = [transform, analytics, curated, refresh, history, increments, ingest, live, graph, models, streams]
 
 
 def _query(name: str):

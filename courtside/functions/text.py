@@ -40,3 +40,15 @@ def name_key(names: pd.Series) -> pd.Series:
     vectorised over Arrow batches.
     """
     return names.map(_fold)
+
+
+def _plain(value):
+    if value is None:
+        return None
+    return "".join(c for c in unicodedata.normalize("NFD", _fold(value)) if unicodedata.category(c) != "Mn")
+
+
+@F.pandas_udf(T.StringType())
+def plain_name_key(names: pd.Series) -> pd.Series:
+    """``name_key`` without accents; letters of their own, such as ł, stay."""
+    return names.map(_plain)

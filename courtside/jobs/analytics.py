@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
-from courtside.plans import careers, dashboards, marts, players, previews, quality, rankings, staging, tournaments
+from courtside.plans import (careers, dashboards, marts, match_log, players, previews, quality, rankings, staging, tournaments,
+                             turning_points)
 
 
 def _overview(spark: SparkSession, root: str) -> DataFrame:
@@ -176,3 +177,16 @@ def head_to_head_by_surface(spark: SparkSession, root: str) -> DataFrame:
 
 def ranking_points_race(spark: SparkSession, root: str) -> DataFrame:
     return careers.ranking_points_race(JobContext(spark, root).raw.rankings)
+
+
+# Entries and paths
+def schedule_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return match_log.schedule_conflicts(JobContext(spark, root).raw.matches)
+
+
+def draw_paths(spark: SparkSession, root: str) -> DataFrame:
+    return match_log.draw_paths(JobContext(spark, root).raw.matches)
+
+
+def ranking_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    return turning_points.ranking_turning_points(JobContext(spark, root).raw.rankings)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
 from courtside.operators.scd2 import DuplicateKeyError, duplicate_keys
-from courtside.plans import curated
+from courtside.plans import curated, match_log
 from courtside.session import new_work_dir
 from courtside.sources.sinks import VersionedTable, publish_table, rewrite_table
 
@@ -30,3 +30,13 @@ def player_dimension(spark: SparkSession, root: str) -> DataFrame:
     ctx = JobContext(spark, root)
     return publish_table(curated.player_dimension(ctx.raw.players, ctx.raw.matches, ctx.raw.rankings),
                          ctx.path("curated", "players"))
+
+
+def player_match_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write the clean matches once from each player's side."""
+    return publish_table(match_log.player_match_log(clean_matches(spark, root)), JobContext(spark, root).path("curated", "player_match_log"))
+
+
+def winning_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every player's unbroken runs of wins among the clean matches."""
+    return match_log.winning_streaks(match_log.player_match_log(clean_matches(spark, root)))

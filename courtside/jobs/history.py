@@ -37,7 +37,7 @@ def snapshot_overview(spark: SparkSession, overview: DataFrame, store_root: str,
                        OVERVIEW_COLUMNS, commit=commit)
 
 
-def _extracts(spark: SparkSession, runs: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
+def overview_extracts(spark: SparkSession, runs: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
     """Each run's time and extract, oldest first.  The extracts are written once,
     partitioned by run, so applying a run reads its own rows only."""
     path = new_work_dir(spark, "overview_extracts")
@@ -56,7 +56,7 @@ def replay_runs(spark: SparkSession, runs: DataFrame, store_root: str,
     runs already committed to the store (resuming after a restart)."""
     store = overview_store(spark, store_root, runs.select(*OVERVIEW_COLUMNS).schema)
     done = set(store.applied_runs()) if skip_applied else set()
-    for run_ts, extract in _extracts(spark, runs):
+    for run_ts, extract in overview_extracts(spark, runs):
         if run_ts.isoformat() in done:
             continue
         for _ in range(repeat):
@@ -81,7 +81,7 @@ def snapshot_replay_after_stop(spark: SparkSession, root: str) -> DataFrame:
     store_root = new_work_dir(spark, "overview_history_replay")
     schema = runs.select(*OVERVIEW_COLUMNS).schema
     store = overview_store(spark, store_root, schema)
-    for run_ts, extract in _extracts(spark, runs):
+    for run_ts, extract in overview_extracts(spark, runs):
         snapshot_overview(spark, extract, store_root, run_ts, commit=False)
         snapshot_overview(spark, extract, store_root, run_ts)
         snapshot_overview(spark, extract, store_root, run_ts)

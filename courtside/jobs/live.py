@@ -135,3 +135,8 @@ def live_vs_official_rankings(spark: SparkSession, root: str) -> DataFrame:
 def live_name_to_player(spark: SparkSession, root: str) -> DataFrame:
     raw = JobContext(spark, root).raw
     return live.live_name_to_player(raw.live, raw.players)
+
+
+def live_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    raw = JobContext(spark, root).raw
+    return live.live_name_suggestions(raw.live, raw.players, raw.matches)

@@ -68,6 +68,8 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     test reads that materialised table."""
     node_ids = nodes.select("node").distinct().checkpoint(eager=True)
     n = node_ids.count()
+    if not n:
+        return node_ids.withColumn("score", F.lit(0.0))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))

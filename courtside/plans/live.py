@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from courtside.functions import name_key, parse_grouped_int, parse_strict_int, utc_date
+from courtside.functions import full_name, name_key, parse_grouped_int, parse_strict_int, plain_name_key, utc_date
 from courtside.operators.asof import latest_on_or_before
 from courtside.plans.staging import ranking_rows, stg_live_rankings
 
@@ -93,3 +93,47 @@ def live_vs_official_rankings(live: DataFrame, players: DataFrame, rankings: Dat
         F.col("found.rank").alias("official_rank"), F.col("found.points").alias("official_points"),
         (F.col("found.rank") - F.col("rk")).alias("rank_change"),
         (F.col("live_points") - F.col("found.points")).alias("points_change"))
+
+
+MOST_EDITS = 2
+
+
+def similar_names(asked: DataFrame, known: DataFrame) -> DataFrame:
+    """``asked, known, distance`` of the names (column ``key``) at most two edits apart.
+
+    A known name is cut into three parts, of which two edits leave one whole, moved by
+    two places at most; names meet there.  Known names of less than three characters
+    have no parts and meet all asked ones of up to four."""
+    n, parts = F.length("key"), MOST_EDITS + 1
+
+    def meeting(size: Column, part: Column, text: Column) -> Column:
+        return F.concat_ws(":", size, part, text)
+
+    def begin(size: Column, part: Column | int) -> Column:
+        return F.floor(size * part / parts).cast("int")
+
+    short = F.lit("short")
+    cuts = [meeting(n, F.lit(i), F.substring("key", begin(n, i) + 1, begin(n, i + 1) - begin(n, i))) for i in range(parts)]
+    held = known.select(F.col("key").alias("known"), F.explode(F.when(n < parts, F.array(short)).otherwise(F.array(*cuts))).alias("at"))
+    places = F.array(*[F.struct(F.lit(longer).alias("longer"), F.lit(i).alias("part"), F.lit(moved).alias("moved"))
+                       for longer in range(-MOST_EDITS, MOST_EDITS + 1) for i in range(parts) for moved in range(-MOST_EDITS, MOST_EDITS + 1)])
+    size = n + F.col("longer")
+    start, length = begin(size, F.col("part")) + F.col("moved"), begin(size, F.col("part") + 1) - begin(size, F.col("part"))
+    sought = asked.select("key", F.inline(places)).where((size >= parts) & (start >= 0) & (start + length <= n)).select(
+        F.col("key").alias("asked"), meeting(size, F.col("part"), F.substring("key", start + 1, length)).alias("at"))
+    sought = sought.unionByName(asked.where(n < parts + MOST_EDITS).select(F.col("key").alias("asked"), short.alias("at")))
+    return (sought.distinct().join(held, "at").select("asked", "known").distinct()
+            .withColumn("distance", F.levenshtein("asked", "known", MOST_EDITS)).where("distance >= 0"))
+
+
+def live_name_suggestions(live: DataFrame, players: DataFrame, matches: DataFrame) -> DataFrame:
+    """Scraped names that fit no player exactly, each with the players whose names, in
+    the player list or in matches, are at most two edits away."""
+    missing = live_name_to_player(live, players).where("candidates = 0").select("name").distinct().withColumn("key", plain_name_key("name"))
+    sides = [matches.select(F.col(f"{side}_id").alias("player_id"), F.col(f"{side}_name").alias("known_as")) for side in ("winner", "loser")]
+    named = players.select("player_id", full_name("name_first", "name_last").alias("known_as")).unionByName(sides[0]).unionByName(sides[1])
+    named = named.dropna().distinct().select("player_id", plain_name_key("known_as").alias("key")).distinct()
+    near = similar_names(missing.select("key").distinct(), named.select("key").distinct())
+    found = (near.join(named, near["known"] == named["key"]).groupBy(F.col("asked").alias("key"), "player_id")
+             .agg(F.min("distance").alias("distance")))
+    return missing.join(found, "key", "left").select("name", "player_id", "distance")
