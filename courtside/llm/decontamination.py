@@ -32,7 +32,7 @@ MISMATCH = 0.47
 STEPS = 1.6
 REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - (1 - MISMATCH) ** SAMPLED))
 BITS = 1 << 24
-WINDOWS = 1 << 18
+WINDOWS = 1 << 16
 GROWTH = 1.15
 PIECE = 24
 
@@ -177,42 +177,47 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, id_column: str = "
                         for reach in reaches:
                             made = mixed(walked ^ np.uint64(reach)).view(np.int64)
                             hit = _has(keys, made % BITS)
-                            found += [(s, k, reach) for s, k in zip(own[hit].tolist(), made[hit].tolist())]
+                            found += zip(own[hit].tolist(), made[hit].tolist())
             if found:
-                start, key, reach = (np.array(x, np.int64) for x in zip(*found))
-                reach += (2 * EDITS * reach).astype(np.int64)
-                low = np.maximum(row_start[start], start - reach)
-                high = np.minimum(row_end[start], start + reach)
+                start, key = (np.array(x, np.int64) for x in zip(*found))
                 row = np.searchsorted(offsets, start, "right") - 1
+                own, hits = np.unique(row), len(row)
+                texts = pa.array([words[offsets[i]:offsets[i + 1]].tobytes() for i in own], pa.binary())
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(row)), batch.column("row").take(pa.array(row)), pa.array(key),
-                    pa.array(start - row_start[start]), pa.array(low - row_start[start]),
-                    pa.array([words[a:b].tobytes() for a, b in zip(low, high)], pa.binary())],
-                    ["doc_id", "row", "key", "start", "low", "near"])
+                    *(batch.column(name).take(pa.array(np.concatenate([row, own]))) for name in ("doc_id", "row")),
+                    pa.concat_arrays([pa.array(key), pa.nulls(len(own), pa.int64())]),
+                    pa.concat_arrays([pa.array(start - row_start[start]), pa.nulls(len(own), pa.int64())]),
+                    pa.concat_arrays([pa.nulls(hits, pa.binary()), texts])], ["doc_id", "row", "key", "start", "words"])
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            frame = batch.select(["first", "low", "near", "words"]).to_pandas()
-            size = frame["words"].map(len).astype(int) // 8
-            spare = 2 * (EDITS * size).astype(int)
-            begin = (frame["first"] - spare - frame["low"]).clip(lower=0)
-            end = frame["first"] + size + spare - frame["low"]
-            made = [word_edits(np.frombuffer(i, np.uint64), np.frombuffer(t, np.uint64)[a:b])
-                    for i, t, a, b in zip(frame["words"], frame["near"], begin, end)]
+            made = [word_edits(np.frombuffer(item.as_buffer(), np.uint64), np.frombuffer(near.as_buffer(), np.uint64))
+                    for item, near in zip(batch.column("words"), batch.column("near"))]
             edits, last = np.array(made, np.int64).reshape(-1, 2).T
+            size, low = (batch.column(name).to_numpy() for name in ("size", "low"))
             found = np.flatnonzero(edits <= EDITS * size)
             columns = [batch.column(name).take(pa.array(found)) for name in ("doc_id", "row", "item_id")]
-            columns += [pa.array(np.asarray(x, np.int64)[found]) for x in (edits, size, frame["low"] + begin + last)]
+            columns += [pa.array(np.asarray(x, np.int64)[found]) for x in (edits, size, low + last)]
             yield pa.RecordBatch.from_arrays(columns, names)
 
     doc_type = documents.schema[id_column].dataType.simpleString()
     item_type = items.schema["item_id"].dataType.simpleString()
     names = ["doc_id", "row", "item_id", "edits", "item_words", "last_word"]
-    met = (documents.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
-           .mapInArrow(windows, f"doc_id {doc_type}, row long, key long, start long, low long, near binary")
-           .join(items.select("number", "item_id", F.inline("keys")), "key")
-           .withColumn("first", F.col("start") - F.col("place")).dropDuplicates(["row", "number", "first"]))
-    return (met.join(items.select("number", "words"), "number").select("doc_id", "row", "item_id", "first", "low", "near", "words")
+    # Places where a document's window meets an item's, and the words of these documents, each once.
+    met = written(documents.select(F.col(id_column).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.col(text_column).alias("text"))
+                  .mapInArrow(windows, f"doc_id {doc_type}, row long, key long, start long, words binary"), "benchmark-windows")
+    sized = items.withColumn("size", F.octet_length("words").cast("long") / 8)
+    size, most = F.col("size").cast("long"), F.floor(F.lit(EDITS) * F.col("size"))
+    first = F.col("start") - F.col("place")
+    # Edits move an item's windows by no more than their number, so starts that lie closer are one candidate.
+    places = (met.where("key is not null").select("row", "key", "start")
+              .join(sized.select("number", size.alias("size"), most.alias("most"), F.inline("keys")), "key")
+              .groupBy("row", "number", "size", "most", F.floor(first / F.greatest("most", F.lit(1))).alias("near")).agg(F.min(first).alias("first")))
+    low = F.greatest(F.col("first") - 3 * F.col("most"), F.lit(0))
+    near = F.substring("text", (8 * low + 1).cast("int"), (8 * (F.col("first") + F.col("size") + 3 * F.col("most") - low)).cast("int"))
+    texts = met.where("key is null").select("row", "doc_id", F.col("words").alias("text"))
+    candidates = places.join(texts, "row").select("doc_id", "row", "number", "size", low.alias("low"), near.alias("near"))
+    return (candidates.join(items.select("number", "item_id", "words"), "number")
             .mapInArrow(verified, f"doc_id {doc_type}, row long, item_id {item_type}, edits long, item_words long, last_word long")
             .groupBy("row", "item_id").agg(F.min(F.struct("edits", "last_word", "item_words", "doc_id")).alias("best"))
             .select("best.doc_id", "item_id", "best.edits", "best.item_words", "best.last_word"))
