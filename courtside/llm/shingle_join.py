@@ -26,12 +26,12 @@ from courtside.llm.words import mixed, shingle_hashes, slices, word_hashes
 from courtside.operators.graph import connected_components
 from courtside.session import checkpoint_root
 
-CHUNK = 2_000_000
-FRAGMENT = 1_500_000
+CHUNK = 1_000_000
+FRAGMENT = 750_000
 REPEATED = 8
 FREQUENT = 200_000
 BLOCK = 1024
-COLUMNS = 4096
+COLUMNS = 2048
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:

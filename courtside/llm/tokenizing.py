@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-MOST_REMEMBERED = 1_000_000
+MOST_REMEMBERED = 300_000
 MARKS = ".,;:!?*&%$#|()[]{}\"-+=@/\\^~`"
 _loaded: dict[int, Tokenizer] = {}
 

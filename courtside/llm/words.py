@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SLICE = 1 << 20
 TEXTS_AT_ONCE = 500
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 _RANDOM = np.random.default_rng(20240229)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
