@@ -13,7 +13,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     Later reads start from shared files, so nothing upstream is computed twice
     and a lost executor costs only its own unfinished tasks."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -65,6 +65,7 @@ def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None) -> Itera
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BYTES_AT_ONCE, "right")) - 1)
         yield batch.slice(low, high - low)
         low = high
+    pa.default_memory_pool().release_unused()  # workers live on from task to task
 
 
 def measured(texts: pd.Series, measure: Callable[[pa.Array], pd.DataFrame]) -> pd.DataFrame:

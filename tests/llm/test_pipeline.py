@@ -56,7 +56,8 @@ def test_models_learn_nothing_from_alike_or_missing_texts(spark):
 
 
 def test_slices_hold_few_bytes_or_one_text():
-    texts = words.pa.array(["a" * n for n in (0, 5, 1 << 20, 1 << 20, 5 << 20, 3, 0)] + [None])
+    half = words.BYTES_AT_ONCE // 2
+    texts = words.pa.array(["a" * n for n in (0, 5, half, half, 5 * half, 3, 0)] + [None])
     parts = list(words.slices(texts))
     assert words.pa.concat_arrays(parts).equals(texts)
     assert all(len(part) == 1 or len(words.text_bytes(part)[0]) <= words.BYTES_AT_ONCE for part in parts) and len(parts) < 5
