@@ -26,11 +26,12 @@ from courtside.llm.words import mixed, shingle_hashes, slices, word_hashes
 from courtside.operators.graph import connected_components
 from courtside.session import checkpoint_root
 
-CHUNK = 1_000_000
-FRAGMENT = 750_000
+CHUNK = 500_000
+FRAGMENT = 500_000
 REPEATED = 8
 FREQUENT = 200_000
 BLOCK = 1024
+BLOCK_SHINGLES = 1_000_000
 COLUMNS = 2048
 
 
@@ -94,49 +95,71 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.minimum(255, 1 + 4 * np.log2(np.maximum(1, counts))).astype(np.uint8)
 
 
-SEGMENT = "fragment long, chunk long, about boolean, owners binary, shingles binary, levels binary"
+SEGMENT = "fragment long, chunk long, owners binary, shingles binary, levels binary"
+
+
+def _packed(shingles: np.ndarray) -> bytes:
+    """The lower 48 bits of each shingle; its fragment tells the upper ones apart."""
+    return shingles.astype("<u4").tobytes() + (shingles >> np.uint64(32)).astype("<u2").tobytes()
+
+
+def _unpacked(data: bytes, fragment: int) -> np.ndarray:
+    """The shingles of ``_packed`` with their fragment as the upper 16 bits."""
+    n = len(data) // 6
+    upper = np.frombuffer(data, "<u2", n, 4 * n).astype(np.uint64) | np.uint64((fragment & 0xFFFF) << 16)
+    return np.frombuffer(data, "<u4", n) | upper << np.uint64(32)
+
+
+def _steps(owners: np.ndarray) -> bytes:
+    """Ascending owners as differences, which compress to almost nothing."""
+    return np.diff(owners, prepend=np.uint32(0)).astype("<u4").tobytes()
+
+
+def _owners(steps: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.uint32)
 
 
 def _shared_sets(documents: DataFrame, size: int, percent: int, fragments: int) -> DataFrame:
-    """``node, n, shingles, levels``: the sets of which enough shingles occur
-    elsewhere, reduced to these shingles in global order."""
+    """``node, n, shingles``: the sets of which enough shingles occur elsewhere,
+    reduced to these shingles in global order.  Copies of a set may repeat."""
     common = frequent(written(_repeated(documents, size), "repeated-shingles"), FREQUENT).toPandas()
     often, counts = common["shingle"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy()
     order = np.argsort(often)
-    often, levels = often[order], _level(counts[order])
-    shared = documents.sparkSession.sparkContext.broadcast((often, levels))
+    shared = documents.sparkSession.sparkContext.broadcast((often[order], _level(counts[order])))
+    # A chunk sends itself two rows under keys of its own: who its owners are, and their frequent shingles.
+    about, known_ones = -1, -2
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, levels = shared.value
+        often = shared.value[0]
         part = TaskContext.get().partitionId()
         for number, (sets, nodes) in enumerate(_chunks(batches, size)):
             chunk = part * 1_000_000 + number
-            owners = np.repeat(np.arange(len(sets), dtype=np.uint32), [len(s) for s in sets])
+            sizes = np.array([len(s) for s in sets], np.uint64)
+            owners = np.repeat(np.arange(len(sets), dtype=np.uint32), sizes.astype(np.int64))
             shingles = np.concatenate(sets)
             at = np.searchsorted(often, shingles)
             known = np.append(often, np.uint64(0))[at] == shingles if len(often) else np.zeros(len(shingles), bool)
-            sizes = np.array([len(s) for s in sets], np.uint64)
-            rows = [(-1 - chunk, chunk, True, nodes.tobytes(), sizes.tobytes(), b""),  # who the owners are
-                    (-1 - chunk, chunk, False, owners[known].tobytes(), shingles[known].tobytes(), levels[at[known]].tobytes())]
+            rows = [(about, chunk, nodes.tobytes(), sizes.tobytes()),
+                    (known_ones, chunk, _steps(owners[known]), at[known].astype("<u4").tobytes())]
             owners, shingles = owners[~known], shingles[~known]
             fragment = (shingles >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)
             order = np.argsort(fragment, kind="stable")
             bounds = np.searchsorted(fragment[order], np.arange(fragments + 1))
-            for k in range(fragments):
+            for k in np.flatnonzero(np.diff(bounds)).tolist():
                 own = order[bounds[k]:bounds[k + 1]]
-                if len(own):
-                    rows.append((k, chunk, False, owners[own].tobytes(), shingles[own].tobytes(), b""))
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows], schema=arrow)
+                rows.append((k, chunk, _steps(owners[own]), _packed(shingles[own])))
+            yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip([*zip(*rows), [b""] * len(rows)], arrow)],
+                                             schema=arrow)
 
-    arrow = pa.schema([("fragment", pa.int64()), ("chunk", pa.int64()), ("about", pa.bool_()),
-                       ("owners", pa.binary()), ("shingles", pa.binary()), ("levels", pa.binary())])
+    arrow = pa.schema([("fragment", pa.int64()), ("chunk", pa.int64()), ("owners", pa.binary()), ("shingles", pa.binary()),
+                       ("levels", pa.binary())])
     names = arrow.names
 
     def counted(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         """Of each segment in a fragment, what occurs in another set as well."""
         if key[0] < 0:
             return frame
-        parts = [np.frombuffer(s, np.uint64) for s in frame["shingles"]]
+        parts = [_unpacked(s, key[0]) for s in frame["shingles"]]
         shingles = np.concatenate(parts)
         ends = np.cumsum([0] + [len(p) for p in parts])
         order = np.argsort(shingles, kind="stable")
@@ -147,17 +170,19 @@ def _shared_sets(documents: DataFrame, size: int, percent: int, fragments: int)
         for chunk, owners, own, low, high in zip(frame["chunk"], frame["owners"], parts, ends[:-1], ends[1:]):
             kept = level[low:high] > 0
             if kept.any():
-                rows.append((key[0], chunk, False, np.frombuffer(owners, np.uint32)[kept].tobytes(), own[kept].tobytes(),
-                             level[low:high][kept].tobytes()))
+                rows.append((key[0], chunk, _steps(_owners(owners)[kept]), _packed(own[kept]), level[low:high][kept].tobytes()))
         return pd.DataFrame(rows, columns=names)
 
     def gathered(frame: pd.DataFrame) -> pd.DataFrame:
         """The parts of a chunk's sets, summed; sets with enough shared shingles."""
-        about, rest = frame[frame["about"]].iloc[0], frame[~frame["about"]]
-        nodes, sizes = np.frombuffer(about["owners"], np.int64), np.frombuffer(about["shingles"], np.int64)
-        owners = np.frombuffer(b"".join(rest["owners"]), np.uint32)
-        shingles = np.frombuffer(b"".join(rest["shingles"]), np.uint64)
-        levels = np.frombuffer(b"".join(rest["levels"]), np.uint8)
+        often, often_levels = shared.value
+        told, known, rest = (frame[frame["fragment"] == about].iloc[0], frame[frame["fragment"] == known_ones].iloc[0],
+                             frame[frame["fragment"] >= 0])
+        nodes, sizes = np.frombuffer(told["owners"], np.int64), np.frombuffer(told["shingles"], np.int64)
+        at = np.frombuffer(known["shingles"], "<u4")
+        owners = np.concatenate([_owners(known["owners"]), *map(_owners, rest["owners"])])
+        shingles = np.concatenate([often[at], *map(_unpacked, rest["shingles"], rest["fragment"])])
+        levels = np.concatenate([often_levels[at], np.frombuffer(b"".join(rest["levels"]), np.uint8)])
         totals = np.bincount(owners, minlength=len(nodes))
         enough = 100 * totals >= percent * sizes
         kept = enough[owners]
@@ -167,8 +192,9 @@ def _shared_sets(documents: DataFrame, size: int, percent: int, fragments: int)
         return pd.DataFrame([(nodes[i], sizes[i], shingles[order[bounds[i]:bounds[i + 1]]].tobytes())
                              for i in np.flatnonzero(enough)], columns=["node", "n", "shingles"])
 
-    return (documents.mapInArrow(segments, SEGMENT).groupBy("fragment").applyInPandas(counted, SEGMENT)
-            .groupBy("chunk").applyInPandas(gathered, "node long, n long, shingles binary").dropDuplicates(["node"]))
+    key = F.when(F.col("fragment") < 0, -1 - F.col("chunk")).otherwise(F.col("fragment")).alias("part")
+    return (documents.mapInArrow(segments, SEGMENT).groupBy(key).applyInPandas(counted, SEGMENT)
+            .groupBy("chunk").applyInPandas(gathered, "node long, n long, shingles binary"))
 
 
 def _meeting_points(sets: DataFrame, percent: int) -> DataFrame:
@@ -239,7 +265,8 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, id_c
     checkpoint_root(spark)
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     described = written(_documents(texts, size), "shingle-documents")
-    nodes = described.where("n_shingles > 0").groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"))
+    nodes = described.where("n_shingles > 0").groupBy("node").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("least"), F.max("n_shingles").alias("size"))
     total = described.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     sets = written(_shared_sets(texts, size, percent, max(1, -(-total // FRAGMENT))), "shared-shingles")
 
@@ -247,13 +274,15 @@ def near_duplicates(documents: DataFrame, percent: int = 80, size: int = 5, id_c
     leads = points.groupBy("shingle").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead < last")
     may_meet = points.join(leads, "shingle").where("node != lead").select(F.col("node").alias("src"), F.col("lead").alias("dst"))
     groups = connected_components(may_meet, may_meet.select(F.explode(F.array("src", "dst")).alias("node")))
-    blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    groups = written(groups.join(nodes.select("node", "copies", "size"), "node"), "groups")
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    blocks = groups.groupBy("component").agg(F.ceil(needed).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least(block, other).alias("low"), F.greatest(block, other).alias("high"),
         F.when(other == block, 0).when(block < other, 1).otherwise(2).alias("side")))
-    bundles = max(1, groups.count() // BLOCK)
-    placed = (groups.join(blocks, "component").join(nodes.select("node", "copies"), "node").join(sets, "node")
+    bundles = int(groups.agg(F.coalesce(F.ceil(needed), F.lit(1))).first()[0])
+    placed = (groups.join(blocks, "component").join(sets.dropDuplicates(["node"]), "node")
               .select("component", "node", "n", "copies", "shingles", "blocks", F.inline(others))
               .withColumn("bundle", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(bundles)))
                           .otherwise(F.xxhash64("component", "low", "high"))))

@@ -7,6 +7,7 @@ the cost per byte is a few array operations.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,6 +57,14 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, as workers live on from task to task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None) -> Iterator[pa.RecordBatch | pa.Array]:
     """``batch`` in slices whose texts hold about ``BYTES_AT_ONCE``, or one text if that
     is longer, so that arrays made from them stay small whatever the size of a batch."""
@@ -65,7 +74,7 @@ def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None) -> Itera
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BYTES_AT_ONCE, "right")) - 1)
         yield batch.slice(low, high - low)
         low = high
-    pa.default_memory_pool().release_unused()  # workers live on from task to task
+    release_memory()
 
 
 def measured(texts: pd.Series, measure: Callable[[pa.Array], pd.DataFrame]) -> pd.DataFrame:
