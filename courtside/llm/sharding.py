@@ -45,7 +45,7 @@ def assign_shards(documents: DataFrame, shards: int = 40, id_column: str = "doc_
 
     ``size`` is the text's UTF-8 length plus a fixed overhead of 16 bytes; a null
     text counts as empty.  Shards hold nearly equal sums of ``size``: they differ
-    by at most a group of equal texts of 1% of a shard, or one document.  Equal
+    by at most twice a group of equal texts of 1% of a shard, or two documents.  Equal
     texts share a shard unless together they are larger than that.  ``slot``
     numbers the rows of a shard from 0 without gaps.  Repeated rows and null ids
     are kept as rows of their own; an empty table gives an empty result."""

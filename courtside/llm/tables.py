@@ -27,10 +27,14 @@ def count_up_to(key: Column, bounds: Column, most: int) -> Column:
 
 def frequent(counted: DataFrame, most: int) -> DataFrame:
     """The rows of ``counted`` with the largest ``n``, at most ``most`` of them.
-    Rows of about equal ``n`` are all in or all out."""
+    Rows of about equal ``n`` are all in or all out, unless the largest alone are
+    too many; then any ``most`` of these are returned."""
     levels = counted.withColumn("_level", F.floor(F.log2("n") * 16))
+    sizes = sorted(((r["_level"], r["count"]) for r in levels.groupBy("_level").count().collect()), reverse=True)
+    if sizes and sizes[0][1] > most:
+        return levels.where(F.col("_level") == sizes[0][0]).drop("_level").limit(most)
     least, total = None, 0
-    for level, rows in sorted(((r["_level"], r["count"]) for r in levels.groupBy("_level").count().collect()), reverse=True):
+    for level, rows in sizes:
         total += rows
         if total > most:
             break
