@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 BITS_PER_KEY = 32
 WORDS = 4
-MAX_BLOCKS = 1 << 16
+BROADCAST_BLOCKS = 1 << 18  # of 40 bytes each
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -61,7 +61,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     shapes = listed.select(F.size(F.split(F.substring_index("key", "/", 1), r"\.")).alias("labels"),
                            F.length(F.expr("substr(key, instr(key, '/'))")).alias("chars"))
     shapes = [tuple(r) for r in shapes.distinct().collect()]
-    blocks = min(MAX_BLOCKS, max(1, listed.count() * BITS_PER_KEY // (64 * WORDS)))
+    blocks = max(1, listed.count() * BITS_PER_KEY // (64 * WORDS))
+    bloom = bloom_blocks(listed, blocks)
 
     urls = pages.select(F.col(id_column).alias("page_id"), url_host(F.col(url_column)).alias("host"),
                         url_path(F.col(url_column)).alias("path"))
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", u
     keys = (urls.select("host", "path").distinct()
             .select("host", "path", F.explode(F.array_compact(offered)).alias("key")))
     possible = keys.withColumn("block", _block(F.col("key"), blocks)).join(
-        F.broadcast(bloom_blocks(listed, blocks)), "block")
+        F.broadcast(bloom) if blocks <= BROADCAST_BLOCKS else bloom, "block")
     for i, mask in enumerate(_masks(F.col("key"))):
         possible = possible.where(F.col(f"word{i}").bitwiseAND(mask) != 0)
     verdicts = (possible.join(listed, "key").groupBy("host", "path")

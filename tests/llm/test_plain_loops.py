@@ -4,6 +4,8 @@ import random
 import zlib
 from itertools import product
 
+import pytest
+
 from courtside.llm import sharding, url_filter
 from courtside.llm.tables import frequent
 
@@ -28,7 +30,9 @@ def judged(url: str | None, rules: dict[str, str]) -> tuple[str, str, str | None
     return host, path, best, rules.get(best, "allow")
 
 
-def test_verdicts_equal_trying_every_rule(spark):
+@pytest.mark.parametrize("most", [url_filter.BROADCAST_BLOCKS, 0])
+def test_verdicts_equal_trying_every_rule(spark, monkeypatch, most):
+    monkeypatch.setattr(url_filter, "BROADCAST_BLOCKS", most)
     chance = random.Random(3)
     hosts = ["com", "Example.com", "a.example.com", "example.org", "b.a.example.org", "ample.com", ""]
     paths = ["", "/", "/de", "/de/", "/de/1", "/fr/de/", "/de/12?x=/fr/", "#/de/", "?q://com/de/"]
