@@ -1,11 +1,13 @@
-"""Model queries: train on earlier seasons of ``root`` and score the later ones."""
+"""Model queries: predictions for later seasons from earlier ones, and player strengths."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
-from courtside.models import match_duration, match_winner
+from courtside.models import match_duration, match_winner, player_strength
+from courtside.plans import curated
+from courtside.session import checkpoint_root
 
 
 def match_winner_model(spark: SparkSession, root: str) -> DataFrame:
@@ -15,3 +17,10 @@ def match_winner_model(spark: SparkSession, root: str) -> DataFrame:
 
 def match_duration_model(spark: SparkSession, root: str) -> DataFrame:
     return match_duration.train_and_score(JobContext(spark, root).raw.matches)
+
+
+def player_strengths(spark: SparkSession, root: str) -> DataFrame:
+    """Rate all players from the clean matches, so that beating strong opponents counts for more."""
+    checkpoint_root(spark)
+    judged = curated.judged_matches(curated.standardised_matches(JobContext(spark, root).raw.matches))
+    return player_strength.player_strengths(judged.where("reason is null"))
