@@ -4,22 +4,14 @@ Both iterate joins and grouped aggregates over an edge table that is first
 reduced to distinct (weighted) edges, so a player with a huge number of matches
 contributes one row per distinct opponent, and every per-node aggregate is
 combined map-side before its shuffle.  Lineage is cut with ``checkpoint()``
-(the session's reliable checkpoint folder) every few iterations, so a lost
+(the session's reliable checkpoint folder) in every iteration, so a lost
 executor never replays the whole iteration history.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, functions as F
 
-CHECKPOINT_EVERY = 4
-
-
-def _cut(df: DataFrame, iteration: int) -> DataFrame:
-    return df.checkpoint(eager=True) if iteration % CHECKPOINT_EVERY == 0 else df
-
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)``: every node labelled with the smallest node id of
@@ -61,44 +53,35 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     out-edges of p(u) / N), iterated from the uniform vector until the L1 change
     of one step is below ``tolerance``.  Scores sum to one.  The out-weight
     normalisation is folded into the edge table once; each step is one join of
-    the edge table with the scores and one grouped sum.  Each step reads the
-    previous scores several times, so every step is checkpointed (chaining
-    steps lazily would re-evaluate them); the step keeps the previous score
-    beside the new one, and every ``CHECKPOINT_EVERY`` steps the convergence
-    test reads that materialised table."""
-    node_ids = nodes.select("node").distinct().checkpoint(eager=True)
-    n = node_ids.count()
-    if not n:
-        return node_ids.withColumn("score", F.lit(0.0))
+    the edge table with the scores and one grouped sum, checkpointed because the
+    next step reads it more than once.  Only the change and the score held by
+    nodes without out-edges reach the driver: the join is hinted to shuffle, as a
+    broadcast would pass all scores through the driver in every step."""
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    norm = (edges.join(out_weight, "src")
-            .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-            .checkpoint(eager=True))
+    share = F.col("weight") / F.col("out_w")
     # Kept dealt by source, so that a step shuffles scores but not edges.  Plans know
     # that only once the rows are there, hence the count.
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    norm = norm.repartition(parts, "src").persist()
+    norm = (edges.join(out_weight.hint("shuffle_hash"), "src").select("src", "dst", share.alias("share"))
+            .repartition(parts, "src").persist())
     norm.count()
-    sinks = (node_ids.join(out_weight.select(F.col("src").alias("node")), "node", "left_anti")
-             .checkpoint(eager=True))
-    ranks = node_ids.withColumn("score", F.lit(1.0 / n)).checkpoint(eager=True)
-    base = (1.0 - damping) / n
-
-    def step(current: DataFrame) -> DataFrame:
-        flow = (norm.join(current.select(F.col("node").alias("src"), "score"), "src")
-                .groupBy("dst").agg(F.sum(F.col("share") * F.col("score")).alias("inflow")))
-        sink_mass = current.join(sinks, "node").agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        return (node_ids.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                .join(current.select("node", F.col("score").alias("previous")), "node")
-                .select("node", (F.lit(base) + F.lit(damping) * (
-                    F.coalesce("inflow", F.lit(0.0)) + sink_mass / F.lit(n))).alias("score"),
-                        "previous"))
+    sources = norm.select(F.col("src").alias("node"), F.lit(False).alias("sink"))
+    ranks = (nodes.select("node", F.lit(True).alias("sink")).unionByName(sources)
+             .groupBy("node").agg(F.bool_and("sink").alias("sink")).checkpoint(eager=True))
+    n, sinks = ranks.agg(F.count(F.lit(1)), F.count_if("sink")).first()
+    ranks = ranks.withColumn("score", F.lit(1.0 / max(n, 1)))
+    sink_mass, delta = sinks / max(n, 1), None
 
-    for i in count(1):
-        ranks = step(ranks.select("node", "score")).checkpoint(eager=True)
-        if i % CHECKPOINT_EVERY == 0:
-            delta = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0]
-            if delta is not None and delta < tolerance:
-                break
+    while n and (delta is None or delta >= tolerance):
+        flow = (norm.join(ranks.select(F.col("node").alias("src"), "score").hint("shuffle_hash"), "src")
+                .select(F.col("dst").alias("node"), (F.col("share") * F.col("score")).alias("inflow")))
+        ranks = (flow.unionByName(ranks.select("node", F.lit(0.0).alias("inflow"), "sink", F.col("score").alias("previous")),
+                                  allowMissingColumns=True)
+                 .groupBy("node").agg(F.sum("inflow").alias("inflow"), F.max("sink").alias("sink"), F.max("previous").alias("previous"))
+                 .select("node", "sink", "previous", (F.lit((1.0 - damping + damping * sink_mass) / n)
+                                                      + F.lit(damping) * F.col("inflow")).alias("score"))
+                 .checkpoint(eager=True))
+        delta, sink_mass = ranks.agg(F.sum(F.abs(F.col("score") - F.col("previous"))),
+                                     F.sum(F.when(F.col("sink"), F.col("score")).otherwise(0.0))).first()
     norm.unpersist()
     return ranks.select("node", "score")

@@ -3,8 +3,10 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from courtside.jobs import graph
+from courtside.operators.graph import pagerank
 
 
 def _overview(root):
@@ -62,3 +64,19 @@ def test_pagerank_matches_dense_power_iteration(spark, data_dir, scale):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
     for x in ids:
         assert got[x] == pytest.approx(p[pos[x]], rel=1e-6, abs=1e-12)
+
+
+def test_pagerank_broadcasts_no_scores(spark, monkeypatch):
+    """A broadcast would pass the scores of all players through Spark's driver."""
+    plans, checkpoint = [], DataFrame.checkpoint
+
+    def recorded(frame, eager=True):
+        result = checkpoint(frame, eager)
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(DataFrame, "checkpoint", recorded)
+    edges = spark.createDataFrame([(1, 2, 1.0), (2, 3, 2.0), (2, 1, 1.0)], "src long, dst long, weight double")
+    scores = {r.node: r.score for r in pagerank(edges, spark.range(1, 5).toDF("node")).collect()}
+    assert sum(scores.values()) == pytest.approx(1.0) and scores[3] > scores[1] > scores[4]
+    assert plans and not any("Broadcast" in plan for plan in plans)
