@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from courtside.functions import full_name, yyyymmdd_to_date
 from courtside.plans.quality import SURFACE_DOMAIN
@@ -12,25 +12,30 @@ MATCH_KEY = ["tourney_id", "match_num"]
 
 
 def standardised_matches(raw_matches: DataFrame) -> DataFrame:
-    """The distinct matches after surfaces got their documented spelling and start
-    dates became dates; other columns stay as they are."""
+    """All matches after surfaces got their documented spelling and start dates
+    became dates; other columns stay as they are."""
     surface = F.lower(F.trim("surface"))
     spelled = F.coalesce(*[F.when(surface == name.lower(), name) for name in SURFACE_DOMAIN], F.col("surface"))
     return raw_matches.withColumns({
-        "surface": spelled, "tourney_date": yyyymmdd_to_date("tourney_date")}).distinct()
+        "surface": spelled, "tourney_date": yyyymmdd_to_date("tourney_date")})
 
 
 def judged_matches(matches: DataFrame) -> DataFrame:
-    """Standardised matches with ``reason``: why a row is unusable, NULL for good
-    ones.  Of rows that contradict each other under one key none is good."""
+    """The distinct standardised matches with ``reason``: why a row is unusable, NULL
+    for good ones.  Of rows that contradict each other under one key none is good.
+
+    Whole rows are shuffled once, by match key: there copies meet as well as
+    contradictions.  Unusable rows, whose keys may all be NULL, are spread by content."""
     unusable = (F.when(F.col("tourney_id").isNull() | F.col("match_num").isNull(), "no key")
                 .when(F.col("winner_id").isNull() | F.col("loser_id").isNull(), "unknown player")
                 .when(F.col("winner_id") == F.col("loser_id"), "player against themselves"))
-    judged = matches.withColumn("reason", unusable)
-    repeated = (judged.where("reason is null").groupBy(*MATCH_KEY).agg(F.count(F.lit(1)).alias("_rows"))
-                .where("_rows > 1"))
-    return judged.join(repeated, MATCH_KEY, "left").select(*matches.columns, F.coalesce(
-        "reason", F.when(F.col("_rows").isNotNull(), "contradicts another row")).alias("reason"))
+    place = [*MATCH_KEY, "_apart"]
+    rows = (matches.select(*MATCH_KEY, F.when(unusable.isNotNull(), F.xxhash64(*matches.columns)).alias("_apart"),
+                           F.struct(*matches.columns).alias("_match"))
+            .repartition(*place).distinct())
+    contradicted = F.count(F.lit(1)).over(Window.partitionBy(*place)) > 1
+    return rows.withColumn("_contradicted", contradicted).select("_match.*", "_contradicted").select(
+        *matches.columns, F.coalesce(unusable, F.when(F.col("_contradicted"), "contradicts another row")).alias("reason"))
 
 
 CLEAN_MATCHES_SQL = f"""
