@@ -15,8 +15,7 @@ def clean_matches(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean match table, and beside it the rows set aside with the
     reason.  A table whose match key repeats is never published."""
     ctx = JobContext(spark, root)
-    distinct = rewrite_table(curated.standardised_matches(ctx.raw.matches), new_work_dir(spark, "distinct_matches"))
-    judged = rewrite_table(curated.judged_matches(distinct), new_work_dir(spark, "judged_matches"))
+    judged = rewrite_table(curated.judged_matches(curated.standardised_matches(ctx.raw.matches)), new_work_dir(spark, "judged_matches"))
     publish_table(judged.where("reason is not null"), ctx.path("quarantine", "matches"))
     table = VersionedTable(spark, ctx.path("curated", "matches"))
     folder, staged = table.stage(judged.where("reason is null").drop("reason"))
