@@ -15,15 +15,30 @@ from __future__ import annotations
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StructField, StructType
+
+from courtside.session import new_work_dir
 
 TOLERANCE = 1e-13
 
 
-def _result(size, winner, loser):
-    """A result as a vector over all players; no loser stands for the imaginary player."""
-    return SparseVector(size, {int(winner): 1.0} if loser is None else {int(winner): 1.0, int(loser): -1.0})
+def _result(size, winner, *loser):
+    """A result as a sparse vector over all players, in the form in which vectors are
+    stored; no loser stands for the imaginary player."""
+    sides = F.array_sort(F.array(F.struct(winner.cast("int").alias("i"), F.lit(1.0).alias("x")),
+                                 *[F.struct(player.cast("int").alias("i"), F.lit(-1.0).alias("x")) for player in loser]))
+    return F.struct(F.lit(0).cast("byte").alias("type"), F.lit(size).alias("size"), sides["i"].alias("indices"), sides["x"].alias("values"))
+
+
+def _stored_vectors(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` with ``features`` as vectors.  They are stored once, so that the fit's
+    passes read them instead of building them again."""
+    path = new_work_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    schema = StructType([StructField(f.name, VectorUDT() if f.name == "features" else f.dataType) for f in rows.schema])
+    return rows.sparkSession.read.schema(schema).parquet(path)
 
 
 def player_strengths(matches: DataFrame) -> DataFrame:
@@ -41,15 +56,14 @@ def player_strengths(matches: DataFrame) -> DataFrame:
     numbers = StringIndexer(inputCol="player_id", outputCol="number", stringOrderType="alphabetAsc").fit(players)
     players = numbers.transform(players)
     number = players.select("player_id", "number")
-    result = F.udf(_result, VectorUDT())
-    size = F.lit(len(numbers.labels))
+    size = len(numbers.labels)
 
     real = (pairs.join(number.toDF("winner_id", "winner"), "winner_id").join(number.toDF("loser_id", "loser"), "loser_id")
-            .select(result(size, "winner", "loser").alias("features"), F.lit(1.0).alias("label"), F.col("n").cast("double").alias("weight")))
-    alone = players.withColumn("features", result(size, "number", F.lit(None).cast("double")))
+            .select(_result(size, F.col("winner"), F.col("loser")).alias("features"), F.lit(1.0).alias("label"), F.col("n").cast("double").alias("weight")))
+    alone = _stored_vectors(players.withColumn("features", _result(size, F.col("number"))), "player_vectors")
     imaginary = alone.select("features", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label"), F.lit(1.0).alias("weight"))
     # Features are scaled by their spread, which lets players of few and of many matches converge alike.
     model = LogisticRegression(weightCol="weight", fitIntercept=False, standardization=True, regParam=0.0,
-                               maxIter=1000, tol=TOLERANCE).fit(real.unionByName(imaginary))
+                               maxIter=1000, tol=TOLERANCE).fit(_stored_vectors(real, "match_vectors").unionByName(imaginary))
     return model.transform(alone).select(
         "player_id", F.exp(vector_to_array("rawPrediction")[1]).alias("strength"), "matches", "wins")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from courtside.jobs import models
 from courtside.jobs.context import JobContext
@@ -55,3 +56,17 @@ def test_one_match_and_none(spark):
     assert strong * weak == pytest.approx(1, rel=1e-3)
     assert 2 * strong / (strong + 1) + strong / (strong + weak) == pytest.approx(2, rel=1e-3)
     assert player_strengths(one.limit(0)).collect() == []
+
+
+def test_the_fit_reads_stored_vectors(spark, monkeypatch):
+    """Python that builds vectors row by row would run again in every pass over the results."""
+    plans, fit = [], LogisticRegression.fit
+
+    def recorded(model, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return fit(model, rows)
+
+    monkeypatch.setattr(LogisticRegression, "fit", recorded)
+    found = player_strengths(spark.createDataFrame([(7, 3), (3, 9)], "winner_id long, loser_id long"))
+    assert found.count() == 3 and len(plans) == 1
+    assert "Python" not in plans[0] and "Join" not in plans[0]
