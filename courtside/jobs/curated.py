@@ -11,14 +11,23 @@ from courtside.session import new_work_dir
 from courtside.sources.sinks import VersionedTable, publish_table, rewrite_table
 
 
+def sifted_matches(spark: SparkSession, raw_matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The standardised matches in two parts: clean ones whose key occurs once, and all
+    others with the ``reason`` why a row is unusable.  Only the others are shuffled whole."""
+    matches = curated.standardised_matches(raw_matches)
+    repeated = rewrite_table(curated.repeated_keys(matches), new_work_dir(spark, "repeated_keys"))
+    alone, others = curated.split_by_key(matches, repeated)
+    return alone, rewrite_table(curated.judged_matches(others), new_work_dir(spark, "judged_matches"))
+
+
 def clean_matches(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean match table, and beside it the rows set aside with the
     reason.  A table whose match key repeats is never published."""
     ctx = JobContext(spark, root)
-    judged = rewrite_table(curated.judged_matches(curated.standardised_matches(ctx.raw.matches)), new_work_dir(spark, "judged_matches"))
+    alone, judged = sifted_matches(spark, ctx.raw.matches)
     publish_table(judged.where("reason is not null"), ctx.path("quarantine", "matches"))
     table = VersionedTable(spark, ctx.path("curated", "matches"))
-    folder, staged = table.stage(judged.where("reason is null").drop("reason"))
+    folder, staged = table.stage(alone.unionByName(judged.where("reason is null").drop("reason")))
     if not duplicate_keys(staged, curated.MATCH_KEY).isEmpty():
         raise DuplicateKeyError("clean matches: (tourney_id, match_num) repeats")
     return table.commit(folder)

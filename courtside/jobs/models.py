@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from courtside.jobs.context import JobContext
+from courtside.jobs.curated import sifted_matches
 from courtside.models import match_duration, match_winner, player_strength
-from courtside.plans import curated
-from courtside.session import checkpoint_root
 
 
 def match_winner_model(spark: SparkSession, root: str) -> DataFrame:
@@ -21,6 +20,5 @@ def match_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 def player_strengths(spark: SparkSession, root: str) -> DataFrame:
     """Rate all players from the clean matches, so that beating strong opponents counts for more."""
-    checkpoint_root(spark)
-    judged = curated.judged_matches(curated.standardised_matches(JobContext(spark, root).raw.matches))
-    return player_strength.player_strengths(judged.where("reason is null"))
+    alone, judged = sifted_matches(spark, JobContext(spark, root).raw.matches)
+    return player_strength.player_strengths(alone.unionByName(judged.where("reason is null").drop("reason")))

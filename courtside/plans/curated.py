@@ -9,6 +9,7 @@ from courtside.plans.quality import SURFACE_DOMAIN
 from courtside.plans.staging import DATE_SQL
 
 MATCH_KEY = ["tourney_id", "match_num"]
+KEY_WORDS = 1 << 19  # of 64 bits each, in which repeated match keys are marked
 
 
 def standardised_matches(raw_matches: DataFrame) -> DataFrame:
@@ -20,15 +21,41 @@ def standardised_matches(raw_matches: DataFrame) -> DataFrame:
         "surface": spelled, "tourney_date": yyyymmdd_to_date("tourney_date")})
 
 
+def _unusable() -> Column:
+    return (F.when(F.col("tourney_id").isNull() | F.col("match_num").isNull(), "no key")
+            .when(F.col("winner_id").isNull() | F.col("loser_id").isNull(), "unknown player")
+            .when(F.col("winner_id") == F.col("loser_id"), "player against themselves"))
+
+
+def _bit_of(key_hash: Column) -> Column:
+    return key_hash.bitwiseAND(F.lit(64 * KEY_WORDS - 1))
+
+
+def repeated_keys(matches: DataFrame) -> DataFrame:
+    """``word, bits``: a bit is set for every key that several usable rows share.  The
+    table has at most ``KEY_WORDS`` rows, whatever the number of matches."""
+    repeated = (matches.where(_unusable().isNull()).groupBy(F.xxhash64(*MATCH_KEY).alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+                .where("n > 1").select(_bit_of(F.col("hash")).alias("bit")))
+    return repeated.groupBy(F.shiftright("bit", 6).alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("bits"))
+
+
+def split_by_key(matches: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable matches whose key no other usable row has, and all other rows.
+
+    The first need no comparison, so they are not shuffled.  A few of them may be
+    among the others, where keys share a bit of ``repeated``."""
+    marked = matches.withColumn("_bit", _bit_of(F.xxhash64(*MATCH_KEY))).join(F.broadcast(repeated), F.shiftright("_bit", 6) == F.col("word"), "left")
+    alone = _unusable().isNull() & (F.coalesce(F.getbit("bits", F.col("_bit").bitwiseAND(F.lit(63)).cast("int")), F.lit(0)) == 0)
+    return marked.where(alone).select(*matches.columns), marked.where(~alone).select(*matches.columns)
+
+
 def judged_matches(matches: DataFrame) -> DataFrame:
     """The distinct standardised matches with ``reason``: why a row is unusable, NULL
     for good ones.  Of rows that contradict each other under one key none is good.
 
     Whole rows are shuffled once, by match key: there copies meet as well as
     contradictions.  Unusable rows, whose keys may all be NULL, are spread by content."""
-    unusable = (F.when(F.col("tourney_id").isNull() | F.col("match_num").isNull(), "no key")
-                .when(F.col("winner_id").isNull() | F.col("loser_id").isNull(), "unknown player")
-                .when(F.col("winner_id") == F.col("loser_id"), "player against themselves"))
+    unusable = _unusable()
     place = [*MATCH_KEY, "_apart"]
     rows = (matches.select(*MATCH_KEY, F.when(unusable.isNotNull(), F.xxhash64(*matches.columns)).alias("_apart"),
                            F.struct(*matches.columns).alias("_match"))

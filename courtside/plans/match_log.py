@@ -37,7 +37,7 @@ def winning_streaks(log: DataFrame) -> DataFrame:
 
     A match belongs to a streak by the number of losses before it.  Losses are summed
     by season first and then within each season, so that no task has to hold a busy
-    player's whole career."""
+    player's whole career.  Only runs of wins leave a season's task, not matches."""
     played = log.where("tourney_date is not null").select(
         "player_id", F.year("tourney_date").alias("season"), "tourney_date", "tourney_id", "match_num", "won", "opponent_id")
     by_season = Window.partitionBy("player_id").orderBy("season")
@@ -45,11 +45,14 @@ def winning_streaks(log: DataFrame) -> DataFrame:
         "player_id", "season", (F.sum("lost").over(by_season) - F.col("lost")).alias("earlier"))
     before = (Window.partitionBy("player_id", "season").orderBy("tourney_date", "tourney_id", "match_num")
               .rowsBetween(Window.unboundedPreceding, -1))
-    counted = played.withColumn("lost", F.count_if(~F.col("won")).over(before)).join(seasons, ["player_id", "season"])
-    first = F.min(F.when(F.col("won"), F.struct("tourney_date", "tourney_id", "match_num")))
-    return (counted.groupBy("player_id", (F.col("earlier") + F.col("lost")).alias("losses"))
-            .agg(first.alias("first"), F.count_if("won").alias("wins"), F.max(F.when(F.col("won"), F.col("tourney_date"))).alias("last_date"),
+    place = F.struct("tourney_date", "tourney_id", "match_num")
+    runs = (played.withColumn("lost", F.count_if(~F.col("won")).over(before)).groupBy("player_id", "season", "lost")
+            .agg(F.min(F.when(F.col("won"), place)).alias("first"), F.count_if("won").alias("wins"),
+                 F.max(F.when(F.col("won"), F.col("tourney_date"))).alias("last_date"),
                  F.max(F.when(~F.col("won"), F.col("opponent_id"))).alias("ended_by"))
+            .where("wins > 0 or lost = 0"))  # a season's first loss may end a streak of the season before
+    return (runs.join(seasons, ["player_id", "season"]).groupBy("player_id", (F.col("earlier") + F.col("lost")).alias("losses"))
+            .agg(F.min("first").alias("first"), F.sum("wins").alias("wins"), F.max("last_date").alias("last_date"), F.max("ended_by").alias("ended_by"))
             .where("wins > 0").select("player_id", F.col("first.tourney_id").alias("start_tourney_id"), F.col("first.match_num").alias("start_match_num"),
                                       "wins", F.col("first.tourney_date").alias("first_date"), "last_date", "ended_by"))
 
