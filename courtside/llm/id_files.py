@@ -17,11 +17,13 @@ Ids are little-endian 32-bit integers.
 from __future__ import annotations
 
 import hashlib
+import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -29,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from courtside.llm.tables import written
 from courtside.llm.token_counts import PreTokens
 from courtside.llm.tokenizing import MARKS, as_bytes, tokenizer_of
+from courtside.llm.words import slices
 
 BLOCK = 4 << 20
 SAMPLED = 2_000
@@ -37,6 +40,8 @@ DICTIONARY_BYTES = 112_640
 LEVEL = 3
 REMEMBERED = 500_000
 LONGEST_REMEMBERED = 64
+ENCODED_AT_ONCE = 8 << 20
+WHITE = r"[\s\pZ\x0b\x1c-\x1f\x{85}]"
 RECORDS = 1_000
 BLOCKS = ("part long, before long, total long, dictionary string, first_id long, last_id long, doc_ids array<long>, "
           "lengths array<long>, offsets array<long>, data binary")
@@ -44,13 +49,19 @@ _encoders: dict[int, ChunkIds] = {}
 
 
 class ChunkIds(dict):
-    """Ids of the chunks of a text for a byte-level tokenizer, whose pre-tokens never
-    reach across a space that a word follows; short chunks are remembered."""
+    """Ids of the chunks of texts for a byte-level tokenizer, whose pre-tokens never
+    reach across a space that a word follows.  A chunk is held as what follows the
+    space; one that begins with a line break follows none.  Short chunks are
+    remembered until many others have been met since their last use."""
 
     def __init__(self, text: str):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = tokenizer_of(text)
-        self.chunks = PreTokens(self.tokenizer, " ").chunks
+        self.pre_tokens = PreTokens(self.tokenizer, " ")
+        self.line_break = self.ids("\n")
+        lines_apart = len(self.pre_tokens.cut("a.\n\nb  c \nd")) == 10  # line breaks and doubled spaces are cut one by one
+        self.unusual = "|".join([*map(re.escape, self.pre_tokens.special), WHITE + "{3}", WHITE + "{2}$"]) if lines_apart else ""
 
     def ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -61,22 +72,44 @@ class ChunkIds(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         core = chunk.rstrip(MARKS)
-        if not core.isalpha() or not core.isascii() and max(core) > "\xff":
-            found = self.ids(" " + chunk)
-        elif len(core) < len(chunk):  # a word and the marks after it
-            found = self[core] + self.pre_token(chunk[len(core):])
-        else:
-            found = self.pre_token(" " + chunk)
+        word = core.removeprefix("\n")
+        plain = word.isalpha() and (word.isascii() or max(word) <= "\xff")
+        if plain and len(core) < len(chunk):  # a word and the marks after it
+            return self[core] + self["\n" + chunk[len(core):]][len(self.line_break):]
+        found = self.older.pop(chunk, None)
+        if found is None:
+            first = chunk.startswith("\n")
+            if not plain:
+                found = self.ids(chunk if first else " " + chunk)
+            else:
+                found = self.line_break + self.pre_token(word) if first else self.pre_token(" " + word)
         if len(chunk) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[chunk] = found
         return found
 
-    def of_text(self, text: str | None) -> bytes:
-        first, *others = self.chunks(text)
+    def of_text(self, text: str) -> bytes:
+        first, *others = self.pre_tokens.chunks(text)
         return self.ids(first) + b"".join(map(self.__getitem__, others))
 
+    def of_texts(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of every text; null counts as empty.  Each distinct chunk is looked up
+        once.  Texts with special strings or long white space are cut by themselves."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        nothing, line_break = (pa.scalar(value, pa.large_string()) for value in ("", "\n"))
+        unusual = pc.match_substring_regex(pc.binary_join_element_wise(line_break, texts, nothing), self.unusual)
+        lines = pc.replace_substring(pc.if_else(unusual, nothing, texts), "\n", " \n")
+        chunks = pc.split_pattern(pc.binary_join_element_wise(line_break, lines, nothing), " ")
+        met = chunks.flatten().dictionary_encode()
+        known = pa.array(map(self.__getitem__, met.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
+        ids = known.take(met.indices)
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, np.int64)[chunks.offsets.to_numpy()].tolist()
+        for text, alone, low, high in zip(texts, unusual.to_pylist(), ends, ends[1:]):
+            yield self.of_text(text.as_py()) if alone else data[low + len(self.line_break):high].to_pybytes()
+
 
 def _encoder(text: str) -> ChunkIds:
     """The chunks that this worker process remembers for a tokenizer."""
@@ -98,10 +131,10 @@ def _sample(texts: DataFrame, tokenizer: Broadcast, end: bytes) -> list[bytes]:
     share = min(1.0, SAMPLED / max(1, texts.count()))
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(tokenizer.value).of_text
-        for batch in batches:
+        ids_of = _encoder(tokenizer.value).of_texts
+        for part in (part for batch in batches for part in slices(batch, "text", ENCODED_AT_ONCE)):
             yield pa.RecordBatch.from_arrays([pa.array(
-                [(ids_of(text) + end)[:SAMPLED_BYTES] for text in batch.column("text").to_pylist()], pa.binary())], ["ids"])
+                [(ids + end)[:SAMPLED_BYTES] for ids in ids_of(part.column("text"))], pa.binary())], ["ids"])
 
     drawn = texts.select("text").sample(share, seed=17).limit(2 * SAMPLED)
     return [bytes(r.ids) for r in drawn.mapInArrow(encoded, "ids binary").collect()]
@@ -110,18 +143,15 @@ def _sample(texts: DataFrame, tokenizer: Broadcast, end: bytes) -> list[bytes]:
 def _compressed(texts: DataFrame, tokenizer: Broadcast, dictionary: Broadcast, end: bytes) -> DataFrame:
     """``doc_id, row, n, frame``: every document's ids, compressed by themselves."""
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(tokenizer.value).of_text
+        ids_of = _encoder(tokenizer.value).of_texts
         compress = zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary.value)).compress
-        for batch in batches:
-            for low in range(0, len(batch), RECORDS):
-                part = batch.slice(low, RECORDS)
-                counts, made = [], []
-                for text in part.column("text"):
-                    ids = ids_of(text.as_py()) + end
-                    counts.append(len(ids) // 4)
-                    made.append(compress(ids))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()),
-                                                  pa.array(made, pa.binary())], ["doc_id", "row", "n", "frame"])
+        for part in (part for batch in batches for part in slices(batch, "text", ENCODED_AT_ONCE)):
+            counts, made = [], []
+            for ids in ids_of(part.column("text")):
+                counts.append((len(ids) + len(end)) // 4)
+                made.append(compress(ids + end))
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()),
+                                              pa.array(made, pa.binary())], ["doc_id", "row", "n", "frame"])
 
     return texts.mapInArrow(frames, "doc_id long, row long, n long, frame binary")
 

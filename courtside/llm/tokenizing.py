@@ -6,6 +6,7 @@ does not depend on the data.
 
 from __future__ import annotations
 
+import codecs
 import os
 from array import array
 
@@ -40,12 +41,12 @@ def byte_characters() -> list[str]:
     return [chr(byte if byte in printable else next(others)) for byte in range(256)]
 
 
-_WRITTEN = dict(enumerate(byte_characters()))
+_WRITTEN = "".join(byte_characters())
 
 
 def as_bytes(text: str) -> str:
     """``text`` as byte-level vocabularies write it."""
-    return text.encode().decode("latin-1").translate(_WRITTEN)
+    return codecs.charmap_decode(text.encode(), "strict", _WRITTEN)[0]
 
 
 class WordIds(dict):

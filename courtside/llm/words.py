@@ -65,13 +65,14 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None) -> Iterator[pa.RecordBatch | pa.Array]:
-    """``batch`` in slices whose texts hold about ``BYTES_AT_ONCE``, or one text if that
+def slices(batch: pa.RecordBatch | pa.Array, column: str | None = None,
+           size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch | pa.Array]:
+    """``batch`` in slices whose texts hold about ``size`` bytes, or one text if that
     is longer, so that arrays made from them stay small whatever the size of a batch."""
     _, offsets = text_bytes(batch.column(column) if column else batch)
     low = 0
     while low < len(batch):
-        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + BYTES_AT_ONCE, "right")) - 1)
+        high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + size, "right")) - 1)
         yield batch.slice(low, high - low)
         low = high
     release_memory()

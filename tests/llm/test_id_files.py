@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -59,3 +60,22 @@ def test_blocks_refuse_another_dictionary(spark, tokenizer, scratch):
     spark.read.parquet(f"{scratch}/a/dictionary").write.mode("overwrite").parquet(f"{scratch}/b/dictionary")
     with pytest.raises(Exception, match="needs the dictionary"):
         id_files.read_ids(spark, f"{scratch}/b").collect()
+
+
+def test_white_space_and_marks_are_cut_as_the_tokenizer_cuts_them(tokenizer):
+    draw = random.Random(8)
+    parts = ["a", "don't", "é", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\xa0", "\u3000", "\x85", "\x1c", "\x0b", "12", "?!", "'s",
+             " word", "día,", "ŁÓDŹ.", "...", "x.", "\0", "ª", "\u0301"]
+    made = ["", *parts, *("".join(draw.choices(parts, k=draw.randint(1, 12))) for _ in range(20_000)), "a<|endoftext|> b"]
+    encoder = id_files.ChunkIds(tokenizer.value)
+    assert list(encoder.of_texts(pa.array(made))) == [encoder.ids(text) for text in made]
+
+
+def test_words_are_encoded_once_wherever_lines_break(tokenizer, monkeypatch):
+    encoder = id_files.ChunkIds(tokenizer.value)
+    list(encoder.of_texts(pa.array(["stone,\nriver cloud.\nstone river\ncloud"])))
+    texts = ["river.\nstone cloud,\nriver", "stone.\ncloud"]
+    expected = [encoder.ids(text) for text in texts]
+    for name in ("ids", "pre_token"):
+        monkeypatch.setattr(encoder, name, None)  # nothing is left to encode
+    assert list(encoder.of_texts(pa.array(texts))) == expected
