match_preview: ranks and earlier meetings come with the rows, not by joins

Symptom: match_preview wrote 628 MB of shuffle data and read 723 MB for 1.52 million matches and 0.8 million ranking rows (0.07 GB).
Evidence: The plan read the matches and removed copies from them three times, and joined each player's form with its own rank and each match with its own earlier meetings, so the same rows were shuffled again for every join.
Fix: Copies are removed once, in one form that both the players' records and the earlier meetings use; the latest-rank lookup keeps the rows it is asked about, so only the form of either player is joined. Joins stay by tournament, day and player, so a busy player is in no larger task than before.
Effect: at 1 GB of input CPU 1176 -> 992 s, shuffle 7.17 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.10 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 503 -> 638 MB; at 6 GB of input CPU 6666 -> 3971 s, shuffle 45.00 -> 25.13 GB, spill 0.02 -> 0.02 GB, read 1.47 -> 0.58 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 1419 -> 874 s, shuffle 6.70 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.09 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 
 def latest_on_or_before(asked: DataFrame, facts: DataFrame, key: str, day: str) -> DataFrame:
-    """``key, day, found`` for every distinct key and day of ``asked``: column
-    ``found`` of the key's latest row of ``facts`` on or before that day, or NULL.
+    """``asked`` with column ``found`` of the key's latest row of ``facts`` on or
+    before the day, or NULL.
 
     ``facts`` has one row per key and day.  Both are sorted together once per key,
     so no fact is paired with every later day."""
     both = facts.select(key, day, F.lit(False).alias("_asked"), "found").unionByName(
-        asked.select(key, day).distinct().withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+        asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
     so_far = Window.partitionBy(key).orderBy(day, "_asked").rowsBetween(Window.unboundedPreceding, 0)
     return (both.withColumn("found", F.last("found", ignorenulls=True).over(so_far))
-            .where("_asked").select(key, day, "found"))
+            .where("_asked").select(*asked.columns, "found"))

@@ -87,7 +87,8 @@ def live_vs_official_rankings(live: DataFrame, players: DataFrame, rankings: Dat
     official = (ranking_rows(rankings).groupBy(F.col("player").alias("player_id"), F.col("day").alias("scraped_at")).agg(best.alias("best"))
                 .select("player_id", "scraped_at", F.struct(
                     F.col("scraped_at").alias("day"), "best.rank", (-F.col("best.less")).alias("points")).alias("found")))
-    known = latest_on_or_before(entries.where("player_id is not null"), official, "player_id", "scraped_at")
+    asked = entries.where("player_id is not null").select("player_id", "scraped_at").distinct()
+    known = latest_on_or_before(asked, official, "player_id", "scraped_at")
     return entries.join(known, ["player_id", "scraped_at"], "left").select(
         "scraped_at", "rk", "name", "live_points", "player_id", F.col("found.day").alias("official_date"),
         F.col("found.rank").alias("official_rank"), F.col("found.points").alias("official_points"),

@@ -11,50 +11,47 @@ from courtside.plans.staging import DATE_SQL, RANKING_CTE_SQL, ranking_rows
 FORM_DAYS = 364
 
 
-def _before(totals: DataFrame, key: list[str], columns: list[str], since: int) -> DataFrame:
-    """Each total summed over the key's earlier start dates, from ``since`` days
-    before on.  A tournament can carry several start dates; its own matches are
-    taken out again.  ``totals`` has one row per key, tournament and date."""
-    day = F.unix_date("start_date")
-    anywhere = Window.partitionBy(*key).orderBy(day).rangeBetween(since, -1)
-    here = Window.partitionBy(*key, "tourney_id").orderBy(day).rangeBetween(since, -1)
-    return totals.select(*key, "tourney_id", "start_date", *[
-        (F.coalesce(F.sum(c).over(anywhere), F.lit(0)) - F.coalesce(F.sum(c).over(here), F.lit(0))).alias(c)
-        for c in columns])
+def _before(played: DataFrame, key: list[str], columns: list[str], since: int) -> DataFrame:
+    """Each of ``columns`` summed over the key's earlier start days, from ``since``
+    days before on; other columns stay.  A tournament can carry several start dates;
+    its own matches are taken out again."""
+    anywhere = Window.partitionBy(*key).orderBy("day").rangeBetween(since, -1)
+    here = Window.partitionBy(*key, "tourney_id").orderBy("day").rangeBetween(since, -1)
+    return played.withColumns({
+        c: F.coalesce(F.sum(c).over(anywhere), F.lit(0)) - F.coalesce(F.sum(c).over(here), F.lit(0)) for c in columns})
 
 
 def match_preview(raw_matches: DataFrame, raw_rankings: DataFrame) -> DataFrame:
     """One row per match and pair of players, the smaller id as ``player_a``: ranks
     on the tournament's start date, wins and losses of the 364 days before it and
-    earlier meetings.  Which of the two won the match has no influence."""
-    played = (raw_matches.select("tourney_id", "match_num", yyyymmdd_to_date("tourney_date").alias("start_date"),
-                                 "winner_id", "loser_id")
-              .dropna().where("winner_id != loser_id").distinct())
-    sides = played.select("tourney_id", "start_date", F.inline(F.array(
-        F.struct(F.col("winner_id").alias("player"), F.lit(1).alias("wins"), F.lit(0).alias("losses")),
-        F.struct(F.col("loser_id").alias("player"), F.lit(0).alias("wins"), F.lit(1).alias("losses")))))
-    form = _before(sides.groupBy("player", "tourney_id", "start_date").agg(
-        F.sum("wins").alias("wins"), F.sum("losses").alias("losses")), ["player"], ["wins", "losses"], -FORM_DAYS)
-    lists = (ranking_rows(raw_rankings).groupBy("player", F.col("day").alias("start_date"))
-             .agg(F.min("rank").alias("found")))
-    form = form.join(latest_on_or_before(form, lists, "player", "start_date"), ["player", "start_date"])
+    earlier meetings.  Which of the two won the match has no influence.
 
-    pairs = played.select("tourney_id", "match_num", "start_date", F.least("winner_id", "loser_id").alias("player_a"),
-                          F.greatest("winner_id", "loser_id").alias("player_b"),
-                          (F.col("winner_id") < F.col("loser_id")).cast("int").alias("a_won"))
-    meetings = _before(pairs.groupBy("player_a", "player_b", "tourney_id", "start_date").agg(
-        F.sum("a_won").alias("meetings_won_a"), F.sum(1 - F.col("a_won")).alias("meetings_won_b")),
-        ["player_a", "player_b"], ["meetings_won_a", "meetings_won_b"], Window.unboundedPreceding)
+    Start dates are held as day numbers, over which windows can range.  Form is summed
+    per player and tournament before a player's rows come together."""
+    a_won = F.col("winner_id") < F.col("loser_id")
+    matches = (raw_matches.select("tourney_id", "match_num", F.unix_date(yyyymmdd_to_date("tourney_date")).alias("day"),
+                                  F.least("winner_id", "loser_id").alias("player_a"), F.greatest("winner_id", "loser_id").alias("player_b"),
+                                  a_won.cast("int").alias("won_a"), (~a_won).cast("int").alias("won_b"))
+               .where("tourney_id is not null and match_num is not null and day is not null and player_a < player_b")
+               .groupBy("tourney_id", "match_num", "day", "player_a", "player_b")
+               .agg(F.max("won_a").alias("won_a"), F.max("won_b").alias("won_b")))
 
-    preview = pairs.drop("a_won").distinct().join(meetings, ["player_a", "player_b", "tourney_id", "start_date"])
+    entries = matches.select("tourney_id", "day", F.inline(F.array(
+        F.struct(F.col("player_a").alias("player"), F.col("won_a").alias("wins"), F.col("won_b").alias("losses")),
+        F.struct(F.col("player_b").alias("player"), F.col("won_b").alias("wins"), F.col("won_a").alias("losses"))))
+    ).groupBy("player", "tourney_id", "day").agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+    lists = ranking_rows(raw_rankings).groupBy("player", F.unix_date("day").alias("day")).agg(F.min("rank").alias("found"))
+    form = _before(latest_on_or_before(entries, lists, "player", "day"), ["player"], ["wins", "losses"], -FORM_DAYS)
+
+    preview = _before(matches, ["player_a", "player_b"], ["won_a", "won_b"], Window.unboundedPreceding)
     for side in "ab":
         preview = preview.join(form.select(
-            "tourney_id", "start_date", F.col("player").alias(f"player_{side}"), F.col("found").alias(f"rank_{side}"),
+            "tourney_id", "day", F.col("player").alias(f"player_{side}"), F.col("found").alias(f"rank_{side}"),
             F.col("wins").alias(f"year_wins_{side}"), F.col("losses").alias(f"year_losses_{side}")),
-            ["tourney_id", "start_date", f"player_{side}"])
+            ["tourney_id", "day", f"player_{side}"])
     return preview.select(
-        "tourney_id", "match_num", "start_date", "player_a", "player_b", "rank_a", "rank_b", "year_wins_a",
-        "year_losses_a", "year_wins_b", "year_losses_b", "meetings_won_a", "meetings_won_b")
+        "tourney_id", "match_num", F.date_from_unix_date("day").alias("start_date"), "player_a", "player_b", "rank_a", "rank_b", "year_wins_a",
+        "year_losses_a", "year_wins_b", "year_losses_b", F.col("won_a").alias("meetings_won_a"), F.col("won_b").alias("meetings_won_b"))
 
 
 _PAST = "SELECT count(*) FROM m WHERE m.tourney_id <> g.tourney_id AND m.d < g.d AND "

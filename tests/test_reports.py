@@ -8,6 +8,7 @@ import pytest
 
 from courtside.jobs import history, live, refresh
 from courtside.operators.asof import latest_on_or_before
+from courtside.plans.previews import match_preview
 from courtside.schemas import OVERVIEW_COLUMNS
 
 
@@ -18,6 +19,30 @@ def test_latest_fact_is_never_a_later_one(spark):
     assert found == {(1, 9): None, (1, 10): "a", (1, 19): "a", (1, 30): "b", (2, 14): None, (3, 50): None}
 
 
+def test_latest_fact_joins_whole_rows(spark):
+    facts = spark.createDataFrame([(1, 10, "a"), (None, 10, "b")], "who int, day int, found string")
+    asked = spark.createDataFrame([(1, 10, "x"), (1, 10, "x"), (1, 11, None), (2, 10, "y")], "who int, day int, text string")
+    found = latest_on_or_before(asked, facts, "who", "day")
+    assert sorted(map(str, map(tuple, found.collect()))) == [
+        "(1, 10, 'x', 'a')", "(1, 10, 'x', 'a')", "(1, 11, None, 'a')", "(2, 10, 'y', None)"]
+
+
+def test_preview_of_odd_matches(spark):
+    matches = spark.createDataFrame([
+        ("a", 1, 20010101, 1, 2), ("a", 1, 20010101, 1, 2), ("b", 1, 20010201, 2, 1), ("b", 1, 20010201, 1, 2), ("b", 2, 20010301, 1, 2),
+        ("c", 1, 20020601, 2, 1), (None, 1, 20010101, 1, 2), ("a", None, 20010101, 1, 2), ("a", 9, 20010230, 1, 2), ("a", 8, None, 1, 2),
+        ("a", 7, 20010101, None, 2), ("a", 6, 20010101, 1, None), ("a", 5, 20010101, 1, 1)],
+        "tourney_id string, match_num long, tourney_date long, winner_id long, loser_id long")
+    rankings = spark.createDataFrame([(20010101, 5, 1), (20010101, 4, 1), (20010108, None, 1), (20020101, 9, 1), (20010202, 3, 2), (20010101, 1, None)],
+                                     "ranking_date long, rank long, player long")
+    preview = match_preview(matches, rankings)
+    assert sorted((r[0], r[1], str(r[2]), *r[3:]) for r in preview.collect()) == [
+        ("a", 1, "2001-01-01", 1, 2, 4, None, 0, 0, 0, 0, 0, 0), ("b", 1, "2001-02-01", 1, 2, 4, None, 1, 0, 0, 1, 1, 0),
+        ("b", 2, "2001-03-01", 1, 2, 4, 3, 1, 0, 0, 1, 1, 0), ("c", 1, "2002-06-01", 1, 2, 9, 3, 0, 0, 0, 0, 3, 1)]
+    # Only the form of either player is joined; ranks and earlier meetings come with the rows.
+    assert preview._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_load_log_replays_the_pages(spark, data_dir, scale):
     root = f"{data_dir}/{scale}"
