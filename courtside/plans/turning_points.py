ranking_turning_points: players are handed to Python as Arrow tables

Symptom: ranking_turning_points used 7446 task seconds a GB, 6927 of them in Python, over 802,291 ranking rows.
Evidence: With a function that returned nothing, a pandas frame for each of 24,000 players alone took 61 s in one task slot, an Arrow table for each 10 s. The search for cuts took another 24 s, mostly in many small array operations for every date.
Fix: Each player's rows arrive as an Arrow table, the search does fewer operations per date, and players whose ranks vary too little for any cut are not searched. Cuts are the same, also among equally cheap ones.
Effect: at 1 GB of input CPU 1348 -> 475 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 100 -> 30 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7202 -> 1938 s, shuffle 1.48 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 569 -> 133 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1192 -> 465 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 91 -> 28 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from courtside.plans.staging import ranking_rows
@@ -19,33 +19,39 @@ def stretch_starts(values: np.ndarray, penalty: float = PENALTY) -> list[int]:
     n = len(values)
     values = values - values.mean()
     sums, squares = np.concatenate([[0.0], np.cumsum(values)]), np.concatenate([[0.0], np.cumsum(values * values)])
-    cost, stretches, ends = np.zeros(n + 1), np.zeros(n + 1, int), np.zeros(n + 1, int)
-    for start in range(n - 1, -1, -1):  # the best cut of everything from here on
-        length = np.arange(1, n - start + 1)
-        spread = squares[start + 1:] - squares[start] - (sums[start + 1:] - sums[start]) ** 2 / length
-        total = spread + penalty + cost[start + 1:]
-        cheapest = np.flatnonzero(total <= total.min() + _SAME)
-        end = start + 1 + cheapest[np.argmin(stretches[start + 1 + cheapest])]
-        cost[start], stretches[start], ends[start] = total[end - start - 1], stretches[end] + 1, end
-    found, at = [], int(ends[0])
+    if squares[n] <= penalty:  # no cut can save what it costs
+        return []
+    lengths = np.arange(1.0, n + 1)
+    cost = squares.copy()  # up to each place by squares alone, from there on by the best cut
+    stretches, ends = [0] * (n + 1), [n] * (n + 1)
+    for start in range(n - 1, -1, -1):
+        total = cost[start + 1:] - (sums[start + 1:] - sums[start]) ** 2 / lengths[:n - start]
+        cheapest = start + 1 + (total <= total.min() + _SAME).nonzero()[0]
+        end = min(cheapest.tolist(), key=stretches.__getitem__)
+        cost[start], stretches[start], ends[start] = total[end - start - 1] + penalty, stretches[end] + 1, end
+    found, at = [], ends[0]
     while at < n:
         found.append(at)
-        at = int(ends[at])
+        at = ends[at]
     return found
 
 
 def ranking_turning_points(raw_rankings: DataFrame) -> DataFrame:
     """The dates from which a player's rank stayed on another level, with the mean rank
     before and after.  A player has one rank a list, so a player's rows are bounded by
-    the calendar."""
+    the calendar.  Players are many and their rows few, so they are handed over as Arrow
+    tables: building a pandas frame for each would take longer than the search."""
     ranks = (ranking_rows(raw_rankings).where("rank >= 1").groupBy("player", F.col("day").alias("date")).agg(F.min("rank").alias("rank")))
-
-    def turned(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values("date")
-        rank = frame["rank"].to_numpy(float)
-        edges = [0, *stretch_starts(np.log(rank)), len(rank)]
+    columns = pa.schema({"player": pa.int64(), "turning_date": pa.date32(), "lists": pa.int64(), "rank_before": pa.float64(), "rank_after": pa.float64()})
+
+    def turned(table: pa.Table) -> pa.Table:
+        table = table.sort_by("date")
+        rank = table["rank"].to_numpy().astype(float)
+        starts = stretch_starts(np.log(rank))
+        if not starts:
+            return columns.empty_table()
+        edges = [0, *starts, len(rank)]
         means = [rank[a:b].mean() for a, b in zip(edges, edges[1:])]
-        return pd.DataFrame({"player": frame["player"].iloc[0], "turning_date": frame["date"].iloc[edges[1:-1]].to_numpy(),
-                             "lists": np.diff(edges)[1:], "rank_before": means[:-1], "rank_after": means[1:]})
+        return pa.table([table["player"].take(starts), table["date"].take(starts), np.diff(edges)[1:], means[:-1], means[1:]], schema=columns)
 
-    return ranks.groupBy("player").applyInPandas(turned, "player long, turning_date date, lists long, rank_before double, rank_after double")
+    return ranks.groupBy("player").applyInArrow(turned, "player long, turning_date date, lists long, rank_before double, rank_after double")

@@ -40,6 +40,17 @@ def test_turning_points_of_a_player(spark):
     assert [tuple(r) for r in found] == [(7, weeks[60], 60, 80.0, 10.0)]
 
 
+def test_turning_points_of_many_players(spark):
+    weeks = [dt.date(2001, 1, 1) + dt.timedelta(7 * i) for i in range(90)]
+    levels = {1: [50] * 90, 2: [400] * 30 + [40] * 30 + [300] * 30, 3: [9], 4: [900, 1] * 2}
+    rows = [(int(d.strftime("%Y%m%d")), rank, player) for player, ranks in levels.items() for d, rank in zip(weeks, ranks)]
+    found = ranking_turning_points(spark.createDataFrame(rows[::-1], "ranking_date long, rank long, player long"))
+    assert sorted(tuple(r) for r in found.collect()) == [(2, weeks[30], 30, 400.0, 40.0), (2, weeks[60], 30, 40.0, 300.0), *[
+        (4, weeks[i], 1, *((900.0, 1.0) if i % 2 else (1.0, 900.0))) for i in (1, 2, 3)]]
+    # No pandas frame is built for each of the players.
+    assert "FlatMapGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
